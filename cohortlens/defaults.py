@@ -11,6 +11,8 @@ REACTIVATION_WINDOW_RANGE = (1, 6)
 # Bootstrap and scenario sizes.
 PAYBACK_BOOTSTRAP_REPLICATES = 300
 KM_BOOTSTRAP_REPLICATES = 400
+# The dashboard draws fewer Kaplan-Meier replicates than the library default.
+KM_DASHBOARD_REPLICATES = 300
 BOOTSTRAP_SEED = 42
 BOOTSTRAP_ALPHA = 0.05
 SCENARIO_COUNT = 1000

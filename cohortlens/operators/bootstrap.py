@@ -109,7 +109,7 @@ def customer_margin_deltas(panel: DataFrame) -> DataFrame:
         "customer_id",
         (F.col("tenure_month") + 1).alias("t"),
         (-F.col("mrr")).alias("d_slope"),
-        -(F.col("_cum") - F.col("mrr") * F.col("tenure_month")).alias("d_intercept"),
+        (-(F.col("_cum") - F.col("mrr") * F.col("tenure_month"))).alias("d_intercept"),
         F.lit(-1.0).alias("d_count"),
     )
     return changes.unionByName(exits)

@@ -93,7 +93,7 @@ def late_billing_rows(billing: DataFrame, late_after_days: int = 30) -> DataFram
     restatements included.
     """
     month = month_start("billing_date")
-    close = F.add_months(month, 1).cast("timestamp") + F.make_interval(days=F.lit(late_after_days))
+    close = F.add_months(month, 1).cast("timestamp_ntz") + F.make_interval(days=F.lit(late_after_days))
     return (
         billing.filter(F.col("billing_date").isNotNull())
         .groupBy(month.alias("month"))

@@ -1,4 +1,8 @@
-"""Declared schemas of the raw exports, so nothing is inferred at read time."""
+"""Declared schemas of the raw exports, so nothing is inferred at read time.
+
+Timestamps are local wall-clock times without a zone (``TIMESTAMP_NTZ``),
+so month boundaries never shift with the session time zone.
+"""
 
 from pyspark.sql.types import (
     DateType,
@@ -8,7 +12,7 @@ from pyspark.sql.types import (
     StringType,
     StructField,
     StructType,
-    TimestampType,
+    TimestampNTZType,
 )
 
 
@@ -30,7 +34,7 @@ BILLING_MONTHS = _schema(
     ("customer_id", StringType()),
     ("billing_date", DateType()),
     ("mrr", DoubleType()),
-    ("loaded_at", TimestampType()),
+    ("loaded_at", TimestampNTZType()),
 )
 
 INVOICE_LINES = _schema(
@@ -38,12 +42,12 @@ INVOICE_LINES = _schema(
     ("stock_code", StringType()),
     ("description", StringType()),
     ("quantity", IntegerType()),
-    ("invoice_date", TimestampType()),
+    ("invoice_date", TimestampNTZType()),
     ("price", DoubleType()),
     ("customer_no", DoubleType()),
     ("country", StringType()),
     ("source_batch", StringType()),
-    ("loaded_at", TimestampType()),
+    ("loaded_at", TimestampNTZType()),
 )
 
 ACCOUNT_SNAPSHOTS = _schema(
