@@ -6,11 +6,11 @@ raw tables it needs, and returns the result as a DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens import defaults
-from cohortlens.operators import payback, retention, segments
+from cohortlens.operators import findings, payback, retention, segments
 from cohortlens.operators.panel import customer_panel
 from cohortlens.plans.inputs import canonical
 from cohortlens.sources import billing as billing_source
@@ -124,8 +124,6 @@ def reactivation_window_sweep_job(spark: SparkSession, data_dir: str) -> DataFra
     data = canonical(spark, data_dir)
     lo, hi = defaults.REACTIVATION_WINDOW_RANGE
     grid = customer_panel(data.customers, data.events, "subscription", latest=data.latest)
-    from pyspark.sql import Window
-
     by_tenure = Window.partitionBy("customer_id").orderBy("tenure_month")
     transacts = F.col("mrr") != 0
     flags = {
@@ -227,6 +225,4 @@ def payback_margin_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def portfolio_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     data = canonical(spark, data_dir)
-    from cohortlens.operators.findings import portfolio_kpis
-
-    return portfolio_kpis(data.customers, data.panel)
+    return findings.portfolio_kpis(data.customers, data.panel)
