@@ -19,7 +19,8 @@ from cohortlens import defaults
 
 PANEL_HEAD = ("customer_id", "cohort_month", "month", "tenure_month", "mrr", "is_active", "activity_state")
 
-_by_tenure = Window.partitionBy("customer_id").orderBy("tenure_month")
+def _by_tenure():
+    return Window.partitionBy("customer_id").orderBy("tenure_month")
 
 
 def check_revenue_model(revenue_model: str, reactivation_window: int = defaults.REACTIVATION_WINDOW) -> None:
@@ -96,7 +97,7 @@ def with_blended_activity(grid: DataFrame, reactivation_window: int = defaults.R
     """
     w = int(reactivation_window)
     transacts = F.col("mrr") != 0
-    trailing = _by_tenure.rowsBetween(1 - w, Window.currentRow)
+    trailing = _by_tenure().rowsBetween(1 - w, Window.currentRow)
     active = F.coalesce(F.bool_or(transacts).over(trailing), F.lit(False))
     state = F.when(transacts, F.lit("active")).when(F.col("is_active"), F.lit("dormant")).otherwise(F.lit("churned"))
     return grid.withColumn("is_active", active).withColumn("activity_state", state)

@@ -14,14 +14,15 @@ from cohortlens import defaults
 from cohortlens.functions.columns import money, safe_ratio
 from cohortlens.operators.segments import with_segment
 
-_running = Window.partitionBy("customer_id").orderBy("tenure_month").rowsBetween(
-    Window.unboundedPreceding, Window.currentRow
-)
+def _running():
+    return Window.partitionBy("customer_id").orderBy("tenure_month").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
 
 
 def with_cumulative_revenue(panel: DataFrame) -> DataFrame:
     """Add ``cum_mrr``, the customer's exact running sum of ``mrr`` over tenures 0..t."""
-    return panel.withColumn("cum_mrr", F.sum(money("mrr")).over(_running))
+    return panel.withColumn("cum_mrr", F.sum(money("mrr")).over(_running()))
 
 
 def cumulative_margin_curve(
