@@ -16,7 +16,9 @@ SQL_DIR = Path(__file__).with_name("sql")
 # Queries that read only raw tables, without the canonical definitions.
 RAW_ONLY = {
     "late_billing_rows", "validate_inputs", "clean_transactions", "monthly_revenue",
-    "customers_from_transactions", "snapshot_to_billing", "weibull_projection",
+    "customers_from_transactions", "snapshot_to_billing", "weibull_projection", "sbg_projection",
+    "transaction_diagnostics", "snapshot_diagnostics", "snapshot_survival", "snapshot_censoring_check",
+    "quarantine_invalid_rows",
 }
 
 

@@ -49,16 +49,64 @@ seg_cac AS (
   SELECT acquisition_channel AS segment, avg(cac) AS cac FROM customers
   WHERE acquisition_channel IS NOT NULL GROUP BY 1
 ),
-margin_curve AS (
-  SELECT segment, tenure_month, avg_cum_margin, n_observed, coverage FROM (
+margin_base AS (
+  SELECT segment, tenure_month, avg_cum_revenue, n_observed, coverage FROM (
     SELECT acquisition_channel AS segment, tenure_month, count(*) AS n_observed,
-           0.75 * (sum(cum_mrr)::DOUBLE / count(*)) AS avg_cum_margin,
+           sum(cum_mrr)::DOUBLE / count(*) AS avg_cum_revenue,
            count(*) / max(CASE WHEN tenure_month = 0 THEN count(*) END) OVER (PARTITION BY acquisition_channel)
              AS coverage
     FROM cum WHERE acquisition_channel IS NOT NULL GROUP BY 1, 2)
   WHERE coverage >= 0.2
 ),
+margin_curve AS (
+  SELECT segment, tenure_month, 0.75 * avg_cum_revenue AS avg_cum_margin, n_observed, coverage FROM margin_base
+),
 payback_curve AS (
   SELECT m.*, s.cac, CASE WHEN s.cac <> 0 THEN m.avg_cum_margin / s.cac END AS payback_ratio
   FROM margin_curve m LEFT JOIN seg_cac s USING (segment)
+),
+arpa AS (
+  SELECT acquisition_channel AS segment, avg(mrr::DECIMAL(20,6))::DOUBLE AS arpa FROM panel
+  WHERE is_active AND acquisition_channel IS NOT NULL GROUP BY 1
+),
+fitconf AS (
+  SELECT acquisition_channel AS segment, count(*) AS n_customers,
+         count(*) FILTER (WHERE NOT event_observed) / count(*) AS censored_share,
+         CASE WHEN count(*) < 30 OR censored_share > 0.7 THEN 'low_confidence' ELSE 'ok' END AS fit_confidence
+  FROM durations WHERE acquisition_channel IS NOT NULL GROUP BY 1
+),
+runs AS (
+  SELECT c.segment, s.scenario_id,
+         min(CASE WHEN c.cac IS NOT NULL AND CASE WHEN c.cac * (1 + s.cac_shock) = 0
+                    THEN greatest(0.0, c.avg_cum_margin + s.retention_shift / 100.0 * c.tenure_month * a.arpa * 0.75) > 0
+                    ELSE greatest(0.0, c.avg_cum_margin + s.retention_shift / 100.0 * c.tenure_month * a.arpa * 0.75)
+                         >= c.cac * (1 + s.cac_shock) END
+                  THEN c.tenure_month END)::INT AS payback_month
+  FROM payback_curve c JOIN arpa a USING (segment) CROSS JOIN what_if_scenarios s
+  WHERE a.arpa IS NOT NULL GROUP BY 1, 2
+),
+sensitivity AS (
+  SELECT k.segment, k.n_customers, st.pct AS pct_sims_reached_payback, st.med AS median_payback_month,
+         st.p10 AS p10_payback_month, st.p90 AS p90_payback_month,
+         coalesce(f.fit_confidence, 'low_confidence') AS fit_confidence
+  FROM (SELECT acquisition_channel AS segment, count(*) AS n_customers FROM customers
+        WHERE acquisition_channel IS NOT NULL GROUP BY 1) k
+  LEFT JOIN (SELECT segment, round_even(count(payback_month) / count(*), 3) AS pct,
+                    quantile_cont(payback_month, 0.5) AS med, quantile_cont(payback_month, 0.1) AS p10,
+                    quantile_cont(payback_month, 0.9) AS p90 FROM runs GROUP BY 1) st USING (segment)
+  LEFT JOIN fitconf f USING (segment)
+),
+summary AS (
+  SELECT s.segment, round_even(s.cac, 2) AS avg_cac, s.cac,
+         CASE WHEN s.cac IS NOT NULL THEN min(CASE WHEN (s.cac = 0 AND p.avg_cum_margin > 0)
+                                                   OR (s.cac <> 0 AND p.avg_cum_margin >= s.cac)
+                                              THEN p.tenure_month END) END::INT AS payback_month,
+         coalesce(max(p.tenure_month), 0)::INT AS max_observed_tenure
+  FROM seg_cac s LEFT JOIN payback_curve p USING (segment)
+  GROUP BY s.segment, s.cac
+),
+blended AS (
+  SELECT *, coalesce(bool_or(mrr <> 0) OVER (PARTITION BY customer_id ORDER BY tenure_month
+                                             ROWS BETWEEN 2 PRECEDING AND CURRENT ROW), false) AS is_active_b
+  FROM panel
 )

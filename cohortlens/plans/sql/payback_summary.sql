@@ -1,7 +1 @@
-SELECT s.segment, round_even(s.cac, 2) AS avg_cac,
-       CASE WHEN s.cac IS NOT NULL THEN min(CASE WHEN (s.cac = 0 AND p.avg_cum_margin > 0)
-                                                 OR (s.cac <> 0 AND p.avg_cum_margin >= s.cac)
-                                            THEN p.tenure_month END) END::INT AS payback_month,
-       coalesce(max(p.tenure_month), 0)::INT AS max_observed_tenure
-FROM seg_cac s LEFT JOIN payback_curve p USING (segment)
-GROUP BY s.segment, s.cac
+SELECT segment, avg_cac, payback_month, max_observed_tenure FROM summary
