@@ -19,17 +19,21 @@ from cohortlens.functions.draws import uniform
 from cohortlens.operators.payback import crossing
 
 NUMBERING_BUCKETS = 64
+BUCKET_ROWS = 1_000_000
 DRAW_CHUNK = 50_000
 
 
-def number_within_groups(items: DataFrame, group: str, key: str, buckets: int = NUMBERING_BUCKETS) -> DataFrame:
+def number_within_groups(items: DataFrame, group: str, key: str, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
     """Add ``_idx`` (0..n-1 within the group) and ``_n`` (the group size).
 
-    Items are spread over ``buckets`` hash buckets per group; positions are
-    row numbers inside a (group, bucket) plus the sizes of the earlier
-    buckets of the group.
+    Items are spread over hash buckets (at least ``NUMBERING_BUCKETS``, and
+    enough that a bucket holds about ``bucket_rows`` items even when one
+    group holds most of the data); positions are row numbers inside a
+    (group, bucket) plus the sizes of the earlier buckets of the group.
     """
-    b = items.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)))
+    total = items.select(F.count(F.lit(1))).scalar()
+    buckets = F.greatest(F.lit(NUMBERING_BUCKETS), F.ceil(total / F.lit(bucket_rows)))
+    b = items.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), buckets))
     pos = F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(key)) - 1
     sizes = b.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
     earlier = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
@@ -151,8 +155,9 @@ def replicate_curves(
             F.sum(F.col("weight") * F.col("d_count")).alias("_c"),
         )
     )
-    top = with_top_tenure(panel, segment_col)
-    spine = cac.join(top, "segment").select(
+    # A replicate's last observed tenure is one before its last change point (the final exit).
+    tops = sums.groupBy("segment", "replicate").agg((F.max("t") - 1).alias("_top"))
+    spine = cac.join(tops, ["segment", "replicate"]).select(
         "segment", "replicate", "rep_cac", "_n", F.explode(F.sequence(F.lit(0), F.col("_top"))).alias("t")
     )
     running = Window.partitionBy("segment", "replicate").orderBy("t").rowsBetween(
@@ -180,15 +185,6 @@ def replicate_curves(
     )
 
 
-def with_top_tenure(panel: DataFrame, segment_col: str) -> DataFrame:
-    return (
-        panel.withColumn("segment", F.col(segment_col).cast("string"))
-        .filter(F.col("segment").isNotNull())
-        .groupBy("segment")
-        .agg(F.max("tenure_month").alias("_top"))
-    )
-
-
 def payback_interval(
     curves: DataFrame,
     replicates: int = defaults.PAYBACK_BOOTSTRAP_REPLICATES,

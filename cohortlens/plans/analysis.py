@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from cohortlens import defaults
 from cohortlens.operators import findings, payback, retention, segments
-from cohortlens.operators.panel import customer_panel
 from cohortlens.plans.inputs import canonical
 from cohortlens.sources import billing as billing_source
 from cohortlens.sources import quarantine, validation
@@ -118,22 +117,22 @@ def revenue_retention_pooled_job(spark: SparkSession, data_dir: str) -> DataFram
 def reactivation_window_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pooled retention under the blended model for every allowed reactivation window.
 
-    The month grid is built once; each window only changes the trailing
-    activity flag, and the six curves are computed in one aggregation.
+    The panel is built once with one per-customer window (the last tenure
+    that transacted); each reactivation window is then a comparison, and
+    the six curves come out of one aggregation.
     """
     data = canonical(spark, data_dir)
     lo, hi = defaults.REACTIVATION_WINDOW_RANGE
-    grid = customer_panel(data.customers, data.events, "subscription", latest=data.latest)
-    by_tenure = Window.partitionBy("customer_id").orderBy("tenure_month")
-    transacts = F.col("mrr") != 0
-    flags = {
-        f"_w{w}": F.coalesce(F.bool_or(transacts).over(by_tenure.rowsBetween(1 - w, Window.currentRow)), F.lit(False))
-        for w in range(lo, hi + 1)
-    }
-    wide = grid.select("tenure_month", *[e.alias(k) for k, e in flags.items()])
-    pairs = F.array(*[F.struct(F.lit(w).alias("window_months"), F.col(f"_w{w}").alias("is_active"))
-                      for w in range(lo, hi + 1)])
-    long = wide.select("tenure_month", F.inline(pairs))
+    by_tenure = Window.partitionBy("customer_id").orderBy("tenure_month").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    # Active under window w when the last transacting month is less than w months back.
+    last_tx = F.max(F.when(F.col("mrr") != 0, F.col("tenure_month"))).over(by_tenure)
+    rows = data.panel.select("tenure_month", last_tx.alias("_last_tx"))
+    windows = F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("window_months")
+    long = rows.select("tenure_month", "_last_tx", windows).withColumn(
+        "is_active", F.col("_last_tx").isNotNull() & (F.col("tenure_month") - F.col("_last_tx") < F.col("window_months"))
+    )
     counts = long.groupBy("window_months", "tenure_month").agg(
         F.count(F.lit(1)).alias("n_observed"), F.count_if("is_active").alias("n_active")
     )

@@ -8,7 +8,6 @@ given.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlens import defaults
 from cohortlens.functions import survival as S

@@ -1,7 +1,6 @@
 """Kaplan-Meier, projections, horizons, fitted parameters and confidence flags."""
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.functions import survival as S
