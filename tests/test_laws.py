@@ -87,3 +87,25 @@ def test_load_job_reruns_and_refuses_unknown_model(spark, odd, out_dir):
     again = {r.table_name: r.n_rows for r in load_job.build_dataset(spark, odd, out_dir).collect()}
     assert first == again and set(first) == {"customers", "events", "panel", "quarantine"}
     assert first["panel"] == canonical(spark, odd).panel.count()
+
+
+def test_csv_export_loads_back_into_the_same_panel(spark, data_root, out_dir):
+    from cohortlens.sources.csv_tables import load_dataset
+
+    folder = str(data_root / "sf0.001")
+    load_job.write_dataset_job(spark, folder, out_dir)
+    _, _, panel = load_dataset(spark, f"{out_dir}/export/customers", f"{out_dir}/export/events")
+    expected = canonical(spark, folder).panel
+    cols = ["customer_id", "cohort_month", "month", "tenure_month", "mrr", "is_active", "acquisition_channel"]
+    assert panel.select(*cols).exceptAll(expected.select(*cols)).count() == 0
+    assert expected.select(*cols).exceptAll(panel.select(*cols)).count() == 0
+
+
+def test_csv_loader_refuses_repeated_months(spark, out_dir):
+    from cohortlens.sources.csv_tables import events_from_csv
+    from cohortlens.sources.sinks import write_csv
+
+    rows = [("0007", "2024-01-03", "10"), ("0007", "2024-01-20", "5")]
+    write_csv(spark.createDataFrame(rows, "customer_id string, month string, mrr string"), f"{out_dir}/ev")
+    with pytest.raises(ValueError):
+        events_from_csv(spark, f"{out_dir}/ev")
