@@ -133,21 +133,27 @@ def replicate_curves(
     within their segment; each replicate's mean CAC skips null CAC. Per
     (segment, replicate, t): ``coverage`` = weighted customers observed at t
     over n, ``avg_cum_margin`` over them, and ``ratio`` = margin / mean CAC.
+
+    The weights meet the customers' change points in one join and one
+    aggregation; each customer's CAC rides along as a change point at
+    t = -1, so the resample is consumed once.
     """
     members = customers.select(
         "customer_id", F.col(segment_col).cast("string").alias("segment"), "cac"
     ).filter(F.col("segment").isNotNull())
-    weights = resample(members, "segment", "customer_id", replicates, seed)
-    cac = weights.groupBy("segment", "replicate").agg(
-        F.try_divide(
-            F.sum(F.col("weight") * F.col("cac")), F.sum(F.when(F.col("cac").isNotNull(), F.col("weight")))
-        ).alias("rep_cac"),
-        F.sum("weight").alias("_n"),
+    sizes = members.groupBy("segment").agg(F.count(F.lit(1)).alias("_n"))
+    weights = resample(members.select("customer_id", "segment"), "segment", "customer_id", replicates, seed)
+    cac_points = members.select(
+        "customer_id",
+        F.lit(-1).alias("t"),
+        F.coalesce(F.col("cac"), F.lit(0.0)).alias("d_slope"),
+        F.when(F.col("cac").isNotNull(), F.lit(1.0)).otherwise(F.lit(0.0)).alias("d_intercept"),
+        F.lit(0.0).alias("d_count"),
     )
-    deltas = customer_margin_deltas(panel)
+    points = customer_margin_deltas(panel).unionByName(cac_points)
     sums = (
         weights.select("segment", "replicate", "customer_id", "weight")
-        .join(deltas, "customer_id")
+        .join(points, "customer_id")
         .groupBy("segment", "replicate", "t")
         .agg(
             F.sum(F.col("weight") * F.col("d_slope")).alias("_s"),
@@ -155,15 +161,20 @@ def replicate_curves(
             F.sum(F.col("weight") * F.col("d_count")).alias("_c"),
         )
     )
-    # A replicate's last observed tenure is one before its last change point (the final exit).
-    tops = sums.groupBy("segment", "replicate").agg((F.max("t") - 1).alias("_top"))
-    spine = cac.join(tops, ["segment", "replicate"]).select(
+    # Per replicate: mean CAC from the t = -1 points; last observed tenure is one before the last exit.
+    per_rep = sums.groupBy("segment", "replicate").agg(
+        F.try_divide(F.max(F.when(F.col("t") == -1, F.col("_s"))), F.max(F.when(F.col("t") == -1, F.col("_i")))).alias(
+            "rep_cac"
+        ),
+        (F.max("t") - 1).alias("_top"),
+    )
+    spine = per_rep.filter(F.col("_top") >= 0).join(sizes, "segment").select(
         "segment", "replicate", "rep_cac", "_n", F.explode(F.sequence(F.lit(0), F.col("_top"))).alias("t")
     )
     running = Window.partitionBy("segment", "replicate").orderBy("t").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    dense = spine.join(sums, ["segment", "replicate", "t"], "left").select(
+    dense = spine.join(sums.filter(F.col("t") >= 0), ["segment", "replicate", "t"], "left").select(
         "segment",
         "replicate",
         "t",
