@@ -1,4 +1,7 @@
-"""Builders of small canonical tables for the tests."""
+"""Builders of small canonical tables for the tests.
+
+All customers, events and amounts built here are made up for the tests.
+"""
 
 from __future__ import annotations
 

@@ -3,6 +3,8 @@
 Gross margin is 1.0 throughout. C1-C3 are channel A (CAC 250), C4 is channel B (CAC 500).
 """
 
+# The customers, events and scenarios below are made up for these tests.
+
 import pytest
 from pyspark.sql import functions as F
 

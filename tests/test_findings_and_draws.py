@@ -1,5 +1,7 @@
 """Findings tie rules, assumed economics bounds and repeatability, and plan shape."""
 
+# The customers, events and scenarios below are made up for these tests.
+
 import math
 
 from pyspark.sql import functions as F

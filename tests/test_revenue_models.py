@@ -1,5 +1,7 @@
 """Subscription against blended activity, and durations under each."""
 
+# The customers, events and scenarios below are made up for these tests.
+
 import pytest
 
 from cohortlens.operators import lifetime, survival

@@ -1,5 +1,7 @@
 """Scenarios and bootstrap intervals on small hand-built inputs."""
 
+# The customers, events and scenarios below are made up for these tests.
+
 import pytest
 from pyspark.sql import functions as F
 
