@@ -110,6 +110,13 @@ def revenue_retention_by_segment_job(
     return retention.revenue_retention(canonical(spark, data_dir).panel, segment_col)
 
 
+def revenue_retention_observed_base_job(
+    spark: SparkSession, data_dir: str, segment_col: str = defaults.SEGMENT_COLUMN
+) -> DataFrame:
+    """Revenue retention per segment against the starting revenue of the customers observed at each tenure."""
+    return retention.revenue_retention(canonical(spark, data_dir).panel, segment_col, observed_base=True)
+
+
 def revenue_retention_pooled_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.revenue_retention(canonical(spark, data_dir).panel, None)
 

@@ -31,10 +31,10 @@ def _rules(df: DataFrame, table: str, checks: dict, required: tuple) -> DataFram
     )
 
 
-def _duplicate_keys(df: DataFrame, keys: list, table: str, rule: str) -> DataFrame:
-    """Number of distinct keys present in more than one row."""
-    if not all(isinstance(k, str) and k in df.columns for k in keys[:1]):
-        return df.sparkSession.range(1).select(
+def _duplicate_keys(df: DataFrame | None, keys: list[str], table: str, rule: str, spark) -> DataFrame:
+    """Number of distinct keys present in more than one row (0 when the key columns are missing)."""
+    if df is None:
+        return spark.range(1).select(
             F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), F.lit(0).cast("bigint").alias("n_violations")
         )
     repeated = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1)
@@ -62,20 +62,19 @@ def validate_inputs(accounts: DataFrame, billing: DataFrame) -> DataFrame:
         "null_customer_id": F.col("customer_id").isNull() if "customer_id" in bcols else None,
         "null_billing_date": F.col("billing_date").isNull() if "billing_date" in bcols else None,
     }
-    parts = [_rules(accounts, "accounts", account_checks, ACCOUNT_COLUMNS)]
-    if "customer_id" in acols:
-        ids = accounts.filter(F.col("customer_id").isNotNull())
-        parts.append(_duplicate_keys(ids, ["customer_id"], "accounts", "duplicate_customer_id"))
-    else:
-        parts.append(_duplicate_keys(accounts, [None], "accounts", "duplicate_customer_id"))
-    parts.append(_rules(billing, "billing_months", billing_checks, BILLING_COLUMNS))
+    spark = accounts.sparkSession
+    ids = accounts.filter(F.col("customer_id").isNotNull()) if "customer_id" in acols else None
+    pairs = None
     if {"customer_id", "billing_date"} <= bcols:
-        keyed = billing.filter(F.col("customer_id").isNotNull() & F.col("billing_date").isNotNull()).select(
+        pairs = billing.filter(F.col("customer_id").isNotNull() & F.col("billing_date").isNotNull()).select(
             "customer_id", month_start("billing_date").alias("month")
         )
-        parts.append(_duplicate_keys(keyed, ["customer_id", "month"], "billing_months", "duplicate_customer_month"))
-    else:
-        parts.append(_duplicate_keys(billing, [None], "billing_months", "duplicate_customer_month"))
+    parts = [
+        _rules(accounts, "accounts", account_checks, ACCOUNT_COLUMNS),
+        _duplicate_keys(ids, ["customer_id"], "accounts", "duplicate_customer_id", spark),
+        _rules(billing, "billing_months", billing_checks, BILLING_COLUMNS),
+        _duplicate_keys(pairs, ["customer_id", "month"], "billing_months", "duplicate_customer_month", spark),
+    ]
     return reduce(DataFrame.unionByName, parts)
 
 

@@ -84,6 +84,13 @@ def test_revenue_retention_cohort_and_pooled(f1):
     assert [round(grr[t], 9) for t in range(3)] == [100, 80, 40]
 
 
+def test_revenue_retention_on_observed_base(f1):
+    pooled = retention.revenue_retention(f1[2], None, observed_base=True)
+    nrr = as_dict(pooled, "tenure_month", "nrr_pct")
+    # At t = 2 only the January customers are observed: base 400, revenue 300.
+    assert [round(nrr[t], 9) for t in range(3)] == [100, 80, 75]
+
+
 def test_durations(f1):
     rows = {r.customer_id: (r.duration, r.event_observed) for r in survival.customer_durations(f1[2]).collect()}
     assert rows == {"C1": (2, True), "C2": (1, True), "C3": (2, False), "C4": (3, False)}

@@ -25,6 +25,7 @@ JOBS = {
     "revenue_retention_by_cohort": analysis.revenue_retention_by_cohort_job,
     "revenue_retention_by_segment": analysis.revenue_retention_by_segment_job,
     "revenue_retention_pooled": analysis.revenue_retention_pooled_job,
+    "revenue_retention_observed_base": analysis.revenue_retention_observed_base_job,
     "cumulative_margin_curve": analysis.cumulative_margin_curve_job,
     "payback_curve": analysis.payback_curve_job,
     "payback_summary": analysis.payback_summary_job,
