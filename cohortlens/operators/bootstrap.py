@@ -201,13 +201,16 @@ def payback_interval(
     replicates: int = defaults.PAYBACK_BOOTSTRAP_REPLICATES,
     alpha: float = defaults.BOOTSTRAP_ALPHA,
     min_coverage: float = defaults.MIN_COVERAGE,
+    segments: DataFrame | None = None,
 ) -> DataFrame:
     """Bootstrap interval of each segment's payback month and the share of replicates paying back.
 
     A replicate pays back at its first t with coverage >= ``min_coverage``
     and margin >= its mean CAC. The interval (linear percentiles) uses the
     replicates that paid back and is null when fewer than
-    ``max(5, floor(0.1 x B))`` did.
+    ``max(5, floor(0.1 x B))`` did. With ``segments`` (a ``segment``
+    column), every listed segment gets a row, so one whose customers have no
+    panel months reports a share of 0.
     """
     hit = (F.col("coverage") >= min_coverage) & F.col("rep_cac").isNotNull() & crossing(
         F.col("avg_cum_margin"), F.col("rep_cac")
@@ -220,6 +223,10 @@ def payback_interval(
         F.count("_first").alias("_k"),
         F.percentile("_first", F.array(F.lit(alpha / 2), F.lit(1 - alpha / 2))).alias("_q"),
     )
+    if segments is not None:
+        agg = segments.select("segment").distinct().join(agg, "segment", "left").withColumn(
+            "_k", F.coalesce(F.col("_k"), F.lit(0))
+        )
     enough = F.col("_k") >= need
     return agg.select(
         "segment",

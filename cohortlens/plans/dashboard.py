@@ -60,7 +60,8 @@ def dashboard_refresh(
     curves = f.replicate_curves.persist(StorageLevel.MEMORY_AND_DISK)
     summary = out.write("payback_summary", f.summary)
     curve = out.write("payback_curve", f.curve)
-    interval = out.write("payback_interval", bootstrap.payback_interval(curves, replicates))
+    interval = out.write("payback_interval", bootstrap.payback_interval(
+        curves, replicates, segments=summary.select("segment")))
     out.write("payback_curve_band", bootstrap.payback_curve_band(curves))
     curves.unpersist()
 

@@ -174,7 +174,8 @@ def payback_interval_job(
     replicates: int = defaults.PAYBACK_BOOTSTRAP_REPLICATES,
     seed: int = defaults.BOOTSTRAP_SEED,
 ) -> DataFrame:
-    return bootstrap.payback_interval(_replicates(spark, data_dir, replicates, seed)[1], replicates)
+    data, curves = _replicates(spark, data_dir, replicates, seed)
+    return bootstrap.payback_interval(curves, replicates, segments=payback.segment_cac(data.customers))
 
 
 def payback_curve_band_job(
@@ -207,7 +208,9 @@ class FindingsInputs:
         self.summary = payback.summarize_curve(self.curve, payback.segment_cac(customers, segment_col))
         self.replicate_curves = bootstrap.replicate_curves(panel, customers, segment_col, replicates, seed,
                                                            gross_margin)
-        self.interval = bootstrap.payback_interval(self.replicate_curves, replicates)
+        self.interval = bootstrap.payback_interval(
+            self.replicate_curves, replicates, segments=payback.segment_cac(customers, segment_col)
+        )
         self.durations = survival.customer_durations(panel, segment_col)
         self.fit_confidence = lifetime.fit_confidence(self.durations, segment_col)
         self.ranking = findings.segment_ranking(self.summary, self.interval, self.fit_confidence)

@@ -68,6 +68,16 @@ def test_one_customer_interval_collapses(spark, f1):
     assert all(r.ratio_lo <= r.ratio_mid <= r.ratio_hi for r in a)
 
 
+def test_segment_without_panel_months_gets_a_zero_share(spark, f1):
+    cust, panel = f1
+    late = customers(spark, [("L1", 9, "Late", "Basic", 10.0)])
+    everyone = cust.unionByName(late)
+    curves = bootstrap.replicate_curves(panel, everyone, "acquisition_channel", 20, 42, 1.0)
+    segs = everyone.select(F.col("acquisition_channel").alias("segment"))
+    row = bootstrap.payback_interval(curves, 20, segments=segs).filter(F.col("segment") == "Late").first()
+    assert row.pct_bootstrap_reached_payback == 0.0 and row.payback_ci_lo is None and row.n_bootstrap == 20
+
+
 def test_resample_weights_sum_to_group_size_and_repeat(spark):
     items = spark.range(0, 1000).select(F.col("id").cast("string").alias("k"), (F.col("id") % 3).alias("g"))
     w = bootstrap.resample(items, "g", "k", 5, 42)
