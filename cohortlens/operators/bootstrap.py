@@ -48,22 +48,16 @@ def number_within_groups(items: DataFrame, group: str, key: str, bucket_rows: in
     )
 
 
-def resample(
-    items: DataFrame,
-    group: str,
-    key: str,
-    replicates: int,
-    seed: int,
-    chunk: int = DRAW_CHUNK,
-) -> DataFrame:
-    """Bootstrap weights: (group, replicate, key, weight) for every customer drawn at least once.
+def draw_counts(numbered: DataFrame, group: str, replicates: int, seed: int, chunk: int = DRAW_CHUNK) -> DataFrame:
+    """How often each numbered item is drawn in each replicate: (group, _idx, replicate, weight).
 
     Within each group of n items, each replicate makes n uniform draws of an
     index in 0..n-1. The draws are generated as (group, replicate, chunk)
-    rows exploded to at most ``chunk`` indexes each, counted per
-    (group, index, replicate), and joined back to the numbered items.
+    rows exploded to at most ``chunk`` indexes each, then hash-partitioned by
+    (group, index) and counted there. This is the only shuffle of the
+    replicate-sized data: consumers bring their (much smaller) per-item
+    rows to this partitioning rather than moving the counts.
     """
-    numbered = number_within_groups(items, group, key)
     sizes = numbered.groupBy(group).agg(F.first("_n").alias("_n"))
     parts = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(chunk))).cast("int")
     tasks = sizes.select(
@@ -76,10 +70,26 @@ def resample(
     hi = F.least(F.col("_n"), lo + chunk) - 1
     draws = spread.select(group, "_n", "replicate", F.explode(F.sequence(lo, hi)).alias("_j"))
     idx = F.floor(uniform(seed, "bootstrap", F.col(group).cast("string"), F.col("replicate"), F.col("_j")) * F.col("_n"))
-    weights = draws.select(group, "replicate", idx.cast("long").alias("_idx")).groupBy(group, "_idx", "replicate").agg(
-        F.count(F.lit(1)).alias("weight")
-    )
-    return weights.join(numbered.drop("_n"), [group, "_idx"]).drop("_idx")
+    picked = draws.select(group, "replicate", idx.cast("long").alias("_idx")).repartition(group, "_idx")
+    return picked.groupBy(group, "_idx", "replicate").agg(F.count(F.lit(1)).alias("weight"))
+
+
+def resample(
+    items: DataFrame,
+    group: str,
+    key: str,
+    replicates: int,
+    seed: int,
+    chunk: int = DRAW_CHUNK,
+) -> DataFrame:
+    """Bootstrap weights: (group, replicate, key, weight, ...) for every item drawn at least once.
+
+    The numbered items are joined to the draw counts on (group, index), in
+    the counts' own partitioning.
+    """
+    numbered = number_within_groups(items, group, key)
+    counts = draw_counts(numbered, group, replicates, seed, chunk)
+    return counts.join(numbered.drop("_n"), [group, "_idx"]).drop("_idx")
 
 
 def customer_margin_deltas(panel: DataFrame) -> DataFrame:
@@ -141,8 +151,9 @@ def replicate_curves(
     members = customers.select(
         "customer_id", F.col(segment_col).cast("string").alias("segment"), "cac"
     ).filter(F.col("segment").isNotNull())
-    sizes = members.groupBy("segment").agg(F.count(F.lit(1)).alias("_n"))
-    weights = resample(members.select("customer_id", "segment"), "segment", "customer_id", replicates, seed)
+    numbered = number_within_groups(members, "segment", "customer_id")
+    counts = draw_counts(numbered, "segment", replicates, seed)
+    sizes = numbered.groupBy("segment").agg(F.first("_n").alias("_n"))
     cac_points = members.select(
         "customer_id",
         F.lit(-1).alias("t"),
@@ -151,9 +162,10 @@ def replicate_curves(
         F.lit(0.0).alias("d_count"),
     )
     points = customer_margin_deltas(panel).unionByName(cac_points)
+    # Bring each customer's few change points to the counts' (segment, index) partitioning.
+    indexed = points.join(numbered.select("customer_id", "segment", "_idx"), "customer_id")
     sums = (
-        weights.select("segment", "replicate", "customer_id", "weight")
-        .join(points, "customer_id")
+        counts.join(indexed, ["segment", "_idx"])
         .groupBy("segment", "replicate", "t")
         .agg(
             F.sum(F.col("weight") * F.col("d_slope")).alias("_s"),
@@ -272,7 +284,9 @@ def kaplan_meier_band(
     from cohortlens.operators.survival import grid_step, kaplan_meier_from_life_table, step_lookup
 
     items = durations.select("customer_id", "duration", "event_observed").withColumn("_all", F.lit(0))
-    weights = resample(items, "_all", "customer_id", replicates, seed)
+    numbered = number_within_groups(items, "_all", "customer_id")
+    counts = draw_counts(numbered, "_all", replicates, seed)
+    weights = counts.join(numbered.select("_all", "_idx", "duration", "event_observed"), ["_all", "_idx"])
     life = weights.groupBy("replicate", "duration").agg(
         F.sum(F.when(F.col("event_observed"), F.col("weight")).otherwise(0)).alias("n_events"),
         F.sum(F.when(~F.col("event_observed"), F.col("weight")).otherwise(0)).alias("n_censored"),
