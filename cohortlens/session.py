@@ -1,4 +1,4 @@
-"""Session-level locations: where jobs write tables and cut lineage.
+"""Session-level locations: where jobs write tables and keep checkpoints.
 
 Both are read from the session so that a cluster's shared storage is used.
 """
@@ -6,9 +6,8 @@ Both are read from the session so that a cluster's shared storage is used.
 from __future__ import annotations
 
 import posixpath
-import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 OUTPUT_DIR_CONF = "spark.cohortlens.outputDir"
 
@@ -42,12 +41,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder and return it with a short plan."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+def stream_checkpoint(spark: SparkSession, name: str) -> str:
+    """Default checkpoint location of a streaming job: ``<checkpoint dir>/streams/<name>``.
 
-
-def unique_subdir(root: str, name: str) -> str:
-    """A fresh folder name under ``root`` for one run of a job."""
-    return posixpath.join(root, f"{name}-{uuid.uuid4().hex[:12]}")
+    Uses the ``spark.checkpoint.dir`` setting itself (the context adds a
+    per-session subfolder to it), so a job restarted in a new session with
+    the same name resumes from its committed progress.
+    """
+    base = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir(spark)
+    return posixpath.join(base, "streams", name)

@@ -4,7 +4,9 @@ Every job writes through ``foreachBatch`` into folders keyed by the batch
 id, overwriting that batch's folder. Spark's checkpoint records which
 batches committed, and a batch replayed after a failure rewrites exactly
 its own folder, so output is exactly-once across stops and restarts.
-No watermark is set: late rows of any age are applied.
+No watermark is set: late rows of any age are applied. Without an
+explicit checkpoint location, a job checkpoints under the session's
+checkpoint folder (``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import month_start
 from cohortlens.operators.transactions import clean_lines, drop_reason
+from cohortlens.session import stream_checkpoint
 from cohortlens.sources.schemas import BILLING_MONTHS, INVOICE_LINES
 
 
@@ -47,7 +50,7 @@ def upsert_revenue_events(
     spark: SparkSession,
     source_dir: str,
     table_dir: str,
-    checkpoint: str,
+    checkpoint: str | None = None,
     files_per_batch: int = 1,
     max_batches: int | None = None,
 ):
@@ -71,7 +74,8 @@ def upsert_revenue_events(
         )
         winners.write.mode("overwrite").parquet(_batch_path(table_dir, batch_id))
 
-    return _run(feed.writeStream.foreachBatch(upsert), checkpoint, max_batches)
+    ckpt = checkpoint or stream_checkpoint(spark, "revenue_upsert")
+    return _run(feed.writeStream.foreachBatch(upsert), ckpt, max_batches)
 
 
 def revenue_events(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -89,7 +93,7 @@ def clean_invoice_stream(
     source_dir: str,
     lines_dir: str,
     quarantine_dir: str,
-    checkpoint: str,
+    checkpoint: str | None = None,
     files_per_batch: int = 1,
     max_batches: int | None = None,
 ):
@@ -105,7 +109,8 @@ def clean_invoice_stream(
         dropped = batch.withColumn("reason", drop_reason()).filter(F.col("reason").isNotNull())
         dropped.write.mode("overwrite").parquet(_batch_path(quarantine_dir, batch_id))
 
-    return _run(feed.writeStream.foreachBatch(write), checkpoint, max_batches)
+    ckpt = checkpoint or stream_checkpoint(spark, "invoice_cleaning")
+    return _run(feed.writeStream.foreachBatch(write), ckpt, max_batches)
 
 
 def cleaned_lines(spark: SparkSession, lines_dir: str) -> DataFrame:
@@ -117,7 +122,7 @@ def running_monthly_revenue(
     spark: SparkSession,
     source_dir: str,
     table_dir: str,
-    checkpoint: str,
+    checkpoint: str | None = None,
     files_per_batch: int = 1,
     max_batches: int | None = None,
 ):
@@ -138,7 +143,8 @@ def running_monthly_revenue(
             _batch_path(table_dir, batch_id)
         )
 
-    return _run(totals.writeStream.outputMode("update").foreachBatch(write), checkpoint, max_batches)
+    ckpt = checkpoint or stream_checkpoint(spark, "invoice_monthly_revenue")
+    return _run(totals.writeStream.outputMode("update").foreachBatch(write), ckpt, max_batches)
 
 
 def monthly_revenue_table(spark: SparkSession, table_dir: str) -> DataFrame:
