@@ -119,13 +119,24 @@ def extrapolation_confidence_job(spark: SparkSession, data_dir: str) -> DataFram
     return lifetime.extrapolation_confidence(LifetimeResults(data.customers, data.panel).expected)
 
 
-def segment_ltv_job(spark: SparkSession, data_dir: str, gross_margin: float = defaults.GROSS_MARGIN) -> DataFrame:
-    data = canonical(spark, data_dir)
+def segment_ltv_job(
+    spark: SparkSession,
+    data_dir: str,
+    gross_margin: float = defaults.GROSS_MARGIN,
+    revenue_model: str = defaults.REVENUE_MODEL,
+) -> DataFrame:
+    """Bounded LTV per channel; under ``blended``, ARPA and durations count dormant months as active."""
+    data = canonical(spark, data_dir, revenue_model)
     return LifetimeResults(data.customers, data.panel, SEG, gross_margin).ltv
 
 
-def ltv_to_cac_job(spark: SparkSession, data_dir: str, gross_margin: float = defaults.GROSS_MARGIN) -> DataFrame:
-    data = canonical(spark, data_dir)
+def ltv_to_cac_job(
+    spark: SparkSession,
+    data_dir: str,
+    gross_margin: float = defaults.GROSS_MARGIN,
+    revenue_model: str = defaults.REVENUE_MODEL,
+) -> DataFrame:
+    data = canonical(spark, data_dir, revenue_model)
     return LifetimeResults(data.customers, data.panel, SEG, gross_margin).ltv_to_cac
 
 
