@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -58,7 +56,3 @@ def filter_segments(
     if check_activity and selected.filter(F.col("is_active")).isEmpty():
         raise ValueError(f"no active month among {segment_col} in {chosen}")
     return selected
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

@@ -183,23 +183,44 @@ def payback_bridge_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def payback_by_every_segment_column_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payback summary for every segment column, from one pass over the panel.
 
-    The panel's running revenue is computed once; each column's summary is
-    an aggregation of it, and the results are stacked.
+    The running revenue is computed once; each panel row is then unpivoted
+    into one (column, value) pair per segment column, and all curves come
+    out of one aggregation, so the panel and its per-customer window are not
+    rebuilt per column.
     """
     data = canonical(spark, data_dir)
-    parts = []
-    for col in defaults.CUSTOMER_SEGMENT_COLUMNS:
-        summary = payback.payback_summary(data.panel, data.customers, defaults.GROSS_MARGIN, col)
-        parts.append(
-            summary.select(
-                F.lit(col).alias("segment_column"),
-                F.col("segment").alias("segment_value"),
-                "avg_cac",
-                "payback_month",
-                "max_observed_tenure",
-            )
-        )
-    return segments.union_all(parts)
+    cols = list(defaults.CUSTOMER_SEGMENT_COLUMNS)
+
+    def pairs(frame: DataFrame, *carry: str) -> DataFrame:
+        packed = F.array(*[F.struct(F.lit(c).alias("segment_column"), F.col(c).cast("string").alias("segment"))
+                           for c in cols])
+        return frame.select(*carry, F.inline(packed)).filter(F.col("segment").isNotNull())
+
+    running = pairs(payback.with_cumulative_revenue(data.panel), "tenure_month", "cum_mrr")
+    sums = running.groupBy("segment_column", "segment", "tenure_month").agg(
+        F.count(F.lit(1)).alias("n_observed"), F.sum("cum_mrr").alias("_sum_cum")
+    )
+    start = F.max(F.when(F.col("tenure_month") == 0, F.col("n_observed"))).over(
+        Window.partitionBy("segment_column", "segment")
+    )
+    margin = F.lit(defaults.GROSS_MARGIN) * (F.col("_sum_cum").cast("double") / F.col("n_observed"))
+    curve = (
+        sums.withColumn("coverage", F.col("n_observed") / start)
+        .filter(F.col("coverage") >= defaults.MIN_COVERAGE)
+        .select("segment_column", "segment", "tenure_month", margin.alias("avg_cum_margin"))
+    )
+    cac = pairs(data.customers, "cac").groupBy("segment_column", "segment").agg(F.avg("cac").alias("cac"))
+    reached = curve.join(cac, ["segment_column", "segment"]).groupBy("segment_column", "segment").agg(
+        F.min(F.when(payback.crossing(F.col("avg_cum_margin"), F.col("cac")), F.col("tenure_month"))).alias("_first"),
+        F.max("tenure_month").alias("_last"),
+    )
+    return cac.join(reached, ["segment_column", "segment"], "left").select(
+        "segment_column",
+        F.col("segment").alias("segment_value"),
+        F.bround("cac", 2).alias("avg_cac"),
+        F.when(F.col("cac").isNotNull(), F.col("_first")).cast("int").alias("payback_month"),
+        F.coalesce(F.col("_last"), F.lit(0)).cast("int").alias("max_observed_tenure"),
+    )
 
 
 def payback_margin_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
