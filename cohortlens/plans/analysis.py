@@ -80,6 +80,10 @@ def cohort_retention_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame
     return retention.cohort_retention_matrix(canonical(spark, data_dir).panel)
 
 
+def cohort_revenue_matrix_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return retention.cohort_revenue_matrix(canonical(spark, data_dir).panel)
+
+
 def filtered_cohort_retention_job(
     spark: SparkSession,
     data_dir: str,

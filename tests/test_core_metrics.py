@@ -91,6 +91,12 @@ def test_revenue_retention_on_observed_base(f1):
     assert [round(nrr[t], 9) for t in range(3)] == [100, 80, 75]
 
 
+def test_cohort_revenue_matrix(f1):
+    rows = {r.cohort_month: r for r in retention.cohort_revenue_matrix(f1[2]).collect()}
+    assert round(rows["2024-01"].tenure_1, 9) == 75 and round(rows["2024-01"].tenure_2, 9) == 75
+    assert rows["2024-02"].tenure_2 is None
+
+
 def test_durations(f1):
     rows = {r.customer_id: (r.duration, r.event_observed) for r in survival.customer_durations(f1[2]).collect()}
     assert rows == {"C1": (2, True), "C2": (1, True), "C3": (2, False), "C4": (3, False)}
