@@ -27,8 +27,8 @@ MANTISSA_BITS = 10
 #: An estimate from 128 registers is further below the truth than this less than once in 10**9 cases.
 MARGIN = 0.25
 
-# Order in which an empty register looks for a filled one to copy: a random permutation per register.
-_BORROW = np.argsort(np.random.default_rng(1618).random((REGISTERS, REGISTERS)), axis=1)
+# Where a register takes its value from, in order of preference: itself, then the others in an order of its own.
+_BORROW = np.argsort(np.random.default_rng(1618).random((REGISTERS, REGISTERS)) - np.eye(REGISTERS), axis=1)
 
 
 def shingle_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
@@ -54,8 +54,7 @@ def registers(hashes: np.ndarray) -> np.ndarray:
     rest = (hashes[np.minimum(first, len(bucket) - 1)] & np.uint64((1 << 57) - 1)).astype(np.float64) + 1
     # A double holds the position of the leading one in its exponent and the bits after it in its mantissa.
     packed = (rest.view(np.uint64) >> np.uint64(52 - MANTISSA_BITS)) - np.uint64(1023 << MANTISSA_BITS)
-    if not filled.all():
-        packed = packed[_BORROW[np.arange(REGISTERS), filled[_BORROW].argmax(axis=1)]]
+    packed = packed[_BORROW[np.arange(REGISTERS), filled[_BORROW].argmax(axis=1)]]
     return packed.astype(np.uint16)
 
 
