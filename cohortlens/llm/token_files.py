@@ -10,21 +10,24 @@ a checksum of data that holds checksums stays sound.
 from __future__ import annotations
 
 import os
+import string
 import struct
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 from cohortlens.llm.storage import shared_folder
 
 #: Bytes of text whose tokens go to one file, about. A file is read as a whole.
 FILE_TEXT_BYTES = 24 << 20
 #: Words whose ids a task remembers.
-KNOWN_WORDS = 500_000
+KNOWN_WORDS = 1_500_000
 _HEAD = struct.Struct("<QI")
 
 
@@ -52,41 +55,69 @@ def records(content: memoryview) -> Iterator[tuple[int, int, np.ndarray]]:
         at += 17 + length
 
 
-class _WordIds(dict):
-    """Ids of each word, encoded when it is first met."""
+class WordEncoder:
+    """Token ids of texts, word by word, for a tokenizer that drops white space.
 
-    def __init__(self, tokenizer, width: int):
-        super().__init__()
-        self.tokenizer, self.width = tokenizer, width
+    Every distinct word is encoded once. Words of letters only are single units
+    to such a tokenizer, so many are encoded in one call and told apart by it.
+    """
 
-    def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype=f"<u{self.width}").tobytes()
-        if len(self) >= KNOWN_WORDS:
-            self.clear()
-        self[word] = ids
-        return ids
+    def __init__(self, tokenizer, width: int):
+        self.tokenizer, self.type = tokenizer, f"<u{width}"
+        self.known: dict[str, bytes] = {"": b""}
+
+    def _learn(self, words: set[str]) -> None:
+        if len(self.known) + len(words) > KNOWN_WORDS:
+            self.known = {"": b""}
+        ends = {}
+        for word in words:
+            stem = word.rstrip(string.punctuation)
+            ends[word] = (stem, word[len(stem) :]) if stem.isalpha() else (word, "")
+        parts = {x for pair in ends.values() for x in pair} - self.known.keys()
+        letters = [x for x in parts if x.isalpha()]
+        for start in range(0, len(letters), 500):
+            some = letters[start : start + 500]
+            encoding = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
+            ids, word_of = np.array(encoding.ids, dtype=self.type), np.array(encoding.word_ids)
+            edges = np.searchsorted(word_of, np.arange(len(some) + 1))
+            self.known.update((x, ids[i:j].tobytes()) for x, i, j in zip(some, edges[:-1], edges[1:]))
+        for x in parts.difference(letters):
+            self.known[x] = np.array(self.tokenizer.encode(x, add_special_tokens=False).ids, dtype=self.type).tobytes()
+        self.known.update((word, self.known[stem] + self.known[end]) for word, (stem, end) in ends.items())
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        split = [text.replace("\n", " ").split(" ") for text in texts]
+        new = set().union(*split) - self.known.keys()
+        if new:
+            size = len(self.known)
+            self._learn(new)
+            if len(self.known) < size:
+                self._learn(set().union(*split) - self.known.keys())
+        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+
+@lru_cache(maxsize=1)
+def _encoder(tokenizer_json: str, width: int) -> WordEncoder:
+    """Kept by the Python worker from task to task."""
+    return WordEncoder(Tokenizer.from_str(tokenizer_json), width)
 
 
 def _encode(tokenizer_json: str, end_id: int, by_word: bool):
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
+    width = 2 if max(Tokenizer.from_str(tokenizer_json).get_vocab_size(), end_id + 1) <= 1 << 16 else 4
 
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        width = 2 if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = _encoder(tokenizer_json, width)
         end = end_id.to_bytes(width, "little")
-        known = _WordIds(tokenizer, width)
         for batch in batches:
             for start in range(0, batch.num_rows, 512):
                 part = batch.slice(start, 512)
-                out = []
-                for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text")):
-                    text = text.as_py() or ""
-                    if by_word:
-                        ids = b"".join(map(known.__getitem__, text.replace("\n", " ").split(" ")))
-                    else:
-                        ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype=f"<u{width}").tobytes()
-                    # The writer adds the line feed.
-                    out.append(framed(doc_id, ids + end, width)[:-1])
+                texts = [text or "" for text in part.column("text").to_pylist()]
+                if by_word:
+                    found = encoder.encode(texts)
+                else:
+                    found = [np.array(encoder.tokenizer.encode(x, add_special_tokens=False).ids, dtype=f"<u{width}").tobytes() for x in texts]
+                # The writer adds the line feed.
+                out = [framed(doc_id, ids + end, width)[:-1] for doc_id, ids in zip(part.column("doc_id").to_pylist(), found)]
                 yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["record"])
 
     return encode
