@@ -6,6 +6,7 @@ blocks of bounded size, so the memory of a task does not depend on the batch.
 
 from __future__ import annotations
 
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +18,9 @@ BLOCK_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+#: ASCII white space and punctuation.
+SPACE_AND_PUNCTUATION = _SPACE.copy()
+SPACE_AND_PUNCTUATION[list(string.punctuation.encode())] = True
 _FOLD = np.arange(256, dtype=np.uint8)
 _FOLD[ord("A") : ord("Z") + 1] += 32
 _BASE = 0x9E3779B97F4A7C15
@@ -73,12 +77,13 @@ def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.
     return mix((total[ends] - total[starts]) * powers(_INVERSE, len(values) + 1)[starts] + (ends - starts).astype(np.uint64))
 
 
-def words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def words(data: np.ndarray, offsets: np.ndarray, separators: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash, start byte and end byte of every word, and the first word of each text (one more at the end).
 
-    Words are the runs of bytes other than ASCII white space; A-Z count as a-z.
+    Words are the runs of bytes other than ``separators``, a table of 256 flags
+    that has ASCII white space by default; A-Z count as a-z.
     """
-    blank = _SPACE[data]
+    blank = separators[data]
     edge = np.ones(len(data) + 1, dtype=bool)
     edge[1:-1] = blank[:-1]
     edge[offsets] = True
