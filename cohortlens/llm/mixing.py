@@ -42,7 +42,7 @@ def share_out(sources: DataFrame, max_repeats: int) -> DataFrame:
 
 
 def planned_copies(documents: DataFrame, max_repeats: int = 3, seed: int = 0, weights: tuple[int, ...] = CYCLE) -> DataFrame:
-    """Add ``size, source_size, target`` and ``copies``, how often the mix takes each document.
+    """How often the mix takes each document: ``doc_id, size, source_size, target, copies``.
 
     A source's rate is its target over its size. Each of its documents is taken
     floor(rate) times, and once more if a hash of its id and ``seed`` falls
@@ -50,8 +50,12 @@ def planned_copies(documents: DataFrame, max_repeats: int = 3, seed: int = 0, we
     ``documents`` needs ``doc_id``, ``source`` and ``text``; a null source is a
     source of its own, and a null text has size 0.
     """
+    return _planned(documents.select("doc_id", "source", "text"), max_repeats, seed, weights).drop("source", "text")
+
+
+def _planned(documents: DataFrame, max_repeats: int, seed: int, weights: tuple[int, ...]) -> DataFrame:
     sized = documents.withColumn("size", word_count(F.col("text")))
-    sizes = documents.groupBy("source").agg(F.sum(word_count(F.col("text"))).alias("source_size"))
+    sizes = sized.groupBy("source").agg(F.sum("size").alias("source_size"))
     # Written first, so that Spark knows its size when it chooses how to join.
     targets = written(share_out(cyclic_weights(sizes, weights), max_repeats), "targets").withColumnRenamed("source", "_source")
     rate = F.coalesce(F.try_divide(F.col("target"), F.col("source_size")), F.lit(0.0))
@@ -60,10 +64,11 @@ def planned_copies(documents: DataFrame, max_repeats: int = 3, seed: int = 0, we
     return sized.join(targets, F.col("source").eqNullSafe(F.col("_source"))).drop("_source").withColumn("copies", copies)
 
 
-def mixed_documents(documents: DataFrame, max_repeats: int = 3, seed: int = 0) -> DataFrame:
-    """The mix itself: every document as many times as it is taken, with its own columns."""
-    planned = planned_copies(documents, max_repeats, seed).where("copies > 0")
-    return planned.withColumn("_copy", F.explode(F.sequence(F.lit(1), "copies"))).select(*documents.columns)
+def mixed_documents(documents: DataFrame, max_repeats: int = 3, seed: int = 0, weights: tuple[int, ...] = CYCLE) -> DataFrame:
+    """The mix itself: every document as many times as it is taken, with its own columns only."""
+    rows = documents.select("doc_id", "source", "text", F.struct(*documents.columns).alias("document"))
+    planned = _planned(rows, max_repeats, seed, weights).where("copies > 0")
+    return planned.select("document", F.explode(F.sequence(F.lit(1).cast("long"), "copies"))).select("document.*")
 
 
 def source_mix_report(spark, data_dir: str) -> DataFrame:
