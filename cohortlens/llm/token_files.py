@@ -27,7 +27,7 @@ from cohortlens.llm.storage import shared_folder
 #: Bytes of text whose tokens go to one file, about. A file is read as a whole.
 FILE_TEXT_BYTES = 24 << 20
 #: Words whose ids a task remembers.
-KNOWN_WORDS = 1_500_000
+KNOWN_WORDS = 300_000
 _HEAD = struct.Struct("<QI")
 
 
