@@ -13,13 +13,12 @@ import posixpath
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from cohortlens import defaults
 from cohortlens.operators import bootstrap, findings, retention, scenarios, segments, survival
 from cohortlens.plans.load_job import build_dataset, dataset_tables
 from cohortlens.plans.survival_jobs import FindingsInputs, LifetimeResults
-from cohortlens.session import output_root
+from cohortlens.session import run_folder
 from cohortlens.sources.sinks import read_written, write_table
 from cohortlens.sources.tables import read_table
 
@@ -41,14 +40,16 @@ def dashboard_refresh(
     ``values`` selects segment values of ``segment_col`` (all by default).
     The same inputs and seed give the same tables.
     """
+    output_dir = run_folder(spark, output_dir)
     build_dataset(spark, data_dir, output_dir, revenue_model, reactivation_window)
     tables = dataset_tables(spark, output_dir)
     customers, panel = tables["customers"], tables["panel"]
-    if values:
+    if values is not None:
         panel = segments.filter_segments(panel, segment_col, values)
-        customers = customers.filter(F.col(segment_col).isin(list(values)))
-    panel = panel.persist(StorageLevel.MEMORY_AND_DISK)
-    out = _Writer(spark, posixpath.join(output_root(spark, output_dir), "dashboard"))
+        customers = segments.filter_segments(customers, segment_col, values, check_activity=False)
+    # Laid out by customer once, as most results below group or order by it.
+    panel = panel.repartition("customer_id").persist(StorageLevel.MEMORY_AND_DISK)
+    out = _Writer(spark, posixpath.join(output_dir, "dashboard"))
 
     out.write("cohort_retention", retention.cohort_retention(panel))
     out.write("revenue_retention_by_cohort", retention.revenue_retention(panel, "cohort_month"))
@@ -75,6 +76,7 @@ def dashboard_refresh(
     out.write("payback_histogram", scenarios.payback_histogram(runs))
 
     durations = survival.customer_durations(panel, segment_col)
+    out.write("censoring_summary", survival.censoring_summary(durations))
     km = survival.kaplan_meier(durations)
     on_grid = out.write("survival_on_grid", survival.survival_on_grid(km, durations))
     out.write("kaplan_meier", km)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens import defaults
 from cohortlens.operators.panel import check_revenue_model, customer_panel, latest_month
-from cohortlens.session import output_root
+from cohortlens.session import run_folder
 from cohortlens.sources import validation
 from cohortlens.sources.accounts import load_customers
 from cohortlens.sources.billing import load_revenue_events
@@ -37,7 +37,7 @@ def build_dataset(
     reproduces it exactly. Returns (table_name, n_rows) per written table.
     """
     check_revenue_model(revenue_model, reactivation_window)
-    root = posixpath.join(output_root(spark, output_dir), "dataset")
+    root = posixpath.join(run_folder(spark, output_dir), "dataset")
     accounts = read_table(spark, data_dir, "accounts")
     billing = read_table(spark, data_dir, "billing_months")
     report = validation.validate_inputs(accounts, billing)
@@ -56,15 +56,15 @@ def build_dataset(
     return counts_frame(spark, [(name, counts[name]) for name in TABLES])
 
 
-def dataset_tables(spark: SparkSession, output_dir: str | None = None) -> dict[str, DataFrame]:
-    """The tables written by ``build_dataset``."""
-    root = posixpath.join(output_root(spark, output_dir), "dataset")
+def dataset_tables(spark: SparkSession, output_dir: str) -> dict[str, DataFrame]:
+    """The tables that ``build_dataset`` wrote under ``output_dir``."""
+    root = posixpath.join(output_dir, "dataset")
     return {name: read_written(spark, root, name) for name in TABLES}
 
 
 def write_dataset_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Export the canonical customers and events as headed CSV folders under ``output_dir/export``."""
-    root = posixpath.join(output_root(spark, output_dir), "export")
+    root = posixpath.join(run_folder(spark, output_dir), "export")
     customers = load_customers(read_table(spark, data_dir, "accounts"))
     events = load_revenue_events(read_table(spark, data_dir, "billing_months"))
     return write_dataset(customers, events, root)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cohortlens import defaults
 from cohortlens.operators import payback, retention, transactions
 from cohortlens.operators.panel import customer_panel, latest_month
-from cohortlens.session import output_root
+from cohortlens.session import run_folder
 from cohortlens.sources.sinks import read_written, write_table
 from cohortlens.sources.tables import read_table
 
@@ -71,7 +71,7 @@ def retail_dataset_build_job(
     seed: int = defaults.ASSUMED_ECONOMICS_SEED,
 ) -> DataFrame:
     """Write customers, events and the diagnostics row of the invoice log; return the written customers."""
-    root = posixpath.join(output_root(spark, output_dir), "retail")
+    root = posixpath.join(run_folder(spark, output_dir), "retail")
     customers, events, diagnostics = retail_tables(spark, data_dir, seed)
     write_table(customers, root, "customers")
     write_table(events, root, "events")
@@ -94,7 +94,8 @@ def retail_payback_job(
     Builds and writes the retail dataset, then the blended panel and the
     payback summary, computed from the tables as written.
     """
-    root = posixpath.join(output_root(spark, output_dir), "retail")
+    output_dir = run_folder(spark, output_dir)
+    root = posixpath.join(output_dir, "retail")
     retail_dataset_build_job(spark, data_dir, output_dir)
     customers = _as_customers(read_written(spark, root, "customers"))
     events = read_written(spark, root, "events")
@@ -116,6 +117,6 @@ def retail_cohort_retention_job(
     customers = _as_customers(transactions.customers_from_transactions(clean))
     events = transactions.monthly_revenue(clean)
     panel = customer_panel(customers, events, "blended", reactivation_window)
-    root = posixpath.join(output_root(spark, output_dir), "retail")
+    root = posixpath.join(run_folder(spark, output_dir), "retail")
     write_table(panel, root, "blended_panel")
     return retention.cohort_retention(read_written(spark, root, "blended_panel"))

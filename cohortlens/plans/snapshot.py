@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cohortlens import defaults
 from cohortlens.operators import snapshots, survival
 from cohortlens.operators.panel import customer_panel
-from cohortlens.session import output_root
+from cohortlens.session import run_folder
 from cohortlens.sources.sinks import read_written, write_table
 from cohortlens.sources.tables import read_table
 
@@ -43,7 +43,7 @@ def snapshot_tables(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     The panel's latest month is the snapshot's anchor month.
     """
-    root = posixpath.join(output_root(spark, output_dir), "snapshot")
+    root = posixpath.join(run_folder(spark, output_dir), "snapshot")
     snap = _snapshot(spark, data_dir)
     events = snapshots.snapshot_to_billing(snap)
     customers = snapshots.snapshot_customers(snap, read_table(spark, data_dir, "channel_assumptions"), seed)

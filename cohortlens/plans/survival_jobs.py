@@ -130,6 +130,11 @@ def segment_ltv_job(
     return LifetimeResults(data.customers, data.panel, SEG, gross_margin).ltv
 
 
+def segment_ltv_blended_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bounded LTV per channel where silence shorter than the reactivation window is not churn."""
+    return segment_ltv_job(spark, data_dir, revenue_model="blended")
+
+
 def ltv_to_cac_job(
     spark: SparkSession,
     data_dir: str,

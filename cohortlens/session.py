@@ -6,6 +6,7 @@ Both are read from the session so that a cluster's shared storage is used.
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +27,16 @@ def output_root(spark: SparkSession, output_dir: str | None = None) -> str:
     return posixpath.join(spark.conf.get("spark.sql.warehouse.dir"), "cohortlens")
 
 
+def run_folder(spark: SparkSession, output_dir: str | None = None) -> str:
+    """Folder for the tables of one run of a job.
+
+    An explicit argument is used as it is. Otherwise every run gets a new
+    folder under the output root, so jobs that run side by side or again never
+    replace files that a returned table still reads.
+    """
+    return output_dir or posixpath.join(output_root(spark), "runs", uuid.uuid4().hex)
+
+
 def checkpoint_dir(spark: SparkSession) -> str:
     """The session's shared checkpoint folder.
 

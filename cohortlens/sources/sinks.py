@@ -32,24 +32,28 @@ def write_csv(df: DataFrame, path: str) -> int:
     """Write ``df`` as CSV with a header row, overwriting; return the data rows written.
 
     Dates print as ``yyyy-MM-dd``, nulls as empty fields, and white space
-    inside values is kept.
+    inside values is kept. Quotes inside values are doubled, and values may
+    hold line breaks.
     """
     (
         df.write.mode("overwrite")
         .option("header", True)
         .option("dateFormat", "yyyy-MM-dd")
         .option("nullValue", "")
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    return df.sparkSession.read.option("header", True).csv(path).count()
+    return read_csv_as_text(df.sparkSession, path).count()
 
 
 def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a headed CSV folder back with every column as text (ids keep their leading zeros)."""
     return (
         spark.read.option("header", True)
+        .option("multiLine", True)
+        .option("escape", '"')
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
