@@ -1,95 +1,96 @@
 """Bootstrap resampling of customers, as Spark jobs.
 
 A replicate draws exactly ``n`` customers with replacement from a group of
-``n``. Draws are keyed hashes (replicate, draw index), so they repeat for a
-seed whatever the partitioning. Customers are numbered 0..n-1 inside their
-group by hash bucket plus bucket offsets, so no group is ever sorted in one
-task, and the draws are generated in bounded chunks spread over the cluster.
-The result is a weight per (group, replicate, customer): how often the
-customer was drawn.
+``n``. No row is made per draw. A survival curve depends on its customers only
+through their life table, so a replicate of it is one multinomial draw over the
+cells of that table. For payback curves the customers of a segment lie in hash
+buckets of bounded size: a multinomial draw splits a replicate's picks over the
+buckets, and each bucket resamples its own customers and returns only sums.
+Draws are seeded by keys, so they repeat for a seed whatever the partitioning.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import hashlib
+from collections.abc import Callable
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens import defaults
-from cohortlens.functions.draws import uniform
 from cohortlens.operators.payback import crossing
 
-NUMBERING_BUCKETS = 64
-BUCKET_ROWS = 1_000_000
-DRAW_CHUNK = 50_000
+#: Customers that one task resamples at a time, about.
+BUCKET_CUSTOMERS = 10_000
+#: Replicates whose split over the buckets is drawn at once.
+REPLICATE_BLOCK = 25
 
 
-def number_within_groups(items: DataFrame, group: str, key: str, bucket_rows: int = BUCKET_ROWS) -> DataFrame:
-    """Add ``_idx`` (0..n-1 within the group) and ``_n`` (the group size).
+def _generator(*keys) -> np.random.Generator:
+    """A random generator of its own for every combination of keys."""
+    return np.random.default_rng(int.from_bytes(hashlib.sha256("|".join(map(str, keys)).encode()).digest(), "big"))
 
-    Items are spread over hash buckets (at least ``NUMBERING_BUCKETS``, and
-    enough that a bucket holds about ``bucket_rows`` items even when one
-    group holds most of the data); positions are row numbers inside a
-    (group, bucket) plus the sizes of the earlier buckets of the group.
-    """
-    total = items.select(F.count(F.lit(1))).scalar()
-    buckets = F.greatest(F.lit(NUMBERING_BUCKETS), F.ceil(total / F.lit(bucket_rows)))
-    b = items.withColumn("_bucket", F.pmod(F.xxhash64(F.col(key)), buckets))
-    pos = F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(key)) - 1
-    sizes = b.groupBy(group, "_bucket").agg(F.count(F.lit(1)).alias("_size"))
-    earlier = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select(
-        group,
-        "_bucket",
-        F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"),
-        F.sum("_size").over(Window.partitionBy(group)).alias("_n"),
-    )
-    return b.withColumn("_pos", pos).join(offsets, [group, "_bucket"]).select(
-        *items.columns, (F.col("_offset") + F.col("_pos")).alias("_idx"), "_n"
-    )
 
+def _replicate_blocks(replicates: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(int(replicates) - 1), F.lit(REPLICATE_BLOCK))).alias("first_replicate")
 
-def draw_counts(numbered: DataFrame, group: str, replicates: int, seed: int, chunk: int = DRAW_CHUNK) -> DataFrame:
-    """How often each numbered item is drawn in each replicate: (group, _idx, replicate, weight).
 
-    Within each group of n items, each replicate makes n uniform draws of an
-    index in 0..n-1. The draws are generated as (group, replicate, chunk)
-    rows exploded to at most ``chunk`` indexes each, then hash-partitioned by
-    (group, index) and counted there. This is the only shuffle of the
-    replicate-sized data: consumers bring their (much smaller) per-item
-    rows to this partitioning rather than moving the counts.
-    """
-    sizes = numbered.groupBy(group).agg(F.first("_n").alias("_n"))
-    parts = F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(chunk))).cast("int")
-    tasks = sizes.select(
-        group,
-        "_n",
-        F.explode(F.sequence(F.lit(0), F.lit(int(replicates) - 1))).alias("replicate"),
-    ).select(group, "_n", "replicate", F.explode(F.sequence(F.lit(0), parts - 1)).alias("_chunk"))
-    spread = tasks.repartition(max(1, tasks.sparkSession.sparkContext.defaultParallelism * 2))
-    lo = F.col("_chunk") * chunk
-    hi = F.least(F.col("_n"), lo + chunk) - 1
-    draws = spread.select(group, "_n", "replicate", F.explode(F.sequence(lo, hi)).alias("_j"))
-    idx = F.floor(uniform(seed, "bootstrap", F.col(group).cast("string"), F.col("replicate"), F.col("_j")) * F.col("_n"))
-    picked = draws.select(group, "replicate", idx.cast("long").alias("_idx")).repartition(group, "_idx")
-    return picked.groupBy(group, "_idx", "replicate").agg(F.count(F.lit(1)).alias("weight"))
-
-
-def resample(
-    items: DataFrame,
-    group: str,
-    key: str,
-    replicates: int,
-    seed: int,
-    chunk: int = DRAW_CHUNK,
-) -> DataFrame:
-    """Bootstrap weights: (group, replicate, key, weight, ...) for every item drawn at least once.
+def _split_picks(replicates: int, seed: int) -> Callable:
+    def split(key: tuple, buckets: pd.DataFrame) -> pd.DataFrame:
+        segment, first = key
+        buckets = buckets.sort_values("bucket")
+        size = buckets["size"].to_numpy()
+        count = min(REPLICATE_BLOCK, replicates - first)
+        picks = _generator(seed, "buckets", segment, first).multinomial(size.sum(), size / size.sum(), size=count)
+        return buckets[["segment", "bucket", "first_replicate"]].assign(picks=list(picks.T))
+
+    return split
+
+
+def _resample_bucket(seed: int) -> Callable:
+    def resample(key: tuple, points: pd.DataFrame, picks: pd.DataFrame) -> pd.DataFrame:
+        segment, bucket = key
+        points = points.sort_values(["customer_id", "t"])
+        customer, ids = pd.factorize(points["customer_id"])
+        months, month = np.unique(points["t"], return_inverse=True)
+        steps = {name: points[name].to_numpy() for name in ("d_slope", "d_intercept", "d_count")}
+        draws = _generator(seed, "customers", segment, bucket)
+        result = []
+        for block in picks.sort_values("first_replicate").itertuples():
+            for replicate, count in enumerate(block.picks, block.first_replicate):
+                weight = np.bincount(draws.integers(0, len(ids), count), minlength=len(ids))[customer]
+                sums = {name: np.bincount(month, weight * step, len(months)) for name, step in steps.items()}
+                result.append(pd.DataFrame({"segment": segment, "replicate": replicate, "t": months} | sums))
+        return pd.concat(result)
+
+    return resample
+
 
-    The numbered items are joined to the draw counts on (group, index), in
-    the counts' own partitioning.
+def resampled_sums(points: DataFrame, members: DataFrame, replicates: int, seed: int, bucket_customers: int = BUCKET_CUSTOMERS) -> DataFrame:
+    """Sum the change points of the customers drawn in each replicate: (segment, replicate, t) and the three sums.
+
+    ``members`` has one row per (customer_id, segment) and ``points`` at least
+    one row for each of them. Only sums per bucket are shuffled, never draws.
     """
-    numbered = number_within_groups(items, group, key)
-    counts = draw_counts(numbered, group, replicates, seed, chunk)
-    return counts.join(numbered.drop("_n"), [group, "_idx"]).drop("_idx")
+    sizes = members.groupBy("segment").agg(F.count(F.lit(1)).alias("_n"))
+    bucket = F.pmod(F.xxhash64("customer_id"), F.ceil(F.col("_n") / F.lit(bucket_customers)))
+    placed = members.join(sizes, "segment").select("customer_id", "segment", bucket.alias("bucket"))
+    picks = (
+        placed.groupBy("segment", "bucket")
+        .agg(F.count(F.lit(1)).alias("size"))
+        .select("*", _replicate_blocks(replicates))
+        .groupBy("segment", "first_replicate")
+        .applyInPandas(_split_picks(replicates, seed), "segment string, bucket long, first_replicate int, picks array<long>")
+    )
+    sums = (
+        points.join(placed, "customer_id")
+        .groupBy("segment", "bucket")
+        .cogroup(picks.groupBy("segment", "bucket"))
+        .applyInPandas(_resample_bucket(seed), "segment string, replicate int, t int, d_slope double, d_intercept double, d_count double")
+    )
+    return sums.groupBy("segment", "replicate", "t").agg(*(F.sum(c).alias(c) for c in ("d_slope", "d_intercept", "d_count")))
 
 
 def customer_margin_deltas(panel: DataFrame) -> DataFrame:
@@ -144,16 +145,13 @@ def replicate_curves(
     (segment, replicate, t): ``coverage`` = weighted customers observed at t
     over n, ``avg_cum_margin`` over them, and ``ratio`` = margin / mean CAC.
 
-    The weights meet the customers' change points in one join and one
-    aggregation; each customer's CAC rides along as a change point at
-    t = -1, so the resample is consumed once.
+    Each customer's CAC rides along as a change point at t = -1, so the
+    resample is consumed once.
     """
     members = customers.select(
         "customer_id", F.col(segment_col).cast("string").alias("segment"), "cac"
     ).filter(F.col("segment").isNotNull())
-    numbered = number_within_groups(members, "segment", "customer_id")
-    counts = draw_counts(numbered, "segment", replicates, seed)
-    sizes = numbered.groupBy("segment").agg(F.first("_n").alias("_n"))
+    sizes = members.groupBy("segment").agg(F.count(F.lit(1)).alias("_n"))
     cac_points = members.select(
         "customer_id",
         F.lit(-1).alias("t"),
@@ -162,17 +160,8 @@ def replicate_curves(
         F.lit(0.0).alias("d_count"),
     )
     points = customer_margin_deltas(panel).unionByName(cac_points)
-    # Bring each customer's few change points to the counts' (segment, index) partitioning.
-    indexed = points.join(numbered.select("customer_id", "segment", "_idx"), "customer_id")
-    sums = (
-        counts.join(indexed, ["segment", "_idx"])
-        .groupBy("segment", "replicate", "t")
-        .agg(
-            F.sum(F.col("weight") * F.col("d_slope")).alias("_s"),
-            F.sum(F.col("weight") * F.col("d_intercept")).alias("_i"),
-            F.sum(F.col("weight") * F.col("d_count")).alias("_c"),
-        )
-    )
+    sums = resampled_sums(points, members.select("customer_id", "segment"), replicates, seed)
+    sums = sums.withColumnsRenamed({"d_slope": "_s", "d_intercept": "_i", "d_count": "_c"})
     # Per replicate: mean CAC from the t = -1 points; last observed tenure is one before the last exit.
     per_rep = sums.groupBy("segment", "replicate").agg(
         F.try_divide(F.max(F.when(F.col("t") == -1, F.col("_s"))), F.max(F.when(F.col("t") == -1, F.col("_i")))).alias(
@@ -268,6 +257,23 @@ def payback_curve_band(
     )
 
 
+def _draw_life_tables(replicates: int, seed: int) -> Callable:
+    def draw(key: tuple, life: pd.DataFrame) -> pd.DataFrame:
+        first, count = key[0], min(REPLICATE_BLOCK, replicates - key[0])
+        life = life.sort_values("duration")
+        cells = np.concatenate([life["n_events"], life["n_censored"]])
+        drawn = _generator(seed, "life table", first).multinomial(cells.sum(), cells / cells.sum(), size=count)
+        events, censored = np.hsplit(drawn, 2)
+        return pd.DataFrame({
+            "replicate": np.repeat(np.arange(first, first + count), len(life)),
+            "duration": np.tile(life["duration"], count),
+            "n_events": events.ravel(),
+            "n_censored": censored.ravel(),
+        })
+
+    return draw
+
+
 def kaplan_meier_band(
     durations: DataFrame,
     point: DataFrame,
@@ -277,24 +283,22 @@ def kaplan_meier_band(
 ) -> DataFrame:
     """Bootstrap band of the all-customer Kaplan-Meier curve at the grid months.
 
-    Every replicate draws n customers from all n; its weighted life table
+    Every replicate draws n customers from all n; the life table of its draws
     gives its own curve, read at the grid of the original durations.
     ``point`` is the original curve on that grid (``survival_on_grid``).
     """
-    from cohortlens.operators.survival import grid_step, kaplan_meier_from_life_table, step_lookup
-
-    items = durations.select("customer_id", "duration", "event_observed").withColumn("_all", F.lit(0))
-    numbered = number_within_groups(items, "_all", "customer_id")
-    counts = draw_counts(numbered, "_all", replicates, seed)
-    weights = counts.join(numbered.select("_all", "_idx", "duration", "event_observed"), ["_all", "_idx"])
-    life = weights.groupBy("replicate", "duration").agg(
-        F.sum(F.when(F.col("event_observed"), F.col("weight")).otherwise(0)).alias("n_events"),
-        F.sum(F.when(~F.col("event_observed"), F.col("weight")).otherwise(0)).alias("n_censored"),
+    from cohortlens.operators.survival import grid_step, kaplan_meier_from_life_table, life_table, step_lookup
+
+    life = (
+        life_table(durations, None)
+        .select("*", _replicate_blocks(replicates))
+        .groupBy("first_replicate")
+        .applyInPandas(_draw_life_tables(replicates, seed), "replicate int, duration int, n_events long, n_censored long")
     )
     km = kaplan_meier_from_life_table(life, ["replicate"])
     top = durations.select(F.max("duration")).scalar()
-    asks = life.select("replicate").distinct().select(
-        "replicate", F.explode(F.sequence(F.lit(0), top, grid_step(top))).alias("t")
+    asks = durations.sparkSession.range(replicates).select(
+        F.col("id").cast("int").alias("replicate"), F.explode(F.sequence(F.lit(0), top, grid_step(top))).alias("t")
     )
     at_grid = step_lookup(km, asks, ["replicate"])
     band = at_grid.groupBy("t").agg(

@@ -29,8 +29,9 @@ def _commits(spark: SparkSession, state_dir: str) -> list[int]:
     path = posixpath.join(state_dir, "_commits")
     try:
         rows = spark.read.parquet(path).select("run").collect()
-    except AnalysisException:
-        # Nothing committed yet: the folder does not exist.
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return []
     return sorted(r.run for r in rows)
 
@@ -86,9 +87,12 @@ def refresh_panel(
     if prev is None:
         panel = customer_panel(customers, events, revenue_model, reactivation_window, latest)
     else:
+        # Customers without stored months, such as accounts that came before any billing, need their full history.
+        unseen = customers.select("customer_id").join(prev["panel"].select("customer_id").distinct(), "customer_id", "left_anti")
         touched = (
             new_billing.select(F.col("customer_id").cast("string").alias("customer_id"))
             .unionByName(arrived.select("customer_id"))
+            .unionByName(unseen)
             .filter(F.col("customer_id").isNotNull())
             .distinct()
         )

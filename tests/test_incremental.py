@@ -45,3 +45,17 @@ def test_two_runs_equal_a_full_build(spark, tmp_path, model):
     got = panel.select(*full.columns)
     assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
     assert got.count() == 4 + 3 + 2
+
+
+@pytest.mark.parametrize("model", ["subscription", "blended"])
+def test_accounts_before_any_billing_and_empty_runs(spark, tmp_path, model):
+    accounts, billing = spark.createDataFrame(ACCOUNT_ROWS, ACCOUNTS), spark.createDataFrame(FIRST, BILLING_MONTHS)
+    no_accounts, no_billing = accounts.limit(0), billing.limit(0)
+    state = str(tmp_path / "state")
+    refresh_panel(spark, state, accounts, no_billing, model)
+    refresh_panel(spark, state, no_accounts, billing.filter("customer_id = '0001'"), model)
+    refresh_panel(spark, state, no_accounts, no_billing, model)
+    panel = refresh_panel(spark, state, no_accounts, billing.filter("customer_id = '0003'"), model)
+    full = customer_panel(load_customers(accounts), load_revenue_events(billing.filter("customer_id <> '0002'")), model)
+    got = panel.select(*full.columns)
+    assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0 and got.count() == 3 + 2 + 1

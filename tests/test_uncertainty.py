@@ -2,6 +2,7 @@
 
 # The customers, events and scenarios below are made up for these tests.
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -78,14 +79,35 @@ def test_segment_without_panel_months_gets_a_zero_share(spark, f1):
     assert row.pct_bootstrap_reached_payback == 0.0 and row.payback_ci_lo is None and row.n_bootstrap == 20
 
 
-def test_resample_weights_sum_to_group_size_and_repeat(spark):
-    items = spark.range(0, 1000).select(F.col("id").cast("string").alias("k"), (F.col("id") % 3).alias("g"))
-    w = bootstrap.resample(items, "g", "k", 5, 42)
-    sums = {(r.g, r.replicate): r.s for r in w.groupBy("g", "replicate").agg(F.sum("weight").alias("s")).collect()}
-    sizes = {r.g: r["count"] for r in items.groupBy("g").count().collect()}
-    assert all(s == sizes[g] for (g, _), s in sums.items()) and len(sums) == 15
-    again = bootstrap.resample(items.repartition(5), "g", "k", 5, 42)
-    assert sorted(map(tuple, w.collect())) == sorted(map(tuple, again.select(*w.columns).collect()))
+def test_buckets_of_a_segment_share_exactly_its_number_of_picks(spark):
+    members = spark.range(1000).select(F.col("id").cast("string").alias("customer_id"), (F.col("id") % 3).cast("string").alias("segment"))
+    points = members.select("customer_id", F.lit(0).alias("t"), F.col("customer_id").cast("double").alias("d_slope"),
+                            F.lit(0.0).alias("d_intercept"), F.lit(1.0).alias("d_count"))
+    sums = bootstrap.resampled_sums(points, members, 60, 42, bucket_customers=50).collect()
+    assert len(sums) == 180 and all(r.d_count == (334 if r.segment == "0" else 333) for r in sums)
+    again = bootstrap.resampled_sums(points.repartition(5), members.repartition(3), 60, 42, bucket_customers=50).collect()
+    assert sorted(sums) == sorted(again)
+    # The mean of a replicate scatters around the mean of the segment as that of independent draws does.
+    means = np.array([r.d_slope / r.d_count for r in sums if r.segment == "0"])
+    error = np.arange(0, 1000, 3).std() / np.sqrt(334)
+    assert abs(means.mean() - 499.5) < 4 * error / np.sqrt(60) and 0.65 < means.std() / error < 1.4
+
+
+def test_survival_band_matches_drawing_customers_one_by_one(spark):
+    rng = np.random.default_rng(5)
+    duration, churned = rng.integers(1, 13, 300), rng.random(300) < 0.6
+    rows = [(str(i), int(d), bool(e)) for i, (d, e) in enumerate(zip(duration, churned))]
+    durations = spark.createDataFrame(rows, "customer_id string, duration int, event_observed boolean")
+    point = survival.survival_on_grid(survival.kaplan_meier(durations), durations)
+    band = {r.t: r for r in bootstrap.kaplan_meier_band(durations, point, 1000, 42).collect()}
+    curves = []
+    for _ in range(4000):
+        drawn = rng.integers(0, 300, 300)
+        d, e = duration[drawn], churned[drawn]
+        curves.append(np.cumprod([1 - (e & (d == t)).sum() / max((d >= t).sum(), 1) for t in range(13)]))
+    low, high = np.quantile(curves, [0.025, 0.975], axis=0)
+    assert sorted(band) == list(range(13))
+    assert all(abs(band[t].ci_lo - low[t]) < 0.02 and abs(band[t].ci_hi - high[t]) < 0.02 for t in band)
 
 
 def test_replicate_curve_deltas_equal_dense_sums(spark, f1):
