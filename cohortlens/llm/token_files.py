@@ -25,7 +25,7 @@ from tokenizers import Tokenizer
 from cohortlens.llm.storage import shared_folder
 
 #: Bytes of text whose tokens go to one file, about. A file is read as a whole.
-FILE_TEXT_BYTES = 24 << 20
+FILE_TEXT_BYTES = 12 << 20
 #: Words whose ids a task remembers.
 KNOWN_WORDS = 300_000
 _HEAD = struct.Struct("<QI")
@@ -144,21 +144,24 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
     )
     encoded.select(F.col("record").cast("string")).write.text(path, lineSep="\n")
     spark = documents.sparkSession
-    read_token_files(spark, path).select("file", "offset", "doc_id", "start_in_file", "n_tokens").write.parquet(f"{path}-index")
+    read_token_files(spark, path, with_ids=False).drop("ids").write.parquet(f"{path}-index")
 
 
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for name, content in zip(batch.column("file"), batch.column("content")):
-            rows, start = [], 0
-            for offset, doc_id, ids in records(memoryview(content.as_buffer()).cast("B")):
-                rows.append((name.as_py(), offset, doc_id, start, len(ids), ids.astype("<u4").tobytes()))
-                start += len(ids)
-                if len(rows) == 512:
+def _read(with_ids: bool):
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(batch.column("file"), batch.column("content")):
+                rows, start = [], 0
+                for offset, doc_id, ids in records(memoryview(content.as_buffer()).cast("B")):
+                    rows.append((name.as_py(), offset, doc_id, start, len(ids), ids.astype("<u4").tobytes() if with_ids else None))
+                    start += len(ids)
+                    if len(rows) == 512:
+                        yield _rows(rows)
+                        rows = []
+                if rows:
                     yield _rows(rows)
-                    rows = []
-            if rows:
-                yield _rows(rows)
+
+    return read
 
 
 def _rows(rows: list[tuple]) -> pa.RecordBatch:
@@ -166,13 +169,14 @@ def _rows(rows: list[tuple]) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], ["file", "offset", "doc_id", "start_in_file", "n_tokens", "ids"])
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> DataFrame:
     """Every record of the files, checked: ``file, offset, doc_id, start_in_file, n_tokens, ids``.
 
-    ``ids`` holds the token ids as little-endian unsigned 32-bit integers.
+    ``ids`` holds the token ids as little-endian unsigned 32-bit integers, or
+    null without ``with_ids``.
     """
     files = spark.read.format("binaryFile").load(path).select(F.element_at(F.split("path", "/"), -1).alias("file"), "content")
-    return files.mapInArrow(_read, "file string, offset long, doc_id long, start_in_file long, n_tokens long, ids binary")
+    return files.mapInArrow(_read(with_ids), "file string, offset long, doc_id long, start_in_file long, n_tokens long, ids binary")
 
 
 def token_stream_positions(spark: SparkSession, path: str) -> DataFrame:
