@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens import defaults
@@ -55,6 +55,33 @@ def snapshot_customers(
     return base.join(drawn, "customer_id")
 
 
+#: The values that the search for a median still has to sort are about this share of all.
+MEDIAN_SHARE = 1e-5
+
+
+def exact_median(values: DataFrame) -> float | None:
+    """Median of the only column, nulls skipped; the mean of the two middle values for an even count.
+
+    A quantile sketch, whose rank error is bounded, gives two values that
+    enclose the middle. Only distinct values between them are sorted, so no
+    task holds the whole column.
+    """
+    name = values.columns[0]
+    values = values.where(F.col(name).isNotNull())
+    accuracy = int(4 / MEDIAN_SHARE)
+    ends = [0.5 - MEDIAN_SHARE / 2, 0.5 + MEDIAN_SHARE / 2]
+    enclosing = values.agg(F.percentile_approx(name, ends, accuracy)).first()[0]
+    if enclosing is None:
+        return None
+    low, high = enclosing
+    count, below = values.agg(F.count(name), F.count_if(F.col(name) < low)).first()
+    up_to = F.sum("n").over(Window.orderBy(name)) + below
+    middle = values.where(F.col(name).between(low, high)).groupBy(name).agg(F.count("*").alias("n")).withColumn("up_to", up_to)
+    ranks = [(count + 1) // 2, count // 2 + 1]
+    lower, upper = middle.agg(*[F.min(F.when(F.col("up_to") >= rank, F.col(name))) for rank in ranks]).first()
+    return (lower + upper) / 2
+
+
 def snapshot_diagnostics(snapshot: DataFrame, events: DataFrame) -> DataFrame:
     """Counts, churn rate, tenure range, tenure-0 accounts and how well a constant charge explains totals.
 
@@ -71,7 +98,7 @@ def snapshot_diagnostics(snapshot: DataFrame, events: DataFrame) -> DataFrame:
         F.min("tenure").cast("int").alias("tenure_min"),
         F.max("tenure").cast("int").alias("tenure_max"),
         F.count_if(F.col("tenure") == 0).alias("single_month_cohort_customers"),
-        F.bround(F.median(checked), 4).alias("constant_mrr_median_pct_error"),
+        F.bround(F.lit(exact_median(snapshot.select(checked.alias("error")))).cast("double"), 4).alias("constant_mrr_median_pct_error"),
     )
     return agg.select(
         "n_customers",

@@ -1,7 +1,9 @@
 """Analysis jobs over the CRM export and billing feed in a folder.
 
 Each function takes ``(spark, data_dir)`` plus keyword parameters, reads the
-raw tables it needs, and returns the result as a DataFrame.
+raw tables it needs, and returns the result as a DataFrame. Functions that
+take an ``output_dir`` also write the table they return, to a new folder of the
+output root unless one is given.
 """
 
 from __future__ import annotations
@@ -12,31 +14,43 @@ from pyspark.sql import functions as F
 from cohortlens import defaults
 from cohortlens.operators import findings, payback, retention, segments
 from cohortlens.plans.inputs import canonical
+from cohortlens.session import run_folder
 from cohortlens.sources import billing as billing_source
 from cohortlens.sources import quarantine, validation
-from cohortlens.sources.accounts import load_customers
-from cohortlens.sources.tables import read_table
+from cohortlens.sources.accounts import account_rejects, load_customers
+from cohortlens.sources.sinks import stored
+from cohortlens.sources.tables import read_delivered, read_table
 
 
-def load_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return load_customers(read_table(spark, data_dir, "accounts"))
+def load_customers_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the customers and, as ``rejected_accounts``, the account rows left out; return the customers."""
+    root = run_folder(spark, output_dir)
+    accounts = read_table(spark, data_dir, "accounts")
+    stored(account_rejects(accounts), root, "rejected_accounts")
+    return stored(load_customers(accounts), root, "customers")
 
 
-def load_revenue_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return billing_source.load_revenue_events(read_table(spark, data_dir, "billing_months"))
+def load_revenue_events_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    events = billing_source.load_revenue_events(read_table(spark, data_dir, "billing_months"))
+    return stored(events, run_folder(spark, output_dir), "events")
 
 
-def validate_inputs_job(spark: SparkSession, data_dir: str, strict: bool = False) -> DataFrame:
+def validate_inputs_job(
+    spark: SparkSession, data_dir: str, strict: bool = False, output_dir: str | None = None
+) -> DataFrame:
+    """Write and return the violation report; in strict mode fail, after writing it, when it counts any."""
     report = validation.validate_inputs(
-        read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "billing_months")
+        read_delivered(spark, data_dir, "accounts"), read_delivered(spark, data_dir, "billing_months")
     )
+    report = stored(report, run_folder(spark, output_dir), "validation")
     return validation.enforce(report) if strict else report
 
 
-def quarantine_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quarantine.quarantine_invalid_rows(
+def quarantine_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    rejected = quarantine.quarantine_invalid_rows(
         read_table(spark, data_dir, "accounts"), read_table(spark, data_dir, "billing_months")
     )
+    return stored(rejected, run_folder(spark, output_dir), "quarantine")
 
 
 def orphan_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,8 +62,8 @@ def late_billing_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return billing_source.late_billing_rows(read_table(spark, data_dir, "billing_months"))
 
 
-def customer_panel_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return canonical(spark, data_dir).panel
+def customer_panel_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    return stored(canonical(spark, data_dir).panel, run_folder(spark, output_dir), "panel")
 
 
 def blended_panel_job(

@@ -11,6 +11,7 @@ marker, so the next run starts again from the last committed version.
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -25,24 +26,22 @@ from cohortlens.sources.sinks import read_written, write_table
 TABLES = ("customers", "events", "panel")
 
 
-def _commits(spark: SparkSession, state_dir: str) -> list[int]:
+def _last_commit(spark: SparkSession, state_dir: str) -> tuple[int, str | None]:
+    """Number and table folder of the last completed run, or -1 and None."""
     path = posixpath.join(state_dir, "_commits")
     try:
-        rows = spark.read.parquet(path).select("run").collect()
+        rows = spark.read.parquet(path).select("run", "folder").collect()
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return []
-    return sorted(r.run for r in rows)
-
-
-def _run_dir(state_dir: str, run: int) -> str:
-    return posixpath.join(state_dir, f"run={run}")
+        return -1, None
+    last = max(rows, key=lambda r: r.run)
+    return last.run, posixpath.join(state_dir, last.folder)
 
 
 def stored_panel(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    runs = _commits(spark, state_dir)
-    return read_written(spark, _run_dir(state_dir, runs[-1]), "panel") if runs else None
+    _, folder = _last_commit(spark, state_dir)
+    return read_written(spark, folder, "panel") if folder else None
 
 
 def _merge_events(previous: DataFrame | None, billing: DataFrame) -> DataFrame:
@@ -71,9 +70,8 @@ def refresh_panel(
     size of the runs.
     """
     check_revenue_model(revenue_model, reactivation_window)
-    runs = _commits(spark, state_dir)
-    run = (runs[-1] + 1) if runs else 0
-    prev = {t: read_written(spark, _run_dir(state_dir, runs[-1]), t) for t in TABLES} if runs else None
+    last, folder = _last_commit(spark, state_dir)
+    prev = {t: read_written(spark, folder, t) for t in TABLES} if folder else None
 
     arrived = load_customers(new_accounts)
     if prev is None:
@@ -121,11 +119,12 @@ def refresh_panel(
         appended = tail.filter(F.col("month") > old_latest).select(*kept.columns)
         panel = kept.unionByName(rebuilt.select(*kept.columns)).unionByName(appended)
 
-    out = _run_dir(state_dir, run)
+    # An interrupted run leaves a folder that no commit names.
+    name = f"tables-{uuid.uuid4().hex}"
+    out = posixpath.join(state_dir, name)
     write_table(customers, out, "customers")
     write_table(events, out, "events")
     write_table(panel, out, "panel")
-    spark.createDataFrame([(True,)], "committed boolean").write.mode("overwrite").parquet(
-        posixpath.join(state_dir, "_commits", f"run={run}")
-    )
+    commit = spark.createDataFrame([(last + 1, name)], "run long, folder string").coalesce(1)
+    commit.write.mode("append").parquet(posixpath.join(state_dir, "_commits"))
     return read_written(spark, out, "panel")

@@ -14,7 +14,7 @@ from cohortlens.sources.accounts import load_customers
 from cohortlens.sources.billing import load_revenue_events
 from cohortlens.sources.quarantine import quarantine_invalid_rows
 from cohortlens.sources.sinks import counts_frame, read_written, write_dataset, write_table
-from cohortlens.sources.tables import read_table
+from cohortlens.sources.tables import read_delivered, read_table
 
 TABLES = ("customers", "events", "panel", "quarantine")
 
@@ -30,8 +30,8 @@ def build_dataset(
     """Read both exports, validate, merge restatements, build the panel and write four tables.
 
     Writes ``customers``, ``events``, ``panel`` and ``quarantine`` (plus the
-    ``validation`` report) under ``output_dir/dataset``, each replacing what
-    an earlier or interrupted run left. An unknown revenue model fails before
+    ``validation`` report) under ``output_dir/dataset``, which must not hold
+    them yet; without an ``output_dir`` every run gets a folder of its own. An unknown revenue model fails before
     anything is written; in strict mode so does any rule violation. The
     panel is built from the customers and events as written, so a rerun
     reproduces it exactly. Returns (table_name, n_rows) per written table.
@@ -40,7 +40,9 @@ def build_dataset(
     root = posixpath.join(run_folder(spark, output_dir), "dataset")
     accounts = read_table(spark, data_dir, "accounts")
     billing = read_table(spark, data_dir, "billing_months")
-    report = validation.validate_inputs(accounts, billing)
+    report = validation.validate_inputs(
+        read_delivered(spark, data_dir, "accounts"), read_delivered(spark, data_dir, "billing_months")
+    )
     if strict:
         validation.enforce(report)
     write_table(report, root, "validation")

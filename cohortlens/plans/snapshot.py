@@ -24,8 +24,9 @@ def _snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "account_snapshots")
 
 
-def snapshot_to_billing_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return snapshots.snapshot_to_billing(_snapshot(spark, data_dir))
+def snapshot_to_billing_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the rebuilt events, customers and diagnostics; return the events."""
+    return snapshot_tables(spark, data_dir, output_dir)[2]
 
 
 def snapshot_customers_job(spark: SparkSession, data_dir: str, seed: int = defaults.ASSUMED_ECONOMICS_SEED) -> DataFrame:

@@ -14,13 +14,14 @@ EVENT_EXPORT_COLUMNS = ("customer_id", "month", "mrr")
 
 
 def write_table(df: DataFrame, root: str, name: str) -> int:
-    """Write ``df`` as Parquet to ``root/name``, replacing what a previous run left; return the rows written.
+    """Write ``df`` as Parquet to the new folder ``root/name``; return the rows written.
 
-    The count is read back from the written files, so it is what a reader
-    of the table will see.
+    Fails if the folder exists, so no earlier table is ever removed. The count
+    is read back from the written files, so it is what a reader of the table
+    will see.
     """
     path = posixpath.join(root, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.parquet(path)
     return df.sparkSession.read.parquet(path).count()
 
 
@@ -28,16 +29,21 @@ def read_written(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(posixpath.join(root, name))
 
 
+def stored(df: DataFrame, root: str, name: str) -> DataFrame:
+    """Write ``df`` to ``root/name`` and return the table as written."""
+    df.write.parquet(posixpath.join(root, name))
+    return read_written(df.sparkSession, root, name)
+
+
 def write_csv(df: DataFrame, path: str) -> int:
-    """Write ``df`` as CSV with a header row, overwriting; return the data rows written.
+    """Write ``df`` as CSV with a header row to a new folder; return the data rows written.
 
     Dates print as ``yyyy-MM-dd``, nulls as empty fields, and white space
     inside values is kept. Quotes inside values are doubled, and values may
     hold line breaks.
     """
     (
-        df.write.mode("overwrite")
-        .option("header", True)
+        df.write.option("header", True)
         .option("dateFormat", "yyyy-MM-dd")
         .option("nullValue", "")
         .option("escape", '"')

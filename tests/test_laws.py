@@ -1,6 +1,7 @@
 """Laws of the loaders, panel, export and load job, on the copy of the tables with odd rows."""
 
 import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import months_from
@@ -84,7 +85,10 @@ def test_load_job_reruns_and_refuses_unknown_model(spark, odd, out_dir):
     with pytest.raises(ValueError):
         load_job.build_dataset(spark, odd, out_dir, revenue_model="usage")
     first = {r.table_name: r.n_rows for r in load_job.build_dataset(spark, odd, out_dir).collect()}
-    again = {r.table_name: r.n_rows for r in load_job.build_dataset(spark, odd, out_dir).collect()}
+    with pytest.raises(AnalysisException):
+        load_job.build_dataset(spark, odd, out_dir)
+    assert load_job.dataset_tables(spark, out_dir)["panel"].count() == first["panel"]
+    again = {r.table_name: r.n_rows for r in load_job.build_dataset(spark, odd, f"{out_dir}/again").collect()}
     assert first == again and set(first) == {"customers", "events", "panel", "quarantine"}
     assert first["panel"] == canonical(spark, odd).panel.count()
 
