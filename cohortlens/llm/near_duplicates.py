@@ -137,18 +137,25 @@ def _cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _rarest(percent: int, uses: np.ndarray):
     def rarest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows, kept, sizes = [], [], []
+            rows, kept, places, sizes = [], [], [], []
             for row, found in enumerate(batch.column("shingles")):
                 found = np.frombuffer(found.as_buffer(), dtype=np.uint64)
                 prefix = len(found) - -(-percent * len(found) // 100) + 1
                 kept.append(found[np.lexsort((found, uses[(found % np.uint64(CELLS)).astype(np.int64)]))[:prefix]])
                 rows.append(np.full(prefix, row))
+                places.append(np.arange(prefix))
                 sizes.append(len(found))
             if rows:
                 at = np.concatenate(rows)
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column("doc_id").take(pa.array(at)), batch.column("component").take(pa.array(at)), pa.array(np.array(sizes)[at]), pa.array(np.concatenate(kept).view(np.int64))],
-                    ["doc_id", "component", "size", "shingle"],
+                    [
+                        batch.column("doc_id").take(pa.array(at)),
+                        batch.column("component").take(pa.array(at)),
+                        pa.array(np.array(sizes)[at]),
+                        pa.array(np.array(sizes)[at] - np.concatenate(places)),
+                        pa.array(np.concatenate(kept).view(np.int64)),
+                    ],
+                    ["doc_id", "component", "size", "remaining", "shingle"],
                 )
 
     return rarest
@@ -219,9 +226,10 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 80, words_in_shin
     uses = np.zeros(CELLS, dtype=np.int64)
     for cell, count in open_sets.mapInArrow(_cells, "cell long, uses long").groupBy("cell").agg(F.sum("uses")).collect():
         uses[cell] = count
-    rare = written(open_sets.mapInArrow(_rarest(percent, uses), "doc_id long, component long, size long, shingle long"), "rare")
+    rare = written(open_sets.mapInArrow(_rarest(percent, uses), "doc_id long, component long, size long, remaining long, shingle long"), "rare")
     across = rare.alias("x").join(rare.alias("y"), "shingle").where("x.component < y.component")
-    across = across.where(F.expr(f"100 * least(x.size, y.size) >= {percent} * greatest(x.size, y.size)"))
+    # From the rarest shingle that both hold on, they can share no more than either has left.
+    across = across.where(F.expr(f"{100 + percent} * least(x.remaining, y.remaining) >= {percent} * (x.size + y.size)"))
     late = written(verified(across.selectExpr("x.doc_id as a", "y.doc_id as b")), "late_links")
     if not late.isEmpty():
         groups = written(connected_components(links.unionAll(late)), "groups")
