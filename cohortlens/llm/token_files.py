@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import string
 import struct
+import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -58,14 +59,19 @@ def records(content: memoryview) -> Iterator[tuple[int, int, np.ndarray]]:
 class WordEncoder:
     """Token ids of texts, word by word, for a tokenizer that drops white space.
 
-    Every distinct word is encoded once. Words of letters only are single units
-    to such a tokenizer, so many are encoded in one call and told apart by it.
+    Every distinct word is encoded once. Words of letters only are mostly single
+    units to such a tokenizer, so many are encoded in one call and told apart by
+    it. Normalising can split a letter into a letter and a mark, which is a unit
+    of its own; such words are encoded one by one.
     """
 
     def __init__(self, tokenizer, width: int):
         self.tokenizer, self.type = tokenizer, f"<u{width}"
         self.known: dict[str, bytes] = {"": b""}
 
+    def _ids(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.type).tobytes()
+
     def _learn(self, words: set[str]) -> None:
         if len(self.known) + len(words) > KNOWN_WORDS:
             self.known = {"": b""}
@@ -74,15 +80,19 @@ class WordEncoder:
             stem = word.rstrip(string.punctuation)
             ends[word] = (stem, word[len(stem) :]) if stem.isalpha() else (word, "")
         parts = {x for pair in ends.values() for x in pair} - self.known.keys()
-        letters = [x for x in parts if x.isalpha()]
+        letters = [x for x in parts if x.isalpha() and (x.isascii() or unicodedata.normalize("NFC", x).lower().isalpha())]
         for start in range(0, len(letters), 500):
             some = letters[start : start + 500]
             encoding = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
             ids, word_of = np.array(encoding.ids, dtype=self.type), np.array(encoding.word_ids)
+            # Every word has a unit at least, so equal counts mean one for each.
+            if len(np.unique(word_of)) != len(some):
+                self.known.update((x, self._ids(x)) for x in some)
+                continue
             edges = np.searchsorted(word_of, np.arange(len(some) + 1))
             self.known.update((x, ids[i:j].tobytes()) for x, i, j in zip(some, edges[:-1], edges[1:]))
         for x in parts.difference(letters):
-            self.known[x] = np.array(self.tokenizer.encode(x, add_special_tokens=False).ids, dtype=self.type).tobytes()
+            self.known[x] = self._ids(x)
         self.known.update((word, self.known[stem] + self.known[end]) for word, (stem, end) in ends.items())
 
     def encode(self, texts: list[str]) -> list[bytes]:

@@ -14,7 +14,7 @@ from cohortlens.llm.decontamination import leaked_items, least_distance, without
 from cohortlens.llm.fingerprints import compare_with_edits
 from cohortlens.llm.mixing import mixed_documents, planned_copies
 from cohortlens.llm.quality import quality_report
-from cohortlens.llm.token_files import framed, records, token_stream_positions, word_tokenizer, write_token_files
+from cohortlens.llm.token_files import WordEncoder, framed, records, token_stream_positions, word_tokenizer, write_token_files
 from tests.llm.corpus import documents, folded_words, rows, sentence
 
 
@@ -55,6 +55,20 @@ def test_token_files_round_trip(spark, out_dir, by_word):
     assert not found
 
 
+def token_ids(tokenizer, text):
+    return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u2").tobytes()
+
+
+def test_letters_that_normalising_splits_keep_other_words_right(monkeypatch):
+    tokenizer = Tokenizer.from_file(word_tokenizer())
+    texts = ["alpha \u0130stanbul beta gamma", "delta \u0958\u0932\u092e epsilon \u09dc zeta \u0a33 eta"]
+    expected = [token_ids(tokenizer, text) for text in texts]
+    assert WordEncoder(tokenizer, 2).encode(texts) == expected
+    # A tokenizer can know other letters than Python does.
+    monkeypatch.setattr("cohortlens.llm.token_files.unicodedata.normalize", lambda form, text: "a")
+    assert WordEncoder(tokenizer, 2).encode(texts) == expected
+
+
 def test_damaged_record_is_refused():
     data = bytearray(framed(5, b"\1\2\3\4", 2))
     assert [(o, i, x.tolist()) for o, i, x in records(memoryview(data))] == [(0, 5, [513, 1027])]
