@@ -27,7 +27,7 @@ from cohortlens.llm.storage import shared_folder
 
 #: Bytes of text whose tokens go to one file, about. A file is read as a whole.
 FILE_TEXT_BYTES = 12 << 20
-#: Words whose ids a task remembers.
+#: Words whose ids a task remembers, unless the texts at hand have more.
 KNOWN_WORDS = 300_000
 _HEAD = struct.Struct("<QI")
 
@@ -73,8 +73,6 @@ class WordEncoder:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.type).tobytes()
 
     def _learn(self, words: set[str]) -> None:
-        if len(self.known) + len(words) > KNOWN_WORDS:
-            self.known = {"": b""}
         ends = {}
         for word in words:
             stem = word.rstrip(string.punctuation)
@@ -97,12 +95,12 @@ class WordEncoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
-        new = set().union(*split) - self.known.keys()
-        if new:
-            size = len(self.known)
-            self._learn(new)
-            if len(self.known) < size:
-                self._learn(set().union(*split) - self.known.keys())
+        distinct = set().union(*split)
+        new = distinct - self.known.keys()
+        if new and len(self.known) + len(new) > KNOWN_WORDS:
+            # The texts at hand need all their words, however many these are.
+            self.known, new = {"": b""}, distinct
+        self._learn(new)
         return [b"".join(map(self.known.__getitem__, words)) for words in split]
 
 

@@ -69,6 +69,14 @@ def test_letters_that_normalising_splits_keep_other_words_right(monkeypatch):
     assert WordEncoder(tokenizer, 2).encode(texts) == expected
 
 
+def test_more_words_than_are_remembered(monkeypatch):
+    monkeypatch.setattr("cohortlens.llm.token_files.KNOWN_WORDS", 10)
+    tokenizer = Tokenizer.from_file(word_tokenizer())
+    encoder = WordEncoder(tokenizer, 2)
+    for text in ("the one two", "the " + " ".join(f"{a}{b}." for a in "abcd" for b in "efgh"), "the one", ""):
+        assert encoder.encode([text, "the"]) == [token_ids(tokenizer, text), token_ids(tokenizer, "the")]
+
+
 def test_damaged_record_is_refused():
     data = bytearray(framed(5, b"\1\2\3\4", 2))
     assert [(o, i, x.tolist()) for o, i, x in records(memoryview(data))] == [(0, 5, [513, 1027])]
