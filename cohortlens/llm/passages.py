@@ -7,11 +7,16 @@ range. Such a compact window stands for all runs in it at once, and only nodes
 that are least in some run of the wanted length matter, about two in forty.
 Windows with equal least hashes are joined, overlapping joins of several hash
 functions make a candidate, and its two passages are compared shingle by shingle.
+
+A window is joined with one earlier document, which may share no more with it than
+a common phrase. Runs that are in no passage after that are compared with every
+earlier document that has the same least hashes under two functions at once.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.llm.storage import written
-from cohortlens.llm.text_arrays import blocks, group_starts, mix, shingles, sliding_minimum, text_bytes, words
+from cohortlens.llm.text_arrays import blocks, group_starts, mix, shingles, sliding_minimum, spread, text_bytes, words
 
 SHINGLE = 5
 HASHES, AGREEING = 4, 2
@@ -27,14 +32,26 @@ HASHES, AGREEING = 4, 2
 BUCKET_RECORDS = 500_000
 #: Passages may be moved against each other by this many words within a candidate.
 DRIFT = 16
+#: Runs with their shingles that one task compares, about.
+COMPARED_RECORDS = 20_000
 _POSITION = np.uint64((1 << 24) - 1)
 
 
+def _placed(hashes: np.ndarray) -> np.ndarray:
+    """Hashes with their place in the lower bits; 0 stays 0."""
+    return np.where(hashes == 0, np.uint64(0), (hashes & ~_POSITION) | (np.arange(len(hashes), dtype=np.uint64) & _POSITION))
+
+
+def _hashed(runs: np.ndarray, k: int) -> np.ndarray:
+    """Shingles under hash function ``k``; 0 stays 0."""
+    return np.where(runs == 0, np.uint64(0), mix(runs + np.uint64(k * 0x9E3779B9 + 1)))
+
+
 def compact_windows(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Left end, place and right end of the nodes that are least in some run of ``width``; a hash of 0 ends a text."""
     if len(hashes) < width:
         return (np.zeros(0, dtype=np.int64),) * 3
-    keyed = np.where(hashes == 0, np.uint64(0), (hashes & ~_POSITION) | (np.arange(len(hashes), dtype=np.uint64) & _POSITION))
+    keyed = _placed(hashes)
     least = sliding_minimum(keyed, width)
     begins = group_starts(least)
     begins = begins[least[begins] > 0]
@@ -67,6 +84,16 @@ def _text_shingles(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.n
         yield i, j, runs, first
 
 
+def _packed(records: np.ndarray, buckets: int) -> pa.RecordBatch:
+    """Records by bucket of their first row."""
+    bucket = (records[0].view(np.uint64) % np.uint64(buckets)).astype(np.int64)
+    order = np.argsort(bucket, kind="stable")
+    records, bucket = records[:, order], bucket[order]
+    starts = group_starts(bucket)
+    packed = [np.ascontiguousarray(records[:, a:b]).tobytes() for a, b in zip(starts, np.append(starts[1:], len(bucket)))]
+    return pa.RecordBatch.from_arrays([pa.array(bucket[starts]), pa.array(packed, pa.binary())], ["bucket", "records"])
+
+
 def _windows(least_words: int, buckets: int):
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Compact windows by bucket of their least hash, packed by batch."""
@@ -75,17 +102,11 @@ def _windows(least_words: int, buckets: int):
             found = [np.zeros((6, 0), dtype=np.int64)]
             for i, j, runs, first in _text_shingles(batch.column("text")):
                 for k in range(HASHES):
-                    hashes = np.where(runs == 0, np.uint64(0), mix(runs + np.uint64(k * 0x9E3779B9 + 1)))
+                    hashes = _hashed(runs, k)
                     left, place, right = compact_windows(hashes, least_words - SHINGLE + 1)
                     text = np.searchsorted(first, place, "right") - 1
                     found.append(np.stack([hashes[place].view(np.int64), ids[i:j][text], place - first[text], place - left, right - place, np.full(len(place), k)]))
-            records = np.concatenate(found, axis=1)
-            bucket = (records[0].view(np.uint64) % np.uint64(buckets)).astype(np.int64)
-            order = np.argsort(bucket, kind="stable")
-            records, bucket = records[:, order], bucket[order]
-            starts = group_starts(bucket)
-            packed = [np.ascontiguousarray(records[:, a:b]).tobytes() for a, b in zip(starts, np.append(starts[1:], len(bucket)))]
-            yield pa.RecordBatch.from_arrays([pa.array(bucket[starts]), pa.array(packed, pa.binary())], ["bucket", "records"])
+            yield _packed(np.concatenate(found, axis=1), buckets)
 
     return windows
 
@@ -172,14 +193,159 @@ def _verify(percent: int, least_words: int):
     return verify
 
 
+def _pairs_of_least(least_words: int, buckets: int):
+    width = least_words - SHINGLE + 1
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Stretches of runs with the same least hashes under two functions, packed by bucket of these; the last bit tells runs outside of ``covered``."""
+        for batch in batches:
+            ids, covered = batch.column("doc_id").to_numpy(zero_copy_only=False), batch.column("covered").to_pylist()
+            found = [np.zeros((3, 0), dtype=np.int64)]
+            for i, j, runs, first in _text_shingles(batch.column("text")):
+                if len(runs) < width:
+                    continue
+                depth = np.zeros(len(runs) + 1, dtype=np.int64)
+                for t in range(i, j):
+                    for x in covered[t] or ():
+                        depth[first[t - i] + x["start_word"]] += 1
+                        depth[first[t - i] + x["end_word"] - least_words + 1] -= 1
+                uncovered = np.append(0, np.cumsum(np.cumsum(depth) == 0))
+                least = [sliding_minimum(_placed(_hashed(runs, k)), width) for k in range(HASHES)]
+                changed = [np.append(True, x[1:] != x[:-1]) for x in least]
+                for number, (k, m) in enumerate(combinations(range(HASHES), 2)):
+                    begins = np.flatnonzero(changed[k] | changed[m])
+                    ends = np.append(begins[1:], len(least[k]))
+                    whole = least[k][begins] > 0
+                    begins, ends = begins[whole], ends[whole]
+                    key = mix(mix((least[k][begins] | _POSITION) + np.uint64(number)) + (least[m][begins] | _POSITION))
+                    text = np.searchsorted(first, begins, "right") - 1
+                    place = (begins - first[text]) * width + ends - begins - 1
+                    found.append(np.stack([key.view(np.int64), ids[i:j][text], 2 * place + (uncovered[ends] > uncovered[begins])]))
+            yield _packed(np.concatenate(found, axis=1), buckets)
+
+    return pairs
+
+
+def _open_keys(width: int):
+    def stretches(table: pa.Table) -> pa.Table:
+        """Stretches of the keys under which an open one has an earlier document, up to the last open one."""
+        records = np.concatenate([np.frombuffer(x.as_buffer(), dtype=np.int64).reshape(3, -1) for x in table.column("records")], axis=1)
+        key, doc, place = records[:, np.lexsort((records[1], records[0]))]
+        starts = group_starts(key)
+        if len(starts):
+            last = np.maximum.reduceat(np.where(place % 2 == 1, doc, np.iinfo(np.int64).min), starts)
+            last = np.where(last > doc[starts], last, np.iinfo(np.int64).min)
+            wanted = (doc <= spread(last, starts, len(key))) & spread(last > doc[starts], starts, len(key))
+            key, doc, place = key[wanted], doc[wanted], place[wanted]
+        first, more = place // 2 // width, place // 2 % width
+        return pa.table({"key": key, "doc_id": doc, "first": first, "last": first + more + width - 1, "open": place % 2 == 1})
+
+    return stretches
+
+
+def _fetch_stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Half of the bits of each shingle of the asked stretches, enough to tell apart those under one key."""
+    names = ["key", "doc_id", "first", "open", "shingles"]
+    types = [pa.int64(), pa.int64(), pa.int64(), pa.bool_(), pa.binary()]
+    for batch in batches:
+        ids, asked = batch.column("doc_id").to_pylist(), batch.column("asked")
+        for i, j, runs, first in _text_shingles(batch.column("text")):
+            runs = (runs >> np.uint64(32)).astype(np.uint32)
+            for t in range(i, j):
+                text = runs[first[t - i] : first[t - i + 1]]
+                rows = [(x["key"], ids[t], x["first"], x["open"], text[x["first"] : x["last"] + 1].tobytes()) for x in asked[t].as_py()]
+                yield pa.RecordBatch.from_arrays([pa.array(c, y) for c, y in zip(zip(*rows), types)], names)
+
+
+def _compare_all(percent: int, width: int):
+    def alike(shared: np.ndarray) -> np.ndarray:
+        """Whether the run from each shingle on shares enough."""
+        total = np.append(0, np.cumsum(shared))
+        total = total[width:] - total[:-width]
+        return np.append(100 * total >= percent * (2 * width - total), np.zeros(width - 1, dtype=bool))
+
+    def compare(table: pa.Table) -> pa.Table:
+        """Compare open stretches with those of all earlier documents under their key, until each run is matched or ruled out."""
+        key, doc, first, is_open = (table.column(c).to_numpy() for c in ("key", "doc_id", "first", "open"))
+        order = np.lexsort((first, doc, key))
+        key, doc, first, is_open = key[order], doc[order], first[order], is_open[order]
+        texts = table.column("shingles").to_pylist()
+        texts = [np.frombuffer(texts[k], dtype=np.uint32) for k in order]
+        ends = np.cumsum([len(x) for x in texts])
+        begins = np.append(0, ends[:-1])
+        starts = group_starts(key)
+        group = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(key))))
+        owner = np.repeat(np.arange(len(texts)), ends - begins)
+        values = mix(np.concatenate(texts) + mix(group.astype(np.uint64) + np.uint64(1))[owner])
+        # A run can only be matched if earlier documents together have enough of its shingles.
+        by_value = np.argsort(values, kind="stable")
+        same = group_starts(values[by_value])
+        earliest = np.repeat(doc[owner[by_value[same]]], np.diff(np.append(same, len(values))))
+        known = np.zeros(len(values), dtype=bool)
+        known[by_value] = earliest < doc[owner[by_value]]
+        inside = np.arange(len(values)) + width <= ends[owner]
+        left = alike(known) & inside & is_open[owner]
+        rows, turn = [], 0
+        waiting = np.unique(owner[left])
+        while len(waiting):
+            other = starts[group[waiting]] + turn
+            waiting, other = waiting[doc[other] < doc[waiting]], other[doc[other] < doc[waiting]]
+            if not len(waiting):
+                break
+            asked = np.concatenate([np.arange(begins[k], ends[k]) for k in waiting])
+            offered = np.concatenate([values[begins[k] : ends[k]] for k in np.unique(other)])
+            matched = asked[alike(np.isin(values[asked], offered)) & left[asked]]
+            partner = dict(zip(waiting.tolist(), other.tolist()))
+            for k in np.unique(owner[matched]).tolist():
+                found = alike_runs(texts[k], texts[partner[k]], percent, width)
+                rows += [(doc[k], first[k] + low, first[k] + high + SHINGLE, doc[partner[k]]) for low, high in found]
+            left[matched] = False
+            waiting = waiting[np.logical_or.reduceat(left[asked], np.append(0, np.cumsum(ends[waiting] - begins[waiting])[:-1]))]
+            turn += 1
+        columns = zip(*rows) if rows else [[]] * 4
+        return pa.table([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start_word", "end_word", "other_id"])
+
+    return compare
+
+
+def _unite(table: pa.Table) -> pa.Table:
+    """Unite overlapping passages that a document shares with the same other one."""
+    names = ["doc_id", "other_id", "start_word", "end_word"]
+    doc, other, start, end = (table.column(c).to_numpy() for c in names)
+    order = np.lexsort((start, other, doc))
+    doc, other, start, end = (x[order] for x in (doc, other, start, end))
+    pair = np.zeros(len(doc), dtype=np.int64)
+    pair[group_starts(doc, other)[1:]] = 1
+    pair = np.cumsum(pair) << 40
+    reach = np.maximum.accumulate(end + pair)
+    at = np.flatnonzero(np.append(True, start[1:] + pair[1:] > reach[:-1]))
+    return pa.table(dict(zip(names, (doc[at], other[at], start[at], np.maximum.reduceat(end, at)))))
+
+
+def _missed_passages(texts: DataFrame, found: DataFrame, least_words: int, percent: int, size: int) -> DataFrame:
+    """Passages outside of those ``found``, by comparison with every earlier document that may have them."""
+    width = least_words - SHINGLE + 1
+    buckets = size * HASHES // (least_words * BUCKET_RECORDS) + 1
+    covered = found.groupBy("doc_id").agg(F.collect_set(F.struct("start_word", "end_word")).alias("covered"))
+    pairs = texts.join(covered, "doc_id", "left").mapInArrow(_pairs_of_least(least_words, buckets), "bucket long, records binary")
+    stretches = pairs.groupBy("bucket").applyInArrow(_open_keys(width), "key long, doc_id long, first long, last long, open boolean")
+    stretches = written(stretches, "stretches")
+    asked = stretches.groupBy("doc_id").agg(F.collect_list(F.struct("key", "first", "last", "open")).alias("asked"))
+    shingled = texts.join(asked, "doc_id").mapInArrow(_fetch_stretches, "key long, doc_id long, first long, open boolean, shingles binary")
+    part = F.pmod("key", F.lit(stretches.count() // COMPARED_RECORDS + 1))
+    passage = "doc_id long, start_word long, end_word long, other_id long"
+    compared = shingled.groupBy(part.alias("part")).applyInArrow(_compare_all(percent, width), passage)
+    return compared.groupBy(F.pmod(F.xxhash64("doc_id"), F.lit(buckets)).alias("part")).applyInArrow(_unite, passage)
+
+
 def repeated_passages(documents: DataFrame, least_words: int = 50, percent: int = 80) -> DataFrame:
     """Passages of ``least_words`` or more that stand, nearly the same, in an earlier document.
 
     ``documents`` needs ``doc_id`` (unique, not null) and ``text``. Passages are
     alike if their five-word shingles have a Jaccard similarity of ``percent`` /
     100. Returns ``doc_id, start_word, end_word`` (exclusive) and ``other_id``, an
-    earlier document with the passage: the first of those that share it or the
-    one before, so a passage in many documents gives a chain and not all pairs.
+    earlier document with the passage: mostly the first of those that share it or
+    the one before, so a passage in many documents gives a chain and not all pairs.
     Null, empty and shorter texts have no passages.
     """
     texts = documents.select("doc_id", "text")
@@ -196,12 +362,14 @@ def repeated_passages(documents: DataFrame, least_words: int = 50, percent: int
     asked = candidates.select("doc_id", "first", "last").unionAll(other).groupBy("doc_id").agg(F.collect_set(F.struct("first", "last")).alias("asked"))
     passages = written(texts.join(asked, "doc_id").mapInArrow(_fetch, "doc_id long, first long, last long, shingles binary"), "passages")
     others = passages.toDF("other_id", "other_first", "other_last", "other_shingles")
-    return (
+    found = (
         candidates.join(passages, ["doc_id", "first", "last"])
         .join(others, ["other_id", "other_first", "other_last"])
         .mapInArrow(_verify(percent, least_words), "doc_id long, start_word long, end_word long, other_id long")
         .distinct()
     )
+    found = written(found, "found")
+    return found.unionByName(_missed_passages(texts, found, least_words, percent, size))
 
 
 def repeated_passages_report(spark, data_dir: str) -> DataFrame:

@@ -1,10 +1,12 @@
 """Duplicate operators against brute force on small tables."""
 
+import random
+
 from cohortlens.llm.line_dedup import without_repeated_lines
 from cohortlens.llm.near_duplicates import near_duplicate_groups
 from cohortlens.llm.passages import repeated_passages
 from cohortlens.llm.substring_dedup import remove_repeated_substrings
-from tests.llm.corpus import documents, folded_words, rows
+from tests.llm.corpus import documents, folded_words, rows, sentence
 
 
 def test_substrings_match_brute_force(spark):
@@ -48,6 +50,21 @@ def test_repeated_passages_are_found_and_others_left(spark):
     assert all(r.other_id < r.doc_id and r.end_word - r.start_word >= 50 for r in found)
 
 
+def test_passages_of_common_phrases_are_found(spark):
+    rng = random.Random(8)
+    passage = sentence(rng, 60).split(" ")
+
+    def phrases():
+        """Texts that hold every run of five words of the passage, but no long part of it."""
+        return [f"{sentence(rng, 30)} {' '.join(passage[k : k + 12])} {sentence(rng, 30)}" for k in range(0, 52, 4)]
+
+    texts = [*phrases(), f"{sentence(rng, 20)} {' '.join(passage)}", *phrases(), f"{' '.join(passage)} {sentence(rng, 20)}", *phrases()]
+    first, second = (k for k, text in enumerate(texts) if " ".join(passage) in text)
+    found = repeated_passages(documents(spark, list(enumerate(texts)))).collect()
+    assert {(r.doc_id, r.other_id) for r in found} == {(second, first)}
+    assert min(r.start_word for r in found) == 0 and max(r.end_word for r in found) >= 60
+
+
 def test_lines_go_if_an_earlier_one_differs_in_one_word(spark):
     line = "one two three four five six seven eight nine"
     texts = [line, f"{line}\nshort line", "one two THREE four five changed seven eight nine", "zero " + line, "short line\nother line", "nine " + line[4:-5] + " x y", "\n\n", None]
