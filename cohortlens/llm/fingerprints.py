@@ -4,10 +4,10 @@ Every passage is hashed to a wide vector with few non-zero lanes, and the
 vectors are summed lane by lane modulo powers of two. The sum does not depend on
 the order of passages, and a passage is added or deleted by adding or
 subtracting its vector. Four wide lanes take part in every vector and tell
-unequal texts apart. The others each take a share of the passages, in four
-levels that sample ever fewer, so that some level has lanes without a passage
-however long the text is; the share of lanes that agree there tells how alike
-two texts are.
+unequal texts apart. The others each take a share of the passages, in levels
+that each sample a quarter of what the one before does, so that some level has
+lanes without a passage up to tens of millions of passages; the share of lanes
+that agree there tells how alike two texts are.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 #: A passage ends at a line break or after punctuation.
 PASSAGE_END = r"\n|(?<=[.,;:!?])\s"
-LEVELS, LANES, WIDE = 4, 16, 4
+LEVELS, LANES, WIDE = 12, 16, 4
 #: A level counts as readable if no more of its lanes than this are in use.
 READABLE = 12
 #: Text handled in one group when documents are put in order, and the most groups.
@@ -25,31 +25,39 @@ GROUP_BYTES, GROUPS = 16 << 20, 1000
 _LOW32 = (1 << 32) - 1
 
 
-def _lanes(passage: Column) -> list[Column]:
-    """Sums over passages of their vectors' lanes."""
+def _wide_lanes(passage: Column) -> list[Column]:
+    """Lanes that every passage takes part in."""
     first, second = F.xxhash64(passage), F.xxhash64(F.lit("wide"), passage)
     low = F.lit(_LOW32)
-    wide = [first.bitwiseAND(low), F.shiftrightunsigned(first, 32), second.bitwiseAND(low), F.shiftrightunsigned(second, 32)]
-    return [F.pmod(F.sum(lane), F.lit(1 << 32)) for lane in wide] + [
-        F.pmod(F.sum(F.when(F.col("lane") == k, F.col("value")).otherwise(0)), F.lit(1 << 16)) for k in range(LEVELS * LANES)
-    ]
+    return [first.bitwiseAND(low), F.shiftrightunsigned(first, 32), second.bitwiseAND(low), F.shiftrightunsigned(second, 32)]
 
 
 def sketches(texts: DataFrame, keys: list[str]) -> DataFrame:
     """Lanes of each row's ``text``, as an array beside ``keys``; keys must tell rows apart."""
     passages = texts.select(*keys, F.explode(F.split("text", PASSAGE_END)).alias("passage"))
     mixed = F.xxhash64(F.lit("lane"), "passage")
-    level = F.when(mixed.bitwiseAND(F.lit(3)) != 0, 0).when(mixed.bitwiseAND(F.lit(12)) != 0, 1).when(mixed.bitwiseAND(F.lit(48)) != 0, 2).otherwise(3)
+    high = F.shiftrightunsigned(mixed, 32)
+    # Each pair of zero bits at the end, one in four, leads to the next level.
+    zeros = F.bit_count(high.bitwiseAND(-high) - 1)
     placed = passages.select(
         *keys,
         "passage",
-        (level * LANES + F.shiftrightunsigned(mixed, 8).bitwiseAND(F.lit(LANES - 1))).cast("int").alias("lane"),
-        (F.shiftrightunsigned(mixed, 16).bitwiseAND(F.lit(0xFFFF))).alias("value"),
+        F.least(F.floor(zeros / 2), F.lit(LEVELS - 1)).cast("int").alias("level"),
+        F.shiftrightunsigned(mixed, 8).bitwiseAND(F.lit(LANES - 1)).cast("int").alias("lane"),
+        F.shiftrightunsigned(mixed, 16).bitwiseAND(F.lit(0xFFFF)).alias("value"),
     )
-    sums = _lanes(F.col("passage"))
-    names = [f"s{k}" for k in range(len(sums))]
-    summed = placed.groupBy(*keys).agg(*(s.alias(n) for s, n in zip(sums, names)))
-    return summed.select(*keys, F.array(*names).alias("lanes"))
+    wide = [F.sum(lane).alias(f"w{k}") for k, lane in enumerate(_wide_lanes(F.col("passage")))]
+    lanes = [F.sum(F.when(F.col("lane") == k, F.col("value")).otherwise(0)).alias(f"s{k}") for k in range(LANES)]
+    # Most texts reach few levels, so each level is summed as a row of its own.
+    summed = placed.groupBy(*keys, "level").agg(*wide, *lanes)
+    level = F.array(*(F.pmod(f"s{k}", F.lit(1 << 16)) for k in range(LANES)))
+    whole = summed.groupBy(*keys).agg(
+        F.array(*(F.pmod(F.sum(f"w{k}"), F.lit(1 << 32)) for k in range(WIDE))).alias("wide"),
+        F.map_from_entries(F.collect_list(F.struct("level", level))).alias("levels"),
+    )
+    unused = F.array_repeat(F.lit(0).cast("long"), LANES)
+    rest = F.flatten(F.array(*(F.coalesce(F.try_element_at("levels", F.lit(k)), unused) for k in range(LEVELS))))
+    return whole.select(*keys, F.concat("wide", rest).alias("lanes"))
 
 
 def fingerprint(lanes: Column) -> Column:
@@ -73,7 +81,7 @@ def likeness(a: Column, b: Column) -> Column:
     def in_use(x: Column) -> Column:
         return x % 1000 + F.floor(x / 1000)
 
-    readable = F.filter(levels, lambda x, k: (in_use(x) <= READABLE) | (k == LEVELS - 1))
+    readable = F.filter(levels, lambda x: in_use(x) <= READABLE)
     total = F.aggregate(readable, F.lit(0), lambda sum_, x: sum_ + x)
     total = F.when(total > 0, total).otherwise(F.aggregate(levels, F.lit(0), lambda sum_, x: sum_ + x))
     return F.when(a == b, 1.0).otherwise(F.coalesce(F.try_divide((total % 1000).cast("double"), in_use(total)), F.lit(0.0)))

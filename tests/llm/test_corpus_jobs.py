@@ -94,6 +94,14 @@ def test_fingerprints_follow_edits(spark):
     assert found[texts[0][0]].near_edited > found[texts[0][0]].near_next
 
 
+def test_long_texts_are_like_their_edits(spark):
+    rng = random.Random(4)
+    texts = [(k, ", ".join(sentence(rng, 5) for _ in range(6000))) for k in range(16)]
+    found = compare_with_edits(documents(spark, texts)).collect()
+    assert sum(r.near_edited for r in found) / 16 > 0.15
+    assert sum(r.near_next for r in found) / 16 < 0.05
+
+
 def test_least_distance_matches_the_table_method():
     rng = random.Random(5)
     for _ in range(200):
