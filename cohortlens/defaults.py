@@ -1,6 +1,7 @@
-"""Default analysis parameters, shared by every operator."""
+"""Default analysis parameters, shared by every operator, and the ranges that jobs allow."""
 
 GROSS_MARGIN = 0.75
+GROSS_MARGIN_RANGE = (0.50, 0.95)
 MIN_COVERAGE = 0.20
 SEGMENT_COLUMN = "acquisition_channel"
 REVENUE_MODEL = "subscription"
@@ -16,6 +17,7 @@ KM_DASHBOARD_REPLICATES = 300
 BOOTSTRAP_SEED = 42
 BOOTSTRAP_ALPHA = 0.05
 SCENARIO_COUNT = 1000
+SCENARIO_COUNT_RANGE = (200, 3000)
 SCENARIO_SEED = 42
 CAC_SHOCK = 0.20
 RETENTION_SHIFT_POINTS = 5.0
@@ -37,3 +39,10 @@ SNAPSHOT_ANCHOR = "2024-01-01"
 
 # Text columns of the canonical customer table that can serve as segments.
 CUSTOMER_SEGMENT_COLUMNS = ("acquisition_channel", "initial_plan", "country", "payment_method")
+
+
+def check_range(name: str, value: float, allowed: tuple[float, float]) -> None:
+    """Refuse a parameter outside its allowed range."""
+    low, high = allowed
+    if not low <= value <= high:
+        raise ValueError(f"{name} must be {low} to {high}, got {value}")

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens import defaults
-from cohortlens.operators.payback import payback_bridge
 
 
 def portfolio_kpis(customers: DataFrame, panel: DataFrame) -> DataFrame:
@@ -91,27 +90,34 @@ def lagging_segments(
 ) -> DataFrame:
     """Bridge each slow or never-paying segment against the leader (rank 1, even if it never paid back).
 
-    Uses the rounded ``avg_cac`` of the summary as both CACs. The driver is
-    ``CAC`` when the CAC effect outweighs the retention-and-margin effect.
+    The effects are those of ``payback_bridge`` with the leader as the first segment,
+    but with the rounded ``avg_cac`` of the summary as both CACs. The driver is
+    ``CAC`` when the CAC effect outweighs the retention-and-margin effect. Each
+    segment looks the leader's margins up in one map from tenure to margin.
     """
-    rounded = curve.join(summary.select("segment", "avg_cac"), "segment").withColumn("cac", F.col("avg_cac"))
-    bridges = payback_bridge(rounded)
-    leader = ranking.filter(F.col("rank") == 1).select(F.col("segment").alias("segment_a"))
+    margins = F.map_from_entries(F.collect_list(F.struct("tenure_month", "avg_cum_margin")))
+    curves = curve.groupBy("segment").agg(F.max("tenure_month").alias("last"), margins.alias("margins"))
+    curves = curves.join(summary.select("segment", F.col("avg_cac").alias("cac")), "segment").filter(F.col("cac") > 0)
+    first = ranking.filter(F.col("rank") == 1).select("segment")
+    leader = curves.join(first, "segment").select(F.struct("segment", "last", "margins", "cac")).scalar()
     lagging = ranking.filter(
         (F.col("rank") != 1) & (F.col("payback_month").isNull() | (F.col("payback_month") > threshold))
-    ).select(F.col("segment").alias("segment_b"), "payback_month")
-    picked = bridges.join(leader, "segment_a").join(lagging, "segment_b")
-    driver = F.when(F.abs("cac_effect") > F.abs("margin_effect"), F.lit("CAC")).otherwise(F.lit("retention/margin"))
-    return picked.select(
-        F.col("segment_b").alias("segment"),
-        F.col("segment_a").alias("leader"),
+    ).select("segment", "payback_month")
+    rows = curves.join(lagging, "segment").withColumn("leader", leader).filter(F.col("leader").isNotNull())
+    rows = rows.withColumn("reference_month", F.least("last", "leader.last").cast("int"))
+    own, theirs = (F.try_element_at(F.col(m), F.col("reference_month")) for m in ("margins", "leader.margins"))
+    ratio, leader_cac = own / F.col("cac"), F.col("leader.cac")
+    effects = rows.select(
+        "segment",
+        F.col("leader.segment").alias("leader"),
         "payback_month",
         "reference_month",
-        "total_gap",
-        "cac_effect",
-        "margin_effect",
-        driver.alias("driver"),
-    )
+        (theirs / leader_cac - ratio).alias("total_gap"),
+        (own / leader_cac - ratio).alias("cac_effect"),
+        ((theirs - own) / leader_cac).alias("margin_effect"),
+    ).filter(F.col("total_gap").isNotNull())
+    driver = F.when(F.abs("cac_effect") > F.abs("margin_effect"), F.lit("CAC")).otherwise(F.lit("retention/margin"))
+    return effects.withColumn("driver", driver)
 
 
 def resilience_extremes(sensitivity: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def payback_scenarios(
     """
     seg_curve = curve.join(arpa, "segment").filter(F.col("arpa").isNotNull())
     # The curve side is segments x covered tenures, bounded by the months in the data.
-    joined = scenarios.select("scenario_id", "cac_shock", "retention_shift").crossJoin(F.broadcast(seg_curve))
+    joined = scenarios.select("scenario_id", "cac_shock", "retention_shift").crossJoin(seg_curve)
     lift = F.col("retention_shift") / 100.0 * F.col("tenure_month") * F.col("arpa") * F.lit(float(gross_margin))
     perturbed = F.greatest(F.lit(0.0), F.col("avg_cum_margin") + lift)
     cost = F.col("cac") * (F.lit(1.0) + F.col("cac_shock"))

@@ -174,7 +174,7 @@ def score_candidates(cands: DataFrame, life: DataFrame, on: list[str], keys: lis
     wb_terms = S.weibull_loglik_terms(F.col("p1"), F.col("p2"), d, ne, nc)
     out = []
     for part, terms in ((sbg, sbg_terms), (wb, wb_terms)):
-        joined = part.join(life_cols, on) if on else part.crossJoin(F.broadcast(life_cols))
+        joined = part.join(life_cols, on) if on else part.crossJoin(life_cols)
         out.append(
             joined.groupBy(*keys).agg(
                 F.sum(terms).alias("loglik"),

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cohortlens import defaults
-from cohortlens.operators import findings, payback, retention, segments
+from cohortlens.operators import findings, movements, payback, retention, segments
 from cohortlens.plans.inputs import canonical
 from cohortlens.session import run_folder
 from cohortlens.sources import billing as billing_source
@@ -176,26 +176,45 @@ def reactivation_window_sweep_job(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def cumulative_margin_curve_job(
-    spark: SparkSession, data_dir: str, gross_margin: float = defaults.GROSS_MARGIN
+    spark: SparkSession,
+    data_dir: str,
+    gross_margin: float = defaults.GROSS_MARGIN,
+    segment_col: str = defaults.SEGMENT_COLUMN,
 ) -> DataFrame:
-    return payback.cumulative_margin_curve(canonical(spark, data_dir).panel, gross_margin)
+    defaults.check_range("gross margin", gross_margin, defaults.GROSS_MARGIN_RANGE)
+    return payback.cumulative_margin_curve(canonical(spark, data_dir).panel, gross_margin, segment_col)
 
 
-def payback_curve_job(spark: SparkSession, data_dir: str, gross_margin: float = defaults.GROSS_MARGIN) -> DataFrame:
+def payback_curve_job(
+    spark: SparkSession,
+    data_dir: str,
+    gross_margin: float = defaults.GROSS_MARGIN,
+    segment_col: str = defaults.SEGMENT_COLUMN,
+) -> DataFrame:
+    defaults.check_range("gross margin", gross_margin, defaults.GROSS_MARGIN_RANGE)
     data = canonical(spark, data_dir)
-    return payback.payback_curve(data.panel, data.customers, gross_margin)
+    return payback.payback_curve(data.panel, data.customers, gross_margin, segment_col)
 
 
 def payback_summary_job(
-    spark: SparkSession, data_dir: str, gross_margin: float = defaults.GROSS_MARGIN
+    spark: SparkSession,
+    data_dir: str,
+    gross_margin: float = defaults.GROSS_MARGIN,
+    segment_col: str = defaults.SEGMENT_COLUMN,
 ) -> DataFrame:
+    defaults.check_range("gross margin", gross_margin, defaults.GROSS_MARGIN_RANGE)
     data = canonical(spark, data_dir)
-    return payback.payback_summary(data.panel, data.customers, gross_margin)
+    return payback.payback_summary(data.panel, data.customers, gross_margin, segment_col)
+
+
+def payback_summary_by_plan_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The month at which each initial plan earns back its acquisition cost."""
+    return payback_summary_job(spark, data_dir, segment_col="initial_plan")
 
 
-def payback_bridge_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def payback_bridge_job(spark: SparkSession, data_dir: str, segment_col: str = defaults.SEGMENT_COLUMN) -> DataFrame:
     data = canonical(spark, data_dir)
-    return payback.payback_bridge(payback.payback_curve(data.panel, data.customers))
+    return payback.payback_bridge(payback.payback_curve(data.panel, data.customers, segment_col=segment_col))
 
 
 def payback_by_every_segment_column_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -241,15 +260,17 @@ def payback_by_every_segment_column_job(spark: SparkSession, data_dir: str) -> D
     )
 
 
-def payback_margin_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def payback_margin_sweep_job(
+    spark: SparkSession, data_dir: str, segment_col: str = defaults.SEGMENT_COLUMN
+) -> DataFrame:
     """Payback month per segment for gross margins 0.50, 0.55, ..., 0.95.
 
     Margin scales the average cumulative revenue, so the curve is aggregated
     once and each margin is a column expression over it.
     """
     data = canonical(spark, data_dir)
-    base = payback.cumulative_margin_curve(data.panel, 1.0)
-    cac = payback.segment_cac(data.customers)
+    base = payback.cumulative_margin_curve(data.panel, 1.0, segment_col)
+    cac = payback.segment_cac(data.customers, segment_col)
     curve = base.join(cac, "segment", "left")
     margins = [round(0.50 + 0.05 * i, 2) for i in range(10)]
     swept = curve.withColumn("gross_margin", F.explode(F.array(*[F.lit(m) for m in margins])))
@@ -268,6 +289,16 @@ def payback_margin_sweep_job(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def mrr_movements_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in recurring revenue, by cause."""
+    return movements.mrr_movements(canonical(spark, data_dir).panel)
+
+
+def revenue_revisions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each billed month's reported revenue changed after its close."""
+    return billing_source.revenue_revisions(read_table(spark, data_dir, "billing_months"))
+
+
 def portfolio_kpis_job(spark: SparkSession, data_dir: str) -> DataFrame:
     data = canonical(spark, data_dir)
     return findings.portfolio_kpis(data.customers, data.panel)

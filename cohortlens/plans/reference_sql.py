@@ -18,7 +18,7 @@ RAW_ONLY = {
     "late_billing_rows", "validate_inputs", "clean_transactions", "monthly_revenue",
     "customers_from_transactions", "snapshot_to_billing", "weibull_projection", "sbg_projection",
     "transaction_diagnostics", "snapshot_diagnostics", "snapshot_survival", "snapshot_censoring_check",
-    "quarantine_invalid_rows",
+    "quarantine_invalid_rows", "return_after_silence", "revenue_revisions",
 }
 
 

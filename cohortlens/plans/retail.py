@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens import defaults
-from cohortlens.operators import payback, retention, transactions
+from cohortlens.operators import movements, payback, retention, transactions
 from cohortlens.operators.panel import customer_panel, latest_month
 from cohortlens.session import run_folder
 from cohortlens.sources.sinks import read_written, write_table
@@ -37,6 +37,11 @@ def monthly_revenue_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions.monthly_revenue(_clean(spark, data_dir)[1])
 
 
+def return_after_silence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often quiet buyers return after each length of silence, to choose the reactivation window."""
+    return movements.returns_after_silence(monthly_revenue_job(spark, data_dir))
+
+
 def transaction_diagnostics_job(spark: SparkSession, data_dir: str) -> DataFrame:
     lines, clean = _clean(spark, data_dir)
     return transactions.transaction_diagnostics(

@@ -2,7 +2,7 @@
 
 Each function takes ``(spark, data_dir)`` plus keyword parameters and
 returns a DataFrame. The segment column is ``acquisition_channel`` unless
-given.
+given. Gross margin and scenario count are checked against their allowed ranges.
 """
 
 from __future__ import annotations
@@ -11,21 +11,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens import defaults
 from cohortlens.functions import survival as S
-from cohortlens.operators import bootstrap, findings, fitting, lifetime, payback, scenarios, survival
+from cohortlens.operators import bootstrap, findings, fitting, lifetime, outlook, payback, scenarios, survival
 from cohortlens.plans.inputs import canonical
 from cohortlens.sources.tables import read_table
 
 SEG = defaults.SEGMENT_COLUMN
 
 
-def customer_durations_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return survival.customer_durations(canonical(spark, data_dir).panel)
+def customer_durations_job(spark: SparkSession, data_dir: str, segment_col: str = SEG) -> DataFrame:
+    return survival.customer_durations(canonical(spark, data_dir).panel, segment_col)
 
 
 def customer_durations_blended_job(
-    spark: SparkSession, data_dir: str, reactivation_window: int = defaults.REACTIVATION_WINDOW
+    spark: SparkSession,
+    data_dir: str,
+    reactivation_window: int = defaults.REACTIVATION_WINDOW,
+    segment_col: str = SEG,
 ) -> DataFrame:
-    return survival.customer_durations(canonical(spark, data_dir, "blended", reactivation_window).panel)
+    return survival.customer_durations(canonical(spark, data_dir, "blended", reactivation_window).panel, segment_col)
 
 
 def survival_life_table_job(spark: SparkSession, data_dir: str, segment_col: str = SEG) -> DataFrame:
@@ -64,25 +67,21 @@ def survival_loglik_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return survival.survival_loglik(read_table(spark, data_dir, "survival_params"), durations)
 
 
-def _fits(panel: DataFrame, segment_col: str = SEG) -> DataFrame:
+def _fits(panel: DataFrame, segment_col: str, models: tuple[str, ...] = S.MODELS) -> DataFrame:
     durations = survival.customer_durations(panel, segment_col)
-    return fitting.fit_models(survival.life_table(durations, segment_col))
+    return fitting.fit_models(survival.life_table(durations, segment_col), models)
 
 
-def fit_sbg_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    durations = survival.customer_durations(canonical(spark, data_dir).panel)
-    fits = fitting.fit_models(survival.life_table(durations), (S.SBG,))
-    return fitting.named(fits, S.SBG)
+def fit_sbg_job(spark: SparkSession, data_dir: str, segment_col: str = SEG) -> DataFrame:
+    return fitting.named(_fits(canonical(spark, data_dir).panel, segment_col, (S.SBG,)), S.SBG)
 
 
-def fit_weibull_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    durations = survival.customer_durations(canonical(spark, data_dir).panel)
-    fits = fitting.fit_models(survival.life_table(durations), (S.WEIBULL,))
-    return fitting.named(fits, S.WEIBULL)
+def fit_weibull_job(spark: SparkSession, data_dir: str, segment_col: str = SEG) -> DataFrame:
+    return fitting.named(_fits(canonical(spark, data_dir).panel, segment_col, (S.WEIBULL,)), S.WEIBULL)
 
 
-def best_survival_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    best = fitting.best_survival_model(_fits(canonical(spark, data_dir).panel))
+def best_survival_model_job(spark: SparkSession, data_dir: str, segment_col: str = SEG) -> DataFrame:
+    best = fitting.best_survival_model(_fits(canonical(spark, data_dir).panel, segment_col))
     return best.drop("p1", "p2")
 
 
@@ -91,6 +90,7 @@ class LifetimeResults:
 
     def __init__(self, customers: DataFrame, panel: DataFrame, segment_col: str = SEG,
                  gross_margin: float = defaults.GROSS_MARGIN):
+        defaults.check_range("gross margin", gross_margin, defaults.GROSS_MARGIN_RANGE)
         self.durations = survival.customer_durations(panel, segment_col)
         self.fit_confidence = lifetime.fit_confidence(self.durations, segment_col)
         self.best = fitting.best_survival_model(
@@ -102,21 +102,25 @@ class LifetimeResults:
         self.ltv_to_cac = lifetime.ltv_to_cac(self.ltv, payback.segment_cac(customers, segment_col))
 
 
-def expected_lifetime_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def expected_lifetime_job(spark: SparkSession, data_dir: str, segment_col: str = SEG) -> DataFrame:
     data = canonical(spark, data_dir)
-    res = LifetimeResults(data.customers, data.panel)
+    res = LifetimeResults(data.customers, data.panel, segment_col)
     return res.expected.select(
         "segment", "survival_model", "horizon_months", "expected_active_months", "survival_at_horizon"
     )
 
 
-def fit_confidence_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lifetime.fit_confidence(survival.customer_durations(canonical(spark, data_dir).panel))
+def _fit_confidence(panel: DataFrame, segment_col: str) -> DataFrame:
+    return lifetime.fit_confidence(survival.customer_durations(panel, segment_col), segment_col)
 
 
-def extrapolation_confidence_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def fit_confidence_job(spark: SparkSession, data_dir: str, segment_col: str = SEG) -> DataFrame:
+    return _fit_confidence(canonical(spark, data_dir).panel, segment_col)
+
+
+def extrapolation_confidence_job(spark: SparkSession, data_dir: str, segment_col: str = SEG) -> DataFrame:
     data = canonical(spark, data_dir)
-    return lifetime.extrapolation_confidence(LifetimeResults(data.customers, data.panel).expected)
+    return lifetime.extrapolation_confidence(LifetimeResults(data.customers, data.panel, segment_col).expected)
 
 
 def segment_ltv_job(
@@ -124,15 +128,16 @@ def segment_ltv_job(
     data_dir: str,
     gross_margin: float = defaults.GROSS_MARGIN,
     revenue_model: str = defaults.REVENUE_MODEL,
+    segment_col: str = SEG,
 ) -> DataFrame:
-    """Bounded LTV per channel; under ``blended``, ARPA and durations count dormant months as active."""
+    """Bounded LTV per segment; under ``blended``, ARPA and durations count dormant months as active."""
     data = canonical(spark, data_dir, revenue_model)
-    return LifetimeResults(data.customers, data.panel, SEG, gross_margin).ltv
+    return LifetimeResults(data.customers, data.panel, segment_col, gross_margin).ltv
 
 
-def segment_ltv_blended_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bounded LTV per channel where silence shorter than the reactivation window is not churn."""
-    return segment_ltv_job(spark, data_dir, revenue_model="blended")
+def segment_ltv_blended_job(spark: SparkSession, data_dir: str, segment_col: str = SEG) -> DataFrame:
+    """Bounded LTV per segment where silence shorter than the reactivation window is not churn."""
+    return segment_ltv_job(spark, data_dir, revenue_model="blended", segment_col=segment_col)
 
 
 def ltv_to_cac_job(
@@ -140,31 +145,45 @@ def ltv_to_cac_job(
     data_dir: str,
     gross_margin: float = defaults.GROSS_MARGIN,
     revenue_model: str = defaults.REVENUE_MODEL,
+    segment_col: str = SEG,
 ) -> DataFrame:
     data = canonical(spark, data_dir, revenue_model)
-    return LifetimeResults(data.customers, data.panel, SEG, gross_margin).ltv_to_cac
+    return LifetimeResults(data.customers, data.panel, segment_col, gross_margin).ltv_to_cac
+
+
+def survival_backtest_job(spark: SparkSession, data_dir: str, holdout: int = 12, segment_col: str = SEG) -> DataFrame:
+    """Active customers that models fitted ``holdout`` months ago predicted, beside the actual ones."""
+    data = canonical(spark, data_dir)
+    return outlook.survival_backtest(data.panel, data.latest, holdout, segment_col)
+
+
+def revenue_forecast_job(spark: SparkSession, data_dir: str, months: int = 12, segment_col: str = SEG) -> DataFrame:
+    """Monthly revenue still to come from today's customers."""
+    return outlook.revenue_forecast(canonical(spark, data_dir).panel, months, segment_col)
 
 
-def _scenario_runs(spark: SparkSession, data_dir: str, scenario_table: DataFrame | None = None):
+def _scenario_runs(spark: SparkSession, data_dir: str, segment_col: str, scenario_table: DataFrame | None = None):
     data = canonical(spark, data_dir)
-    curve = payback.payback_curve(data.panel, data.customers)
+    curve = payback.payback_curve(data.panel, data.customers, segment_col=segment_col)
     table = scenario_table if scenario_table is not None else read_table(spark, data_dir, "what_if_scenarios")
-    runs = scenarios.payback_scenarios(curve, lifetime.arpa(data.panel), table)
+    runs = scenarios.payback_scenarios(curve, lifetime.arpa(data.panel, segment_col), table)
     return data, runs
 
 
-def payback_scenarios_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _scenario_runs(spark, data_dir)[1]
+def _sensitivity(data, runs: DataFrame, segment_col: str) -> DataFrame:
+    return scenarios.payback_sensitivity(runs, data.customers, _fit_confidence(data.panel, segment_col), segment_col)
 
 
-def payback_sensitivity_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    data, runs = _scenario_runs(spark, data_dir)
-    conf = lifetime.fit_confidence(survival.customer_durations(data.panel))
-    return scenarios.payback_sensitivity(runs, data.customers, conf)
+def payback_scenarios_job(spark: SparkSession, data_dir: str, segment_col: str = SEG) -> DataFrame:
+    return _scenario_runs(spark, data_dir, segment_col)[1]
 
 
-def payback_histogram_job(spark: SparkSession, data_dir: str, width: int = 1) -> DataFrame:
-    return scenarios.payback_histogram(_scenario_runs(spark, data_dir)[1], width)
+def payback_sensitivity_job(spark: SparkSession, data_dir: str, segment_col: str = SEG) -> DataFrame:
+    return _sensitivity(*_scenario_runs(spark, data_dir, segment_col), segment_col)
+
+
+def payback_histogram_job(spark: SparkSession, data_dir: str, width: int = 1, segment_col: str = SEG) -> DataFrame:
+    return scenarios.payback_histogram(_scenario_runs(spark, data_dir, segment_col)[1], width)
 
 
 def default_payback_scenarios_job(
@@ -172,16 +191,16 @@ def default_payback_scenarios_job(
     data_dir: str,
     n: int = defaults.SCENARIO_COUNT,
     seed: int = defaults.SCENARIO_SEED,
+    segment_col: str = SEG,
 ) -> DataFrame:
+    defaults.check_range("number of scenarios", n, defaults.SCENARIO_COUNT_RANGE)
     drawn = scenarios.draw_scenarios(spark, n, seed)
-    data, runs = _scenario_runs(spark, data_dir, drawn)
-    conf = lifetime.fit_confidence(survival.customer_durations(data.panel))
-    return scenarios.payback_sensitivity(runs, data.customers, conf)
+    return _sensitivity(*_scenario_runs(spark, data_dir, segment_col, drawn), segment_col)
 
 
-def _replicates(spark: SparkSession, data_dir: str, replicates: int, seed: int):
+def _replicates(spark: SparkSession, data_dir: str, replicates: int, seed: int, segment_col: str):
     data = canonical(spark, data_dir)
-    return data, bootstrap.replicate_curves(data.panel, data.customers, SEG, replicates, seed)
+    return data, bootstrap.replicate_curves(data.panel, data.customers, segment_col, replicates, seed)
 
 
 def payback_interval_job(
@@ -189,9 +208,10 @@ def payback_interval_job(
     data_dir: str,
     replicates: int = defaults.PAYBACK_BOOTSTRAP_REPLICATES,
     seed: int = defaults.BOOTSTRAP_SEED,
+    segment_col: str = SEG,
 ) -> DataFrame:
-    data, curves = _replicates(spark, data_dir, replicates, seed)
-    return bootstrap.payback_interval(curves, replicates, segments=payback.segment_cac(data.customers))
+    data, curves = _replicates(spark, data_dir, replicates, seed, segment_col)
+    return bootstrap.payback_interval(curves, replicates, segments=payback.segment_cac(data.customers, segment_col))
 
 
 def payback_curve_band_job(
@@ -199,8 +219,9 @@ def payback_curve_band_job(
     data_dir: str,
     replicates: int = defaults.PAYBACK_BOOTSTRAP_REPLICATES,
     seed: int = defaults.BOOTSTRAP_SEED,
+    segment_col: str = SEG,
 ) -> DataFrame:
-    return bootstrap.payback_curve_band(_replicates(spark, data_dir, replicates, seed)[1])
+    return bootstrap.payback_curve_band(_replicates(spark, data_dir, replicates, seed, segment_col)[1])
 
 
 def kaplan_meier_band_job(
@@ -220,6 +241,7 @@ class FindingsInputs:
     def __init__(self, customers: DataFrame, panel: DataFrame, scenario_table: DataFrame,
                  replicates: int = defaults.PAYBACK_BOOTSTRAP_REPLICATES, seed: int = defaults.BOOTSTRAP_SEED,
                  segment_col: str = SEG, gross_margin: float = defaults.GROSS_MARGIN):
+        defaults.check_range("gross margin", gross_margin, defaults.GROSS_MARGIN_RANGE)
         self.curve = payback.payback_curve(panel, customers, gross_margin, segment_col)
         self.summary = payback.summarize_curve(self.curve, payback.segment_cac(customers, segment_col))
         self.replicate_curves = bootstrap.replicate_curves(panel, customers, segment_col, replicates, seed,
@@ -236,34 +258,34 @@ class FindingsInputs:
         self.resilience = findings.resilience_extremes(self.sensitivity)
 
 
-def _findings(spark: SparkSession, data_dir: str) -> FindingsInputs:
+def _findings(spark: SparkSession, data_dir: str, segment_col: str) -> FindingsInputs:
     data = canonical(spark, data_dir)
-    return FindingsInputs(data.customers, data.panel, read_table(spark, data_dir, "what_if_scenarios"))
+    return FindingsInputs(
+        data.customers, data.panel, read_table(spark, data_dir, "what_if_scenarios"), segment_col=segment_col
+    )
 
 
-def segment_ranking_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _findings(spark, data_dir).ranking
+def segment_ranking_job(spark: SparkSession, data_dir: str, segment_col: str = SEG) -> DataFrame:
+    return _findings(spark, data_dir, segment_col).ranking
 
 
-def top_two_comparison_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return findings.top_two_comparison(_findings(spark, data_dir).ranking)
+def top_two_comparison_job(spark: SparkSession, data_dir: str, segment_col: str = SEG) -> DataFrame:
+    return findings.top_two_comparison(_findings(spark, data_dir, segment_col).ranking)
 
 
-def lagging_segments_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def lagging_segments_job(spark: SparkSession, data_dir: str, segment_col: str = SEG) -> DataFrame:
     data = canonical(spark, data_dir)
-    curve = payback.payback_curve(data.panel, data.customers)
-    summary = payback.summarize_curve(curve, payback.segment_cac(data.customers))
+    curve = payback.payback_curve(data.panel, data.customers, segment_col=segment_col)
+    summary = payback.summarize_curve(curve, payback.segment_cac(data.customers, segment_col))
     # The ranking order rests on the payback summary alone.
     ranking = findings.segment_ranking(summary)
     return findings.lagging_segments(ranking, curve, summary)
 
 
-def resilience_extremes_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    data, runs = _scenario_runs(spark, data_dir)
-    conf = lifetime.fit_confidence(survival.customer_durations(data.panel))
-    return findings.resilience_extremes(scenarios.payback_sensitivity(runs, data.customers, conf))
+def resilience_extremes_job(spark: SparkSession, data_dir: str, segment_col: str = SEG) -> DataFrame:
+    return findings.resilience_extremes(payback_sensitivity_job(spark, data_dir, segment_col))
 
 
-def unreached_spotlight_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    f = _findings(spark, data_dir)
+def unreached_spotlight_job(spark: SparkSession, data_dir: str, segment_col: str = SEG) -> DataFrame:
+    f = _findings(spark, data_dir, segment_col)
     return findings.unreached_spotlight(f.summary, f.interval, f.resilience)

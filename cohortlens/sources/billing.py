@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.columns import month_start, share
+from cohortlens.functions.columns import money, month_start, months_from, share
 
 
 def _arrival_rank():
@@ -105,6 +105,40 @@ def late_billing_rows(billing: DataFrame, late_after_days: int = 30) -> DataFram
     )
 
 
+def revenue_revisions(billing: DataFrame) -> DataFrame:
+    """Reported revenue of every billed month, as it stood 0, 1, 2, .. months after the month.
+
+    The state after ``months_later`` months is what ``load_revenue_events`` gives from
+    the rows that had arrived by the end of that month. One row per billed month and
+    number of months, up to the month of the latest arrival. Every customer's
+    winning amount is followed through time, and only its changes are summed, so
+    the feed is aggregated once whatever the number of months.
+    """
+    keyed = billing.filter(F.col("customer_id").isNotNull() & F.col("billing_date").isNotNull())
+    month = month_start("billing_date")
+    later = F.greatest(months_from(month, "loaded_at"), F.lit(0)).alias("months_later")
+    arrived = keyed.groupBy("customer_id", month.alias("month"), later).agg(F.max(_arrival_rank()).alias("_win"))
+    through_time = Window.partitionBy("customer_id", "month").orderBy("months_later")
+    amount = F.coalesce(money(F.max("_win").over(through_time)["mrr"]), F.lit(0).cast("decimal(20,6)"))
+    states = arrived.select("customer_id", "month", "months_later", amount.alias("amount"))
+    before = F.lag("amount").over(through_time)
+    changes = states.select(
+        "month", "months_later", (F.col("amount") - F.coalesce(before, F.lit(0))).alias("change"), before.isNull().cast("int").alias("new")
+    )
+    changes = changes.groupBy("month", "months_later").agg(F.sum("change").alias("change"), F.sum("new").alias("new"))
+    # From here on there is at most one row per pair of months.
+    last = billing.select(F.max("loaded_at")).scalar()
+    months = F.greatest(months_from("month", last), F.lit(0))
+    every = changes.select("month").distinct().select("month", F.explode(F.sequence(F.lit(0), months)).alias("months_later"))
+    so_far = Window.partitionBy("month").orderBy("months_later")
+    return every.join(changes, ["month", "months_later"], "left").select(
+        "month",
+        "months_later",
+        F.coalesce(F.sum("change").over(so_far).cast("double"), F.lit(0.0)).alias("reported_mrr"),
+        F.coalesce(F.sum("new").over(so_far), F.lit(0)).cast("bigint").alias("n_customers"),
+    )
+
+
 def orphan_and_presignup_events(events: DataFrame, customers: DataFrame) -> DataFrame:
     """Events that the customer panel cannot hold, with a reason.
 

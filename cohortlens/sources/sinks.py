@@ -4,25 +4,30 @@ from __future__ import annotations
 
 import posixpath
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 
 CUSTOMER_EXPORT_COLUMNS = (
     "customer_id", "signup_date", "acquisition_channel", "initial_plan", "cac", "country", "payment_method",
 )
 EVENT_EXPORT_COLUMNS = ("customer_id", "month", "mrr")
+#: Stands for an empty field while reading; control characters keep it apart from any text.
+NO_VALUE = "\x01null\x01"
+
+
+def _counted(df: DataFrame, write) -> int:
+    """Rows written by ``write``, counted on their way into the files."""
+    rows = Observation()
+    write(df.observe(rows, F.count(F.lit(1)).alias("n")).write)
+    return rows.get["n"]
 
 
 def write_table(df: DataFrame, root: str, name: str) -> int:
     """Write ``df`` as Parquet to the new folder ``root/name``; return the rows written.
 
-    Fails if the folder exists, so no earlier table is ever removed. The count
-    is read back from the written files, so it is what a reader of the table
-    will see.
+    Fails if the folder exists, so no earlier table is ever removed.
     """
-    path = posixpath.join(root, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path).count()
+    return _counted(df, lambda writer: writer.parquet(posixpath.join(root, name)))
 
 
 def read_written(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -38,12 +43,16 @@ def stored(df: DataFrame, root: str, name: str) -> DataFrame:
 def write_csv(df: DataFrame, path: str) -> int:
     """Write ``df`` as CSV with a header row to a new folder; return the data rows written.
 
-    Dates print as ``yyyy-MM-dd``, nulls as empty fields, and white space
-    inside values is kept. Quotes inside values are doubled, and values may
-    hold line breaks.
+    Dates print as ``yyyy-MM-dd``, nulls as empty fields, empty text as ``""``, and
+    white space inside values is kept. Quotes inside values are doubled, and
+    values may hold line breaks.
     """
+    return _counted(df, lambda writer: _csv(writer, path))
+
+
+def _csv(writer: DataFrameWriter, path: str) -> None:
     (
-        df.write.option("header", True)
+        writer.option("header", True)
         .option("dateFormat", "yyyy-MM-dd")
         .option("nullValue", "")
         .option("escape", '"')
@@ -51,15 +60,19 @@ def write_csv(df: DataFrame, path: str) -> int:
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)
     )
-    return read_csv_as_text(df.sparkSession, path).count()
 
 
 def read_csv_as_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a headed CSV folder back with every column as text (ids keep their leading zeros)."""
+    """Read a headed CSV folder with every column as text, so ids keep their leading zeros.
+
+    An empty field is null, and ``""`` is empty text.
+    """
     return (
         spark.read.option("header", True)
         .option("multiLine", True)
         .option("escape", '"')
+        .option("nullValue", NO_VALUE)
+        .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .csv(path)

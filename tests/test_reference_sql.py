@@ -5,7 +5,7 @@ import math
 import duckdb
 import pytest
 
-from cohortlens.plans import analysis, retail, snapshot, survival_jobs
+from cohortlens.plans import analysis, load_job, retail, snapshot, survival_jobs
 from cohortlens.plans.reference_sql import reference_sql
 
 JOBS = {
@@ -42,6 +42,11 @@ JOBS = {
     "fit_confidence": survival_jobs.fit_confidence_job,
     "weibull_projection": survival_jobs.weibull_projection_job,
     "quarantine_invalid_rows": analysis.quarantine_job,
+    "load_dataset": load_job.load_dataset_job,
+    "mrr_movements": analysis.mrr_movements_job,
+    "revenue_revisions": analysis.revenue_revisions_job,
+    "payback_summary_by_plan": analysis.payback_summary_by_plan_job,
+    "return_after_silence": retail.return_after_silence_job,
     "reactivation_window_sweep": analysis.reactivation_window_sweep_job,
     "payback_margin_sweep": analysis.payback_margin_sweep_job,
     "payback_by_every_segment_column": analysis.payback_by_every_segment_column_job,
