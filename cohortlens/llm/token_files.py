@@ -10,25 +10,28 @@ a checksum of data that holds checksums stays sound.
 from __future__ import annotations
 
 import os
-import string
 import struct
-import unicodedata
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from cohortlens.llm.storage import shared_folder
+from cohortlens.llm.storage import shared_folder, written
+from cohortlens.llm.text_arrays import blocks, text_bytes
 
 #: Bytes of text whose tokens go to one file, about. A file is read as a whole.
 FILE_TEXT_BYTES = 12 << 20
-#: Words whose ids a task remembers, unless the texts at hand have more.
-KNOWN_WORDS = 300_000
+#: Bytes of text whose distinct words are encoded together, about; a longer text is a block of its own.
+BLOCK_TEXT_BYTES = 12 << 20
+WORDS_PER_CALL = 2000
+#: A word of letters that stay one letter each when normalised and lower-cased, and the ASCII punctuation after it.
+LETTERS_AND_PUNCTUATION = "^(?P<stem>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<ending>[[:punct:]]*)$"
 _HEAD = struct.Struct("<QI")
 
 
@@ -43,9 +46,8 @@ def framed(doc_id: int, ids: bytes, width: int) -> bytes:
     return b"".join([length, struct.pack("<I", masked_checksum(length)), payload, struct.pack("<I", masked_checksum(payload)), b"\n"])
 
 
-def records(content: memoryview) -> Iterator[tuple[int, int, np.ndarray]]:
-    """Offset, document id and token ids of each record; raises on a damaged one."""
-    at = 0
+def records(content: memoryview, at: int = 0) -> Iterator[tuple[int, int, np.ndarray]]:
+    """Offset, document id and token ids of each record from a record's offset on; raises on a damaged one."""
     while at < len(content):
         length, checksum = _HEAD.unpack_from(content, at)
         payload = content[at + 12 : at + 12 + length]
@@ -56,74 +58,80 @@ def records(content: memoryview) -> Iterator[tuple[int, int, np.ndarray]]:
         at += 17 + length
 
 
+def _spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Positions of all spans, one after the other."""
+    ends = np.cumsum(lengths)
+    return np.repeat(starts - ends + lengths, lengths) + np.arange(ends[-1] if len(ends) else 0)
+
+
 class WordEncoder:
     """Token ids of texts, word by word, for a tokenizer that drops white space.
 
-    Every distinct word is encoded once. Words of letters only are mostly single
-    units to such a tokenizer, so many are encoded in one call and told apart by
-    it. Normalising can split a letter into a letter and a mark, which is a unit
-    of its own; such words are encoded one by one.
+    Arrow splits the texts at hand and numbers their distinct words, so each is
+    encoded once, many in one call; a token's place in the call's text tells its
+    word. Punctuation after plain letters is a part of its own, so "end." and "end,"
+    share one. After other letters it stays, as normalising can split off a mark
+    that the tokenizer joins with it. Nothing is kept between calls.
     """
 
     def __init__(self, tokenizer, width: int):
         self.tokenizer, self.type = tokenizer, f"<u{width}"
-        self.known: dict[str, bytes] = {"": b""}
-
-    def _ids(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, dtype=self.type).tobytes()
-
-    def _learn(self, words: set[str]) -> None:
-        ends = {}
-        for word in words:
-            stem = word.rstrip(string.punctuation)
-            ends[word] = (stem, word[len(stem) :]) if stem.isalpha() else (word, "")
-        parts = {x for pair in ends.values() for x in pair} - self.known.keys()
-        letters = [x for x in parts if x.isalpha() and (x.isascii() or unicodedata.normalize("NFC", x).lower().isalpha())]
-        for start in range(0, len(letters), 500):
-            some = letters[start : start + 500]
-            encoding = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
-            ids, word_of = np.array(encoding.ids, dtype=self.type), np.array(encoding.word_ids)
-            # Every word has a unit at least, so equal counts mean one for each.
-            if len(np.unique(word_of)) != len(some):
-                self.known.update((x, self._ids(x)) for x in some)
-                continue
-            edges = np.searchsorted(word_of, np.arange(len(some) + 1))
-            self.known.update((x, ids[i:j].tobytes()) for x, i, j in zip(some, edges[:-1], edges[1:]))
-        for x in parts.difference(letters):
-            self.known[x] = self._ids(x)
-        self.known.update((word, self.known[stem] + self.known[end]) for word, (stem, end) in ends.items())
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        split = [text.replace("\n", " ").split(" ") for text in texts]
-        distinct = set().union(*split)
-        new = distinct - self.known.keys()
-        if new and len(self.known) + len(new) > KNOWN_WORDS:
-            # The texts at hand need all their words, however many these are.
-            self.known, new = {"": b""}, distinct
-        self._learn(new)
-        return [b"".join(map(self.known.__getitem__, words)) for words in split]
+
+    def _encode_each(self, words: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and each word's first one, with one more at the end."""
+        ids, firsts, count = [np.zeros(0, dtype=self.type)], [], 0
+        for i in range(0, len(words), WORDS_PER_CALL):
+            some = words.slice(i, WORDS_PER_CALL)
+            text = pc.binary_join(pa.ListArray.from_arrays([0, len(some)], some), " ")[0].as_py()
+            encoding = self.tokenizer.encode(text, add_special_tokens=False)
+            lengths = pc.utf8_length(some).to_numpy().astype(np.int64) + 1
+            places = np.fromiter((start for start, _ in encoding.offsets), dtype=np.int64, count=len(encoding.ids))
+            firsts.append(count + np.searchsorted(places, np.cumsum(lengths) - lengths))
+            ids.append(np.array(encoding.ids, dtype=self.type))
+            count += len(encoding.ids)
+        return np.concatenate(ids), np.concatenate([*firsts, [count]]).astype(np.int64)
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        split = pc.ascii_split_whitespace(pc.fill_null(texts, ""))
+        found = split.flatten().dictionary_encode()
+        words = found.dictionary
+        cut = pc.extract_regex(words, LETTERS_AND_PUNCTUATION)
+        stems, endings = pc.if_else(cut.is_null(), words, cut.field("stem")), pc.if_else(cut.is_null(), "", cut.field("ending"))
+        parts = pa.concat_arrays([stems, endings]).dictionary_encode()
+        ids, first = self._encode_each(parts.dictionary)
+
+        # Every word is its stem and its ending; then every text is its words.
+        part = parts.indices.to_numpy().reshape(2, -1).T.ravel()
+        lengths = first[part + 1] - first[part]
+        ids = ids[_spans(first[part], lengths)]
+        lengths = lengths.reshape(-1, 2).sum(axis=1)
+        word = found.indices.to_numpy()
+        ids = ids[_spans((np.cumsum(lengths) - lengths)[word], lengths[word])]
+        ends = np.concatenate([[0], np.cumsum(lengths[word])])[split.offsets.to_numpy() - split.offsets[0].as_py()]
+        return [ids[a:b].tobytes() for a, b in zip(ends[:-1], ends[1:])]
 
 
 @lru_cache(maxsize=1)
-def _encoder(tokenizer_json: str, width: int) -> WordEncoder:
+def _tokenizer(tokenizer_json: str) -> Tokenizer:
     """Kept by the Python worker from task to task."""
-    return WordEncoder(Tokenizer.from_str(tokenizer_json), width)
+    return Tokenizer.from_str(tokenizer_json)
 
 
 def _encode(tokenizer_json: str, end_id: int, by_word: bool):
     width = 2 if max(Tokenizer.from_str(tokenizer_json).get_vocab_size(), end_id + 1) <= 1 << 16 else 4
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(tokenizer_json, width)
+        tokenizer = _tokenizer(tokenizer_json)
         end = end_id.to_bytes(width, "little")
         for batch in batches:
-            for start in range(0, batch.num_rows, 512):
-                part = batch.slice(start, 512)
-                texts = [text or "" for text in part.column("text").to_pylist()]
+            _, offsets = text_bytes(batch.column("text"))
+            for first, last in blocks(offsets, BLOCK_TEXT_BYTES):
+                part = batch.slice(first, last - first)
                 if by_word:
-                    found = encoder.encode(texts)
+                    found = WordEncoder(tokenizer, width).encode(part.column("text"))
                 else:
-                    found = [np.array(encoder.tokenizer.encode(x, add_special_tokens=False).ids, dtype=f"<u{width}").tobytes() for x in texts]
+                    texts = (text or "" for text in part.column("text").to_pylist())
+                    found = [np.array(tokenizer.encode(x, add_special_tokens=False).ids, dtype=f"<u{width}").tobytes() for x in texts]
                 # The writer adds the line feed.
                 out = [framed(doc_id, ids + end, width)[:-1] for doc_id, ids in zip(part.column("doc_id").to_pylist(), found)]
                 yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["record"])
@@ -187,6 +195,30 @@ def read_token_files(spark: SparkSession, path: str, with_ids: bool = True) -> D
     return files.mapInArrow(_read(with_ids), "file string, offset long, doc_id long, start_in_file long, n_tokens long, ids binary")
 
 
+def read_records(index_rows: DataFrame, path: str) -> DataFrame:
+    """Only the records that rows of the index (``file, offset``) name, such as a shuffled sample: ``doc_id, ids``.
+
+    Files without a wanted record are not read, and records between are skipped.
+    """
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for content, offsets in zip(batch.column("content"), batch.column("offsets")):
+                content = memoryview(content.as_buffer()).cast("B")
+                found = [next(records(content, offset)) for offset in offsets.as_py()]
+                ids = pa.array([ids.astype("<u4").tobytes() for _, _, ids in found], pa.binary())
+                yield pa.RecordBatch.from_arrays([pa.array([doc_id for _, doc_id, _ in found], pa.int64()), ids], ["doc_id", "ids"])
+
+    spark = index_rows.sparkSession
+    wanted = written(index_rows.groupBy("file").agg(F.collect_list("offset").alias("offsets")), "wanted")
+    names = [row.file for row in wanted.select("file").collect()]
+    if not names:
+        return spark.createDataFrame([], "doc_id long, ids binary")
+    files = spark.read.format("binaryFile").load([f"{path}/{name}" for name in names])
+    files = files.select(F.element_at(F.split("path", "/"), -1).alias("file"), "content")
+    return files.join(wanted, "file").select("content", "offsets").mapInArrow(pick, "doc_id long, ids binary")
+
+
 def token_stream_positions(spark: SparkSession, path: str) -> DataFrame:
     """Place of every document in the whole stream of token ids, with a checksum of its ids."""
     sizes = spark.read.parquet(f"{path}-index").groupBy("file").agg(F.sum("n_tokens").alias("n"))

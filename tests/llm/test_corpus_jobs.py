@@ -5,6 +5,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -14,7 +15,16 @@ from cohortlens.llm.decontamination import leaked_items, least_distance, without
 from cohortlens.llm.fingerprints import compare_with_edits
 from cohortlens.llm.mixing import mixed_documents, planned_copies
 from cohortlens.llm.quality import quality_report
-from cohortlens.llm.token_files import WordEncoder, framed, records, token_stream_positions, word_tokenizer, write_token_files
+from cohortlens.llm.token_files import (
+    WordEncoder,
+    framed,
+    read_records,
+    read_token_files,
+    records,
+    token_stream_positions,
+    word_tokenizer,
+    write_token_files,
+)
 from tests.llm.corpus import documents, folded_words, rows, sentence
 
 
@@ -32,6 +42,34 @@ def test_mix_reaches_its_targets(spark):
     assert mixed_documents(documents(spark, [])).count() == 0
 
 
+def expected_targets(sizes, weights=(5, 2, 1), most=3):
+    """Targets by sharing out again and again until no source is above its limit."""
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: weights[k % 3] for k, s in enumerate(order)}
+    full = set()
+    while True:
+        rest = sum(sizes.values()) - sum(most * sizes[s] for s in full)
+        share = {s: most * sizes[s] if s in full else rest * weight[s] / sum(weight[x] for x in order if x not in full) for s in order}
+        above = {s for s in order if share[s] > most * sizes[s] and s not in full}
+        if not above:
+            return share
+        full |= above
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
+def test_every_source_comes_near_its_target(spark, data_root, folder):
+    table = spark.read.parquet(str(data_root / folder / "documents.parquet"))
+    source = {r.doc_id: r.source for r in table.select("doc_id", "source").collect()}
+    sizes, taken, targets = {}, {}, {}
+    for r in planned_copies(table).collect():
+        name = source[r.doc_id]
+        sizes[name] = sizes.get(name, 0) + r["size"]
+        taken[name] = taken.get(name, 0) + r["size"] * r.copies
+        targets[name] = r.target
+    assert targets == pytest.approx(expected_targets(sizes))
+    assert taken == pytest.approx(targets, rel=0.1)
+
+
 def test_snapshots_collapse_into_the_longest_conversation(spark):
     # Made-up chat turns.
     talks = {1: "ab", 2: "abc", 3: "abc", 4: "xb", 5: "a"}
@@ -59,22 +97,24 @@ def token_ids(tokenizer, text):
     return np.array(tokenizer.encode(text, add_special_tokens=False).ids, dtype="<u2").tobytes()
 
 
-def test_letters_that_normalising_splits_keep_other_words_right(monkeypatch):
-    tokenizer = Tokenizer.from_file(word_tokenizer())
-    texts = ["alpha \u0130stanbul beta gamma", "delta \u0958\u0932\u092e epsilon \u09dc zeta \u0a33 eta"]
-    expected = [token_ids(tokenizer, text) for text in texts]
-    assert WordEncoder(tokenizer, 2).encode(texts) == expected
-    # A tokenizer can know other letters than Python does.
-    monkeypatch.setattr("cohortlens.llm.token_files.unicodedata.normalize", lambda form, text: "a")
-    assert WordEncoder(tokenizer, 2).encode(texts) == expected
-
-
-def test_more_words_than_are_remembered(monkeypatch):
-    monkeypatch.setattr("cohortlens.llm.token_files.KNOWN_WORDS", 10)
+def test_words_are_encoded_as_in_their_text():
     tokenizer = Tokenizer.from_file(word_tokenizer())
-    encoder = WordEncoder(tokenizer, 2)
-    for text in ("the one two", "the " + " ".join(f"{a}{b}." for a in "abcd" for b in "efgh"), "the one", ""):
-        assert encoder.encode([text, "the"]) == [token_ids(tokenizer, text), token_ids(tokenizer, "the")]
+    texts = ["alpha \u0130stanbul beta gamma", "delta \u0958\u0932\u092e epsilon \u09dc zeta \u0a33 eta", "TAT\u0130. gel", "", "the one the.", "<|endoftext|>. x"]
+    texts += ["\u00c9a! \u00df. \u00d7. \u00f7a", "it's don't. we'll! x'S", "a\u00a0b\u2003c.", "\u0301x a\u0301. \u0149!", "1,234.5 (ab) ..."]
+    rng = random.Random(6)
+    texts += ["".join(rng.choice("aB \u00e9\u0130.,'\u0301\u0307\n\t \u00df1\u4e2d\u00a0\u017fK") for _ in range(rng.randrange(40))) for _ in range(2000)]
+    texts.append("the " + " ".join(f"{a}{b}{c}." for a in "abcdefgh" for b in "efghijkl" for c in "mnopqrstuvwxyz" * 4))
+    assert WordEncoder(tokenizer, 2).encode(pa.array([None, *texts])) == [b"", *(token_ids(tokenizer, text) for text in texts)]
+    assert WordEncoder(tokenizer, 2).encode(pa.array([], pa.string())) == []
+
+
+def test_records_are_read_through_the_index(spark, out_dir):
+    write_token_files(documents(spark), f"{out_dir}/tokens", word_tokenizer(), end_id=1, by_word=True)
+    index = spark.read.parquet(f"{out_dir}/tokens-index")
+    every = {r.doc_id: r.ids for r in read_token_files(spark, f"{out_dir}/tokens").collect()}
+    some = {r.doc_id: r.ids for r in read_records(index.where("doc_id % 3 = 0"), f"{out_dir}/tokens").collect()}
+    assert some == {i: ids for i, ids in every.items() if i % 3 == 0} != {}
+    assert read_records(index.where("false"), f"{out_dir}/tokens").count() == 0
 
 
 def test_damaged_record_is_refused():
