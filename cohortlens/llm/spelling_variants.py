@@ -94,22 +94,26 @@ def _keyed(neighbours: bool):
     return keyed
 
 
+def _digest(name: str) -> Column:
+    return F.col(name).startswith("#")
+
+
 def near_words(counts: DataFrame) -> DataFrame:
     """Every ``word, near, near_n`` of words that differ by one inserted, deleted or replaced letter, in both directions."""
     schema = "key long, name string, n long"
     known = written(counts.mapInArrow(_keyed(False), schema), "reduced_words").alias("y")
     around = counts.mapInArrow(_keyed(True), schema).alias("x")
-    long_names = F.col("x.name").startswith("#") & F.col("y.name").startswith("#")
-    near = long_names | (F.levenshtein("x.name", "y.name", 1) == 1)
+    near = _digest("x.name") | _digest("y.name") | (F.levenshtein("x.name", "y.name", 1) == 1)
     pairs = known.alias("x").join(known, "key").where("x.name < y.name").where(near).unionAll(around.join(known, "key").where(near))
     pairs = written(pairs.selectExpr("x.name as a", "x.n as a_n", "y.name as b", "y.n as b_n"), "near_words")
 
     spelled = counts.where(F.length("word") > LONG_WORD).select(F.concat(F.lit("#"), F.sha2("word", 256)).alias("name"), "word")
-    long_pairs = pairs.where(F.col("a").startswith("#"))
+    with_digest = _digest("a") | _digest("b")
+    long_pairs = pairs.where(with_digest)
     for side in ("a", "b"):
-        long_pairs = long_pairs.join(spelled.withColumnsRenamed({"name": side, "word": f"{side}_word"}), side)
-    long_pairs = long_pairs.where(F.levenshtein("a_word", "b_word", 1) == 1).select(F.col("a_word").alias("a"), "a_n", F.col("b_word").alias("b"), "b_n")
-    pairs = pairs.where(~F.col("a").startswith("#")).unionAll(long_pairs)
+        long_pairs = long_pairs.join(spelled.withColumnRenamed("name", side), side, "left").withColumn(side, F.coalesce("word", side)).drop("word")
+    long_pairs = long_pairs.where(F.levenshtein("a", "b", 1) == 1).select(pairs.columns)
+    pairs = pairs.where(~with_digest).unionAll(long_pairs)
     return pairs.selectExpr("stack(2, a, b, b_n, b, a, a_n) as (word, near, near_n)")
 
 
