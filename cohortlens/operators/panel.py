@@ -108,6 +108,13 @@ def _ordered(panel: DataFrame) -> DataFrame:
     return panel.select(*PANEL_HEAD, *rest)
 
 
+def activity_of(grid: DataFrame, revenue_model: str, reactivation_window: int) -> DataFrame:
+    """The panel: grid rows with the activity columns of the revenue model."""
+    if revenue_model == "subscription":
+        return _ordered(with_subscription_activity(grid))
+    return _ordered(with_blended_activity(grid, reactivation_window))
+
+
 def customer_panel(
     customers: DataFrame,
     events: DataFrame,
@@ -123,7 +130,4 @@ def customer_panel(
     latest month after filtering. An unknown model raises ``ValueError``.
     """
     check_revenue_model(revenue_model, reactivation_window)
-    grid = month_grid(customers, events, latest)
-    if revenue_model == "subscription":
-        return _ordered(with_subscription_activity(grid))
-    return _ordered(with_blended_activity(grid, reactivation_window))
+    return activity_of(month_grid(customers, events, latest), revenue_model, reactivation_window)

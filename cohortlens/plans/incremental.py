@@ -1,58 +1,85 @@
 """Incremental refresh of a stored customer panel.
 
-Each run merges newly arrived accounts and billing rows into the stored
-customers and events, rebuilds the panel rows of the customers they touch,
-and, when the latest month moves, appends the new months to every other
-customer from the tail of its history. Each run writes a new version of the
-three tables and then a commit marker; a run that stops part way leaves no
-marker, so the next run starts again from the last committed version.
+The panel is stored as one row per customer with the months at which its amount
+changed, and expanded to months when it is read. So when a later month arrives,
+every customer's rows reach it without a file being rewritten. Customers, revenue
+events and panel lie in the same hash buckets. A run merges what arrived into the
+buckets it touches and commits them at once; a run that stops part way changes
+nothing, and the next one starts from the last commit.
 """
 
 from __future__ import annotations
 
-import posixpath
-import uuid
+import datetime as dt
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens import defaults
-from cohortlens.functions.columns import month_start
-from cohortlens.operators.panel import check_revenue_model, customer_panel
+from cohortlens.functions.columns import months_from
+from cohortlens.operators.panel import activity_of, check_revenue_model
 from cohortlens.sources.accounts import load_customers
-from cohortlens.sources.sinks import read_written, write_table
+from cohortlens.sources.billing import load_revenue_events
+from cohortlens.sources.versions import BucketedTables
 
-TABLES = ("customers", "events", "panel")
+BUCKETS = 64
 
 
-def _last_commit(spark: SparkSession, state_dir: str) -> tuple[int, str | None]:
-    """Number and table folder of the last completed run, or -1 and None."""
-    path = posixpath.join(state_dir, "_commits")
-    try:
-        rows = spark.read.parquet(path).select("run", "folder").collect()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return -1, None
-    last = max(rows, key=lambda r: r.run)
-    return last.run, posixpath.join(state_dir, last.folder)
+def amount_changes(customers: DataFrame, events: DataFrame) -> DataFrame:
+    """One row per customer: its columns and ``changes``, the months from which its amount differs.
 
+    A month without an event, or with a null amount, counts 0. Events before the
+    signup month or of unknown customers appear nowhere. The last change is to 0,
+    one month after the last event, and holds for all later months.
+    """
+    paid = F.struct("month", F.coalesce("mrr", F.lit(0.0)).alias("mrr"))
+    known = events.join(customers.select("customer_id", "cohort_month"), "customer_id").where("month >= cohort_month")
+    by_customer = known.groupBy("customer_id").agg(F.array_sort(F.collect_list(paid)).alias("paid"))
+
+    nothing = F.expr("cast(array() AS array<struct<month: date, mrr: double>>)")
+
+    def zero_from(month: Column) -> Column:
+        return F.array(F.struct(month.alias("month"), F.lit(0.0).alias("mrr")))
+
+    def with_gap(event: Column, i: Column) -> Column:
+        """The event, and 0 from the month after it if nothing was billed then."""
+        after = F.add_months(event["month"], 1)
+        return F.concat(F.array(event), F.when(F.get("paid", i + 1)["month"] == after, nothing).otherwise(zero_from(after)))
 
-def stored_panel(spark: SparkSession, state_dir: str) -> DataFrame | None:
-    _, folder = _last_commit(spark, state_dir)
-    return read_written(spark, folder, "panel") if folder else None
+    joined = customers.join(by_customer, "customer_id", "left").withColumn("paid", F.coalesce("paid", nothing))
+    billed_at_signup = F.get("paid", F.lit(0))["month"] == F.col("cohort_month")
+    start = F.when(billed_at_signup, nothing).otherwise(zero_from(F.col("cohort_month")))
+    joined = joined.withColumn("steps", F.concat(start, F.flatten(F.transform("paid", with_gap)))).drop("paid")
+    changed = F.filter("steps", lambda step, i: (i == 0) | (step["mrr"] != F.get("steps", i - 1)["mrr"]))
+    return joined.withColumn("changes", changed).drop("steps")
 
 
-def _merge_events(previous: DataFrame | None, billing: DataFrame) -> DataFrame:
-    incoming = billing.filter(F.col("customer_id").isNotNull() & F.col("billing_date").isNotNull()).select(
-        "customer_id", month_start("billing_date").alias("month"), "mrr", "loaded_at"
-    )
-    rows = incoming if previous is None else previous.select(*incoming.columns).unionByName(incoming)
-    rank = F.struct(F.col("loaded_at"), F.col("mrr").isNotNull(), F.col("mrr"))
-    return rows.groupBy("customer_id", "month").agg(F.max(rank).alias("_w")).select(
-        "customer_id", "month", F.col("_w.mrr").alias("mrr"), F.col("_w.loaded_at").alias("loaded_at")
-    )
+def expanded(changes: DataFrame, latest: dt.date | None) -> DataFrame:
+    """Panel rows with ``mrr`` from the signup month to ``latest``, without activity."""
+    last = F.lit(latest).cast("date")
+    until = F.transform("changes", lambda c, i: F.struct(
+        c["month"].alias("since"), F.least(F.coalesce(F.add_months(F.get("changes", i + 1)["month"], -1), last), last).alias("until"), c["mrr"].alias("mrr")
+    ))
+    spans = changes.withColumn("span", F.explode(until)).where("span.since <= span.until")
+    months = F.explode(F.sequence("span.since", "span.until", F.expr("INTERVAL 1 MONTH"))).alias("month")
+    rows = spans.select("*", months).withColumns({"tenure_month": months_from("cohort_month", "month").cast("int"), "mrr": F.col("span.mrr")})
+    return rows.drop("changes", "span", "signup_date")
+
+
+def stored_panel(
+    spark: SparkSession,
+    state_dir: str,
+    revenue_model: str = defaults.REVENUE_MODEL,
+    reactivation_window: int = defaults.REACTIVATION_WINDOW,
+) -> DataFrame | None:
+    """The panel after the last completed run, or None before the first."""
+    store = BucketedTables(spark, state_dir)
+    changes = store.read("panel")
+    if changes is None:
+        return None
+    latest = store.last.info["latest"]
+    grid = expanded(changes, latest and dt.date.fromisoformat(latest))
+    return activity_of(grid, revenue_model, reactivation_window)
 
 
 def refresh_panel(
@@ -62,69 +89,30 @@ def refresh_panel(
     new_billing: DataFrame,
     revenue_model: str = defaults.REVENUE_MODEL,
     reactivation_window: int = defaults.REACTIVATION_WINDOW,
+    buckets: int = BUCKETS,
 ) -> DataFrame:
     """Apply one arrival of accounts and billing rows to the panel stored under ``state_dir``.
 
-    Returns the refreshed panel. Once every row has arrived, the panel
-    equals ``customer_panel`` over the full inputs, whatever the number and
-    size of the runs.
+    Returns the refreshed panel. Once every row has arrived, it equals
+    ``customer_panel`` over the full inputs, whatever the number and size of the
+    runs. Billing rows may come before their accounts, which then get their full
+    history.
     """
     check_revenue_model(revenue_model, reactivation_window)
-    last, folder = _last_commit(spark, state_dir)
-    prev = {t: read_written(spark, folder, t) for t in TABLES} if folder else None
-
-    arrived = load_customers(new_accounts)
-    if prev is None:
-        customers = arrived
-    else:
-        old = prev["customers"].join(arrived.select("customer_id"), "customer_id", "left_anti")
-        customers = old.unionByName(arrived)
-    events = _merge_events(prev["events"] if prev else None, new_billing)
-    latest = events.select(F.max("month")).scalar()
-
-    if prev is None:
-        panel = customer_panel(customers, events, revenue_model, reactivation_window, latest)
+    store = BucketedTables(spark, state_dir, buckets=buckets)
+    arrived, billed = load_customers(new_accounts).persist(), load_revenue_events(new_billing).persist()
+    touched = store.touched(arrived, billed)
+    customers, events = store.read("customers", touched), store.read("events", touched)
+    if customers is None:
+        customers, events = arrived, billed
     else:
-        # Customers without stored months, such as accounts that came before any billing, need their full history.
-        unseen = customers.select("customer_id").join(prev["panel"].select("customer_id").distinct(), "customer_id", "left_anti")
-        touched = (
-            new_billing.select(F.col("customer_id").cast("string").alias("customer_id"))
-            .unionByName(arrived.select("customer_id"))
-            .unionByName(unseen)
-            .filter(F.col("customer_id").isNotNull())
-            .distinct()
-        )
-        rebuilt = customer_panel(
-            customers.join(touched, "customer_id", "left_semi"), events, revenue_model, reactivation_window, latest
-        )
-        kept = prev["panel"].join(touched, "customer_id", "left_anti")
-        old_latest = prev["panel"].select(F.max("month")).scalar()
-        # New months for untouched customers: rebuild from the window's tail so blended activity sees it.
-        tail_from = F.add_months(old_latest, 1 - int(reactivation_window))
-        untouched = customers.join(touched, "customer_id", "left_anti").filter(F.col("cohort_month") <= latest)
-        tail_events = events.filter(F.col("month") >= tail_from)
-        tail = customer_panel(
-            untouched.withColumn("_true_cohort", F.col("cohort_month")).withColumn(
-                "cohort_month", F.greatest(F.col("cohort_month"), tail_from)
-            ),
-            tail_events,
-            revenue_model,
-            reactivation_window,
-            latest,
-        )
-        tail = tail.withColumn(
-            "tenure_month",
-            (F.col("tenure_month") + F.months_between(F.col("cohort_month"), F.col("_true_cohort")).cast("int")),
-        ).withColumn("cohort_month", F.col("_true_cohort")).drop("_true_cohort")
-        appended = tail.filter(F.col("month") > old_latest).select(*kept.columns)
-        panel = kept.unionByName(rebuilt.select(*kept.columns)).unionByName(appended)
-
-    # An interrupted run leaves a folder that no commit names.
-    name = f"tables-{uuid.uuid4().hex}"
-    out = posixpath.join(state_dir, name)
-    write_table(customers, out, "customers")
-    write_table(events, out, "events")
-    write_table(panel, out, "panel")
-    commit = spark.createDataFrame([(last + 1, name)], "run long, folder string").coalesce(1)
-    commit.write.mode("append").parquet(posixpath.join(state_dir, "_commits"))
-    return read_written(spark, out, "panel")
+        customers = customers.join(arrived.select("customer_id"), "customer_id", "left_anti").unionByName(arrived)
+        # Merged rows keep no billing day, which only orders equal amounts.
+        events = load_revenue_events(events.unionByName(billed).withColumnRenamed("month", "billing_date"))
+    months = [store.last.info.get("latest"), billed.select(F.max("month").cast("string")).first()[0]]
+    latest = max((m for m in months if m), default=None)
+    tables = {"customers": customers, "events": events, "panel": amount_changes(customers, events)}
+    store.replace(tables, touched, latest=latest)
+    arrived.unpersist()
+    billed.unpersist()
+    return stored_panel(spark, state_dir, revenue_model, reactivation_window)

@@ -1,17 +1,20 @@
 """Structured Streaming jobs over the billing feed and the invoice log.
 
-Every job writes through ``foreachBatch`` into folders keyed by the batch
-id, overwriting that batch's folder. Spark's checkpoint records which
-batches committed, and a batch replayed after a failure rewrites exactly
-its own folder, so output is exactly-once across stops and restarts.
-No watermark is set: late rows of any age are applied. Without an
-explicit checkpoint location, a job checkpoints under the session's
-checkpoint folder (``spark.checkpoint.dir``).
+The jobs that maintain a table keep one row per key in hash buckets. Each
+micro-batch merges its rows into the buckets it touches and then commits them
+together with its number (see ``cohortlens.sources.versions``). A batch that fails
+before the commit leaves the table as it was, and one that Spark replays after the
+commit is skipped, so every row is applied exactly once across stops and restarts.
+The cleaning job appends: it writes a folder per batch, which a replay overwrites.
+No watermark is set: late rows of any age are applied. Without an explicit
+checkpoint location, a job checkpoints under the session's checkpoint folder
+(``spark.checkpoint.dir``).
 """
 
 from __future__ import annotations
 
 import posixpath
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +23,10 @@ from cohortlens.functions.columns import month_start
 from cohortlens.operators.transactions import clean_lines, drop_reason
 from cohortlens.session import stream_checkpoint
 from cohortlens.sources.schemas import BILLING_MONTHS, INVOICE_LINES
+from cohortlens.sources.versions import BucketedTables
+
+#: Hash buckets of a new table; more for larger ones, so that a bucket fits one task.
+BUCKETS = 64
 
 
 def _batch_path(root: str, batch_id: int) -> str:
@@ -41,9 +48,32 @@ def _run(stream_writer, checkpoint: str, max_batches: int | None):
     return query
 
 
-def _winner():
-    """Precedence among rows of one (customer, month): latest arrival, then larger amount, null amount last."""
-    return F.struct(F.col("loaded_at"), F.col("mrr").isNotNull(), F.col("mrr"))
+def merge_batch(
+    batch: DataFrame, batch_id: int, table_dir: str, name: str, merge: Callable[[DataFrame], DataFrame], stream: str, buckets: int
+) -> None:
+    """Merge one batch into the stored rows of the buckets it touches.
+
+    ``merge`` reduces stored and new rows, which have the same columns, to one row
+    per key. ``stream`` names the stream by its checkpoint: batch numbers only count
+    within one, so a table refuses a second stream.
+    """
+    store = BucketedTables(batch.sparkSession, table_dir, buckets=buckets)
+    if store.last.info.get("stream", stream) != stream:
+        raise ValueError(f"{table_dir} is maintained from {store.last.info['stream']}, not {stream}")
+    if store.last.info.get("batch", -1) >= batch_id:
+        return
+    incoming = merge(batch).persist()
+    touched = store.touched(incoming)
+    stored = store.read(name, touched)
+    merged = merge(stored.unionByName(incoming)) if stored is not None else incoming
+    store.replace({name: merged}, touched, stream=stream, batch=batch_id)
+    incoming.unpersist()
+
+
+def _latest_arrival(rows: DataFrame) -> DataFrame:
+    """One row per customer and month: the latest arrival, then the larger amount, a null amount last."""
+    winner = F.max(F.struct("loaded_at", F.col("mrr").isNotNull().alias("known"), "mrr")).alias("_w")
+    return rows.groupBy("customer_id", "month").agg(winner).select("customer_id", "month", "_w.mrr", "_w.loaded_at")
 
 
 def upsert_revenue_events(
@@ -53,39 +83,28 @@ def upsert_revenue_events(
     checkpoint: str | None = None,
     files_per_batch: int = 1,
     max_batches: int | None = None,
+    buckets: int = BUCKETS,
 ):
     """Keep the events table current from billing files arriving in ``source_dir``.
 
-    Each micro-batch reduces its rows to one winner per (customer_id, month)
-    and writes them as that batch's part of the table; ``revenue_events``
-    merges the parts with the same rule, so an incoming row replaces the
-    stored one only if it arrived later, or at the same time with a larger
-    amount. The rule is a maximum, so the result does not depend on batch
-    boundaries or replays.
+    An incoming row replaces the stored one of its (customer_id, month) only if it
+    arrived later, or at the same time with a larger amount, so the result does not
+    depend on batch boundaries.
     """
     feed = spark.readStream.schema(BILLING_MONTHS).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
+    keyed = feed.filter(F.col("customer_id").isNotNull() & F.col("billing_date").isNotNull())
+    events = keyed.select("customer_id", month_start("billing_date").alias("month"), "mrr", "loaded_at")
+    ckpt = checkpoint or stream_checkpoint(spark, "revenue_upsert")
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        winners = (
-            batch.filter(F.col("customer_id").isNotNull() & F.col("billing_date").isNotNull())
-            .groupBy("customer_id", month_start("billing_date").alias("month"))
-            .agg(F.max(_winner()).alias("_w"))
-            .select("customer_id", "month", F.col("_w.mrr").alias("mrr"), F.col("_w.loaded_at").alias("loaded_at"))
-        )
-        winners.write.mode("overwrite").parquet(_batch_path(table_dir, batch_id))
+        merge_batch(batch, batch_id, table_dir, "events", _latest_arrival, ckpt, buckets)
 
-    ckpt = checkpoint or stream_checkpoint(spark, "revenue_upsert")
-    return _run(feed.writeStream.foreachBatch(upsert), ckpt, max_batches)
+    return _run(events.writeStream.foreachBatch(upsert), ckpt, max_batches)
 
 
 def revenue_events(spark: SparkSession, table_dir: str) -> DataFrame:
-    """The upserted events table: one row per (customer_id, month), the winner over all batches."""
-    parts = spark.read.parquet(table_dir)
-    return (
-        parts.groupBy("customer_id", "month")
-        .agg(F.max(_winner()).alias("_w"))
-        .select("customer_id", "month", F.col("_w.mrr").alias("mrr"), F.col("_w.loaded_at").alias("loaded_at"))
-    )
+    """The events table: one row per (customer_id, month)."""
+    return BucketedTables(spark, table_dir).read("events")
 
 
 def clean_invoice_stream(
@@ -118,6 +137,11 @@ def cleaned_lines(spark: SparkSession, lines_dir: str) -> DataFrame:
     return spark.read.parquet(lines_dir).drop("batch_id")
 
 
+def _net_revenue(rows: DataFrame) -> DataFrame:
+    """Exact net amount per customer and month."""
+    return rows.groupBy("customer_id", "month").agg(F.sum("net").cast("decimal(38,6)").alias("net"))
+
+
 def running_monthly_revenue(
     spark: SparkSession,
     source_dir: str,
@@ -125,30 +149,26 @@ def running_monthly_revenue(
     checkpoint: str | None = None,
     files_per_batch: int = 1,
     max_batches: int | None = None,
+    buckets: int = BUCKETS,
 ):
     """Maintain net revenue per (customer_id, month) from invoice files arriving in ``source_dir``.
 
-    A streaming aggregation keeps the exact decimal running sum of every
-    (customer, month) in Spark's checkpointed state; each micro-batch
-    writes the months it changed, and ``monthly_revenue_table`` keeps the
-    latest value of each month. No watermark: a line of any age updates its
-    month.
+    Each micro-batch adds its sums to the stored ones, however late its lines are.
+    Sums are exact decimals and the table is the only state, so no state store grows
+    with the customers.
     """
     feed = spark.readStream.schema(INVOICE_LINES).option("maxFilesPerTrigger", files_per_batch).parquet(source_dir)
-    line = F.col("quantity").cast("decimal(12,0)") * F.col("price").cast("decimal(20,6)")
-    totals = clean_lines(feed).groupBy("customer_id", "month").agg(F.sum(line).alias("net"))
+    amount = F.col("quantity").cast("decimal(12,0)") * F.col("price").cast("decimal(20,6)")
+    lines = clean_lines(feed).select("customer_id", "month", amount.cast("decimal(38,6)").alias("net"))
+    ckpt = checkpoint or stream_checkpoint(spark, "invoice_monthly_revenue")
 
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("version", F.lit(batch_id)).write.mode("overwrite").parquet(
-            _batch_path(table_dir, batch_id)
-        )
+    def add(batch: DataFrame, batch_id: int) -> None:
+        merge_batch(batch, batch_id, table_dir, "revenue", _net_revenue, ckpt, buckets)
 
-    ckpt = checkpoint or stream_checkpoint(spark, "invoice_monthly_revenue")
-    return _run(totals.writeStream.outputMode("update").foreachBatch(write), ckpt, max_batches)
+    return _run(lines.writeStream.foreachBatch(add), ckpt, max_batches)
 
 
 def monthly_revenue_table(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Latest running total of each (customer_id, month), rounded half to even to cents."""
-    parts = spark.read.parquet(table_dir)
-    latest = parts.groupBy("customer_id", "month").agg(F.max_by("net", "version").alias("net"))
-    return latest.select("customer_id", "month", F.bround("net", 2).cast("double").alias("mrr"))
+    """Running total of each (customer_id, month), rounded half to even to cents."""
+    table = BucketedTables(spark, table_dir).read("revenue")
+    return table.select("customer_id", "month", F.bround("net", 2).cast("double").alias("mrr"))

@@ -2,10 +2,14 @@
 
 import datetime as dt
 import os
+from decimal import Decimal
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from cohortlens.plans import dashboard, survival_jobs
+from cohortlens.sources import versions
 from cohortlens.sources.schemas import BILLING_MONTHS
 from cohortlens.streaming import feeds
 
@@ -34,6 +38,31 @@ def test_upsert_applies_latest_arrival_across_restart(spark, tmp_path):
     feeds.upsert_revenue_events(spark, files, table, ckpt)
     got = {(r.customer_id, str(r.month)): r.mrr for r in feeds.revenue_events(spark, table).collect()}
     assert got == {("0001", "2024-01-01"): 12.0, ("0002", "2024-01-01"): 7.0, ("0003", "2023-12-01"): 5.0}
+    assert feeds.revenue_events(spark, table).count() == 3
+    with pytest.raises(StreamingQueryException, match="maintained from"):
+        feeds.upsert_revenue_events(spark, files, table, str(tmp_path / "other"))
+
+
+def test_batches_are_added_once_despite_crashes_and_replays(spark, tmp_path, monkeypatch):
+    # Amounts made up for the test.
+    def rows(*found):
+        return spark.createDataFrame([(c, dt.date(2024, m, 1), Decimal(n)) for c, m, n in found], "customer_id string, month date, net decimal(38,6)")
+
+    table = str(tmp_path / "revenue")
+
+    def add(batch, number):
+        feeds.merge_batch(batch, number, table, "revenue", feeds._net_revenue, "stream", buckets=8)
+
+    add(rows(("a", 1, 5), ("a", 1, -2), ("b", 1, 1)), 0)
+    with monkeypatch.context() as patch:
+        patch.setattr(versions, "commit", lambda *a: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            add(rows(("a", 1, 10)), 1)
+    assert {tuple(r) for r in feeds.monthly_revenue_table(spark, table).collect()} == {("a", dt.date(2024, 1, 1), 3.0), ("b", dt.date(2024, 1, 1), 1.0)}
+    add(rows(("a", 1, 10)), 1)
+    add(rows(("a", 1, 10)), 1)
+    add(rows(), 2)
+    assert {(r.customer_id, r.mrr) for r in feeds.monthly_revenue_table(spark, table).collect()} == {("a", 13.0), ("b", 1.0)}
 
 
 def test_dashboard_writes_tables_and_matches_ranking(spark, data_root, out_dir):
