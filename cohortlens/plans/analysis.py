@@ -18,7 +18,7 @@ from cohortlens.session import run_folder
 from cohortlens.sources import billing as billing_source
 from cohortlens.sources import quarantine, validation
 from cohortlens.sources.accounts import account_rejects, load_customers
-from cohortlens.sources.sinks import stored
+from cohortlens.sources.sinks import stored, stored_by_key
 from cohortlens.sources.tables import read_delivered, read_table
 
 
@@ -63,7 +63,8 @@ def late_billing_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_panel_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    return stored(canonical(spark, data_dir).panel, run_folder(spark, output_dir), "panel")
+    """Write the panel in buckets of customers, so that jobs over it need no shuffle by customer."""
+    return stored_by_key(canonical(spark, data_dir).panel, run_folder(spark, output_dir), "panel", "customer_id", "tenure_month")
 
 
 def blended_panel_job(

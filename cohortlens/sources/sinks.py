@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import uuid
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -40,6 +41,30 @@ def stored(df: DataFrame, root: str, name: str) -> DataFrame:
     return read_written(df.sparkSession, root, name)
 
 
+def stored_by_key(df: DataFrame, root: str, name: str, key: str, order: str, buckets: int | None = None) -> DataFrame:
+    """Write ``df`` to ``root/name`` in buckets of ``key``, sorted by ``key`` and ``order``, and return the table.
+
+    Windows, joins and aggregations by ``key`` then read it without a shuffle. The
+    number of buckets is that of the session's shuffle partitions unless given.
+    Later sessions find the same layout with ``read_by_key``.
+    """
+    spark = df.sparkSession
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    table = f"{name}_{uuid.uuid4().hex}"
+    rows = df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key, order)
+    rows.option("path", posixpath.join(root, name)).format("parquet").saveAsTable(table)
+    return spark.table(table)
+
+
+def read_by_key(spark: SparkSession, root: str, name: str, key: str, order: str, buckets: int) -> DataFrame:
+    """A table that ``stored_by_key`` wrote in another session, with its layout declared again."""
+    path, table = posixpath.join(root, name), f"{name}_{uuid.uuid4().hex}"
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in spark.read.parquet(path).schema)
+    layout = f"CLUSTERED BY (`{key}`) SORTED BY (`{key}`, `{order}`) INTO {buckets} BUCKETS"
+    spark.sql(f"CREATE TABLE {table} ({columns}) USING parquet {layout} LOCATION :path", args={"path": path})
+    return spark.table(table)
+
+
 def write_csv(df: DataFrame, path: str) -> int:
     """Write ``df`` as CSV with a header row to a new folder; return the data rows written.
 

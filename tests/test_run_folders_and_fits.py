@@ -28,7 +28,7 @@ def test_fits_reach_the_maximum_along_ridges():
         d = np.arange(1, int(rng.integers(4, 40)))
         ne, nc = (rng.integers(0, 40, len(d)).astype(float) for _ in range(2))
         for model in S.MODELS:
-            p1, p2, best, _ = fitting._search(model, d, ne, nc, fitting.ROUNDS, fitting.GRID_POINTS)
+            p1, p2, best, _ = fitting._search(model, d, ne, nc)
             box = np.log(fitting.BOUNDS[model])
             for width in (1e-1, 1e-2, 1e-3, 1e-4):
                 x = np.log([p1, p2])[:, None] + rng.normal(size=(2, 4000)) * width

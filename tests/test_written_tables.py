@@ -5,9 +5,10 @@ from statistics import median
 
 import pytest
 
+from cohortlens.operators import payback
 from cohortlens.operators.snapshots import exact_median
 from cohortlens.plans import analysis, snapshot
-from cohortlens.sources.sinks import read_written
+from cohortlens.sources.sinks import read_by_key, read_written
 from cohortlens.sources.tables import read_table
 
 
@@ -50,3 +51,13 @@ def test_exact_median(spark, count):
     values = [rng.choice([round(rng.random(), 2), rng.random()]) for _ in range(count)]
     table = spark.createDataFrame([(v,) for v in [*values, None]], "value double")
     assert exact_median(table) == (pytest.approx(median(values), abs=1e-15) if values else None)
+
+
+def test_jobs_over_the_stored_panel_do_not_shuffle_customers(spark, data_root, out_dir):
+    panel = analysis.customer_panel_job(spark, str(data_root / "odd"), out_dir)
+    again = read_by_key(spark, out_dir, "panel", "customer_id", "tenure_month", int(spark.conf.get("spark.sql.shuffle.partitions")))
+    assert again.exceptAll(panel).count() == 0 and again.count() == panel.count() > 0
+    for table in (panel, again):
+        plan = payback.with_cumulative_revenue(table)._jdf.queryExecution().executedPlan().toString()
+        assert "Window" in plan and "Exchange" not in plan
+        assert payback.with_cumulative_revenue(table).count() == panel.count()
