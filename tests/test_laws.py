@@ -1,7 +1,6 @@
 """Laws of the loaders, panel, export and load job, on the copy of the tables with odd rows."""
 
 import pytest
-from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import months_from
@@ -68,7 +67,7 @@ def test_filter_refuses_empty_and_inactive(spark, odd):
 
 def test_csv_export_round_trip(spark, odd, out_dir):
     counts = {r.table_name: r.n_rows for r in load_job.write_dataset_job(spark, odd, out_dir).collect()}
-    back = read_csv_as_text(spark, f"{out_dir}/export/customers")
+    back = read_csv_as_text(spark, f"{load_job.export_folder(spark, out_dir)}/customers")
     customers = analysis.load_customers_job(spark, odd)
     assert counts["customers"] == customers.count() == back.count()
     ids = {r.customer_id for r in back.select("customer_id").collect()}
@@ -85,10 +84,8 @@ def test_load_job_reruns_and_refuses_unknown_model(spark, odd, out_dir):
     with pytest.raises(ValueError):
         load_job.build_dataset(spark, odd, out_dir, revenue_model="usage")
     first = {r.table_name: r.n_rows for r in load_job.build_dataset(spark, odd, out_dir).collect()}
-    with pytest.raises(AnalysisException):
-        load_job.build_dataset(spark, odd, out_dir)
+    again = {r.table_name: r.n_rows for r in load_job.build_dataset(spark, odd, out_dir).collect()}
     assert load_job.dataset_tables(spark, out_dir)["panel"].count() == first["panel"]
-    again = {r.table_name: r.n_rows for r in load_job.build_dataset(spark, odd, f"{out_dir}/again").collect()}
     assert first == again and set(first) == {"customers", "events", "panel", "quarantine"}
     assert first["panel"] == canonical(spark, odd).panel.count()
 
@@ -98,7 +95,8 @@ def test_csv_export_loads_back_into_the_same_panel(spark, data_root, out_dir):
 
     folder = str(data_root / "sf0.001")
     load_job.write_dataset_job(spark, folder, out_dir)
-    _, _, panel = load_dataset(spark, f"{out_dir}/export/customers", f"{out_dir}/export/events")
+    files = load_job.export_folder(spark, out_dir)
+    _, _, panel = load_dataset(spark, f"{files}/customers", f"{files}/events")
     expected = canonical(spark, folder).panel
     cols = ["customer_id", "cohort_month", "month", "tenure_month", "mrr", "is_active", "acquisition_channel"]
     assert panel.select(*cols).exceptAll(expected.select(*cols)).count() == 0
