@@ -12,6 +12,7 @@ that agree there tells how alike two texts are.
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ LEVELS, LANES, WIDE = 12, 16, 4
 #: A level counts as readable if no more of its lanes than this are in use.
 READABLE = 12
 #: Text handled in one group when documents are put in order, and the most groups.
-GROUP_BYTES, GROUPS = 16 << 20, 1000
+GROUP_BYTES, GROUPS = 8 << 20, 100_000
 _LOW32 = (1 << 32) - 1
 
 
@@ -87,52 +88,64 @@ def likeness(a: Column, b: Column) -> Column:
     return F.when(a == b, 1.0).otherwise(F.coalesce(F.try_divide((total % 1000).cast("double"), in_use(total)), F.lit(0.0)))
 
 
-def with_next_text(documents: DataFrame) -> DataFrame:
-    """Add ``next_text``, the text of the document with the next smaller id; after the smallest comes the largest.
+def _cuts_below(value: Column, cuts: list[int]) -> Column:
+    """How many of the ascending ``cuts`` are less than ``value``, by halving steps."""
+    steps = F.array(*(F.lit(1 << k) for k in reversed(range(len(cuts).bit_length()))))
+    table = F.lit(np.array(cuts, dtype=np.int64))
+    return F.aggregate(steps, F.lit(0), lambda at, step: F.when(F.try_element_at(table, at + step) < value, at + step).otherwise(at))
 
-    Ids are cut into ranges of bounded size by their quantiles. Each range also
-    receives the document that follows its last one, so no task orders them all.
+
+def in_order_groups(documents: DataFrame) -> DataFrame:
+    """Texts in ``group``s of neighbouring ids and bounded size, so that no task orders them all.
+
+    Each group also receives, with ``turn`` 1 instead of 0, the document that
+    follows its last one in descending order of ids; after the smallest id
+    comes the largest.
     """
     texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     groups = min(size // GROUP_BYTES + 1, GROUPS)
-    shares = F.array(*(F.lit(k / groups) for k in range(1, groups + 1)))
-    cuts = sorted(set(texts.agg(F.percentile_approx("doc_id", shares, F.lit(10_000))).first()[0] or []))
-    group = F.size(F.filter(F.array(*map(F.lit, cuts)), lambda cut: cut < F.col("doc_id"))) if cuts else F.lit(0)
-    placed = texts.withColumn("group", group).withColumn("turn", F.lit(0))
-    tops = sorted(tuple(row) for row in placed.groupBy("group").agg(F.max("doc_id")).collect())
-    if not tops:
-        return texts.withColumn("next_text", F.col("text"))
-    follows = F.create_map(*(F.lit(x) for (_, top), (g, _) in zip(tops, tops[1:] + tops[:1]) for x in (top, g)))
-    guests = texts.where(F.col("doc_id").isin([top for _, top in tops]))
-    guests = guests.withColumn("group", follows[F.col("doc_id")]).withColumn("turn", F.lit(1))
-    order = Window.partitionBy("group").orderBy("turn", F.desc("doc_id"), "text")
-    return placed.unionByName(guests).withColumn("next_text", F.lead("text").over(order)).where("turn = 0").select("doc_id", "text", "next_text")
+    shares = F.lit(np.arange(1, groups + 1) / groups)
+    cuts = sorted(set(texts.agg(F.percentile_approx("doc_id", shares, F.lit(max(10_000, 10 * groups)))).first()[0] or []))
+    placed = texts.withColumn("group", _cuts_below(F.col("doc_id"), cuts) if cuts else F.lit(0)).withColumn("turn", F.lit(0))
+    # One row for each group, so this window and the broadcast are bounded by GROUPS.
+    upwards = Window.orderBy("group")
+    tops = placed.groupBy("group").agg(F.max("doc_id").alias("doc_id"))
+    tops = tops.select("doc_id", F.coalesce(F.lead("group").over(upwards), F.first("group").over(upwards)).alias("group"))
+    guests = texts.join(F.broadcast(tops), "doc_id").withColumn("turn", F.lit(1))
+    return placed.unionByName(guests)
 
 
 def compare_with_edits(documents: DataFrame) -> DataFrame:
     """Fingerprints of every text and of an edit whose second half comes from the next document.
 
-    The edit replaces the last half of the characters, rounded down, by as many
-    first characters of the next text, or all of it. ``documents`` needs
-    ``doc_id`` (unique, not null) and ``text``; null counts as empty. Returns
-    ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint`` and the
-    likeness of the text to its edit (``near_edited``) and to the next text (``near_next``).
+    The next document is the one with the next smaller id; after the smallest
+    comes the largest. The edit replaces the last half of the characters, rounded
+    down, by as many first characters of the next text, or all of it.
+    ``documents`` needs ``doc_id`` (not null) and ``text``; null counts as empty.
+    Returns ``doc_id, n_chars, edited_sha256, fingerprint, edited_fingerprint``
+    and the likeness of the text to its edit (``near_edited``) and to the next
+    text (``near_next``), one row for each row of ``documents``.
+
+    Texts are shuffled once: all later steps stay within their group.
     """
+    order = Window.partitionBy("group").orderBy("turn", F.desc("doc_id"), "text")
+    rows = in_order_groups(documents).select("*", F.row_number().over(order).alias("place"), F.lead("text").over(order).alias("next_text"))
     length = F.char_length("text").cast("long")
     half = F.floor(length / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), (length - half).cast("int")), F.substring("next_text", F.lit(1), half))
-    rows = with_next_text(documents).select("doc_id", length.alias("n_chars"), "text", "next_text", edited.alias("edited"))
-    keys = ["doc_id", "n_chars", "edited_sha256"]
-    versions = rows.select(*keys[:2], F.sha2("edited", 256).alias("edited_sha256"), F.posexplode(F.array("text", "edited", "next_text")).alias("version", "text"))
+    keys = ["group", "turn", "place", "doc_id", "n_chars", "edited_sha256"]
+    rows = rows.select(*keys[:4], length.alias("n_chars"), "text", edited.alias("edited")).withColumn("edited_sha256", F.sha2("edited", 256))
+    versions = rows.select(*keys, F.posexplode(F.array("text", "edited")).alias("version", "text"))
     found = sketches(versions, [*keys, "version"]).groupBy(*keys).agg(F.array_sort(F.collect_list(F.struct("version", "lanes")))["lanes"].alias("lanes"))
-    own, edit, following = (F.col("lanes")[k] for k in range(3))
-    return found.select(
-        *keys,
-        fingerprint(own).alias("fingerprint"),
-        fingerprint(edit).alias("edited_fingerprint"),
-        likeness(own, edit).alias("near_edited"),
-        likeness(own, following).alias("near_next"),
+    own, edit = F.col("lanes")[0], F.get("lanes", F.lit(1))
+    compared = found.select(*keys, own.alias("own"), edit.alias("edit"), F.lead(own).over(Window.partitionBy("group").orderBy("place")).alias("following"))
+    return compared.where("turn = 0").select(
+        *keys[3:],
+        fingerprint(F.col("own")).alias("fingerprint"),
+        fingerprint(F.col("edit")).alias("edited_fingerprint"),
+        likeness(F.col("own"), F.col("edit")).alias("near_edited"),
+        likeness(F.col("own"), F.col("following")).alias("near_next"),
     )
 
 
