@@ -4,13 +4,14 @@ Two lines are within one word of each other exactly if leaving one word out of
 one of them, or of both at the same place, makes them equal. So every line emits
 a hashed key for each place, once with the word there left out and once with
 none left out, and lines that share a key are compared. As that is many keys,
-only lines that share a half with another line emit them: one changed word
-leaves a half as it was.
+a line emits only those that can matter: one changed word leaves a half as it
+was, so a line that shares a half with another one emits the places of the other half.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -44,7 +45,7 @@ def _numbered(text: np.ndarray) -> np.ndarray:
     return np.arange(len(text)) - first
 
 
-def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _list_lines(batches: Iterator[pa.RecordBatch], least_words: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
         for i, _, hashes, first, text in _line_words(batch.column("text")):
@@ -57,7 +58,8 @@ def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 tag = (longer * 2).astype(np.uint64)
                 halves += [mix(span_hashes(hashes, a, np.minimum(a + cut, b)) + tag), mix(span_hashes(hashes, np.maximum(b - longer + cut, a), b) + tag + np.uint64(1))]
             whole = span_hashes(hashes, a, b)
-            flat = pa.ListArray.from_arrays(np.arange(0, 4 * len(a) + 1, 4, dtype=np.int32), np.stack(halves, axis=1).ravel().view(np.int64))
+            paired = size + 1 >= least_words
+            flat = pa.ListArray.from_arrays(np.append(0, np.cumsum(4 * paired)).astype(np.int32), np.stack(halves, axis=1)[paired].ravel().view(np.int64))
             other = mix(span_hashes(mix(hashes), a, b))
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids[i:][text]), pa.array(_numbered(text)), pa.array(size), pa.array(whole.view(np.int64)), pa.array(other.view(np.int64)), flat],
@@ -66,30 +68,43 @@ def _list_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _fetch_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Word hashes of the asked lines."""
+    """Word hashes of the asked lines, and which of a line's four halves are ``shared``, one bit for each."""
     for batch in batches:
-        ids, asked = batch.column("doc_id").to_numpy(), batch.column("lines")
+        ids, asked = batch.column("doc_id").to_numpy(), batch.column("asked")
         for i, j, hashes, first, text in _line_words(batch.column("text")):
-            begin = np.searchsorted(text, np.arange(j - i))
-            rows = [(ids[i + t], k, hashes[first[begin[t] + k] : first[begin[t] + k + 1]].view(np.int64)) for t in range(j - i) for k in asked[i + t].as_py()]
-            if rows:
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.list_(pa.int64())))], ["doc_id", "line", "words"])
+            lists = asked.slice(i, j - i)
+            codes = lists.flatten().to_numpy()
+            row = np.searchsorted(text, np.repeat(np.arange(j - i), lists.value_lengths().to_numpy())) + (codes >> 2)
+            shared = np.zeros(len(text), dtype=np.int32)
+            np.bitwise_or.at(shared, row, (1 << (codes & 3)).astype(np.int32))
+            # Each slice stays small, however many lines were asked for.
+            for rows in np.array_split(np.flatnonzero(shared), max(1, len(row) // 5000)):
+                size = first[rows + 1] - first[rows]
+                word = np.repeat(first[rows] - np.cumsum(size) + size, size) + np.arange(size.sum())
+                lines = pa.ListArray.from_arrays(np.append(0, np.cumsum(size)).astype(np.int32), hashes[word].view(np.int64))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[i:][text[rows]]), pa.array(_numbered(text)[rows]), pa.array(shared[rows]), lines], ["doc_id", "line", "shared", "words"])
 
 
 def _variants(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keys of each line for every place outside a shared half."""
     for batch in batches:
         for start in range(0, batch.num_rows, 2000):
             part = batch.slice(start, 2000)
-            lists = part.column("words")
-            hashes = lists.flatten().to_numpy().view(np.uint64)
-            sizes = lists.value_lengths().to_numpy().astype(np.int64)
-            ends = np.cumsum(sizes)
-            row = np.repeat(np.arange(len(sizes)), sizes)
-            here, a, b = np.arange(len(row)), (ends - sizes)[row], ends[row]
-            left = span_hashes(hashes, a, here) * np.uint64(0x9E3779B97F4A7C15)
-            keys = np.concatenate([mix(left + span_hashes(hashes, here + 1, b)), mix(left + span_hashes(hashes, here, b)), mix(span_hashes(hashes, ends - sizes, ends) * np.uint64(0x9E3779B97F4A7C15) + span_hashes(hashes, ends, ends))])
-            at = pa.array(np.concatenate([row, row, np.arange(len(sizes))]))
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), part.column("doc_id").take(at), part.column("line").take(at)], ["variant", "doc_id", "line"])
+            hashes = part.column("words").flatten().to_numpy().view(np.uint64)
+            sizes = part.column("words").value_lengths().to_numpy().astype(np.int64)
+            begins = np.cumsum(sizes) - sizes
+            shared = part.column("shared").to_numpy()
+            for half in range(4):
+                # A shorter line leaves nothing out and has one more place, after its last word.
+                left_out, places = (1, sizes) if half < 2 else (0, sizes + 1)
+                low, high = (places // 2, places) if half % 2 == 0 else (0 * places, places // 2)
+                count = np.where(shared >> half & 1, high - low, 0)
+                row = np.repeat(np.arange(len(sizes)), count)
+                here = (begins + low - np.cumsum(count) + count)[row] + np.arange(len(row))
+                left = span_hashes(hashes, begins[row], here) * np.uint64(0x9E3779B97F4A7C15)
+                keys = mix(left + span_hashes(hashes, here + left_out, (begins + sizes)[row]))
+                at = pa.array(row)
+                yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), part.column("doc_id").take(at), part.column("line").take(at)], ["variant", "doc_id", "line"])
 
 
 def within_one_word(a: np.ndarray, b: np.ndarray) -> bool:
@@ -109,41 +124,46 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["doc_id", "line"]).filter(pa.array(near, pa.bool_()))
 
 
-def repeated_lines(documents: DataFrame) -> DataFrame:
+def repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Every line to drop: ``doc_id, line`` (from 0).
 
     A line goes if an earlier one, in order of ``doc_id`` and line, has the same
-    words or, from eight words on, all but one of them. Lines are judged on the
-    input. Blank lines and null texts have no words and stay.
+    words or, for a line of ``least_words`` or more, if one word changed, added
+    or left out turns one into the other. Lines are judged on the input. Blank
+    lines and null texts have no words and stay.
     """
     texts = documents.select("doc_id", "text")
-    lines = texts.mapInArrow(_list_lines, "doc_id long, line long, n_words long, key_a long, key_b long, halves array<long>")
+    listed = partial(_list_lines, least_words=least_words)
+    lines = texts.mapInArrow(listed, "doc_id long, line long, n_words long, key_a long, key_b long, halves array<long>")
     lines = written(lines.where("n_words > 0"), "lines")
     key = ["key_a", "key_b"]
-    first = written(lines.groupBy(*key).agg(F.min(F.struct("doc_id", "line")).alias("first")), "first_lines")
     own = F.struct("doc_id", "line")
-    firsts = lines.where(F.col("n_words") >= LEAST_WORDS).join(first, key).where(own == F.col("first"))
-    halves = written(firsts.select("doc_id", "line", F.explode("halves").alias("half")), "halves")
+    first = written(lines.groupBy(*key).agg(F.min(F.struct("doc_id", "line", "n_words", "halves")).alias("first")).select(*key, "first.*"), "first_lines")
+    halves = first.select("doc_id", "line", "n_words", F.posexplode("halves").alias("place", "half"))
+    # A line one word short of the least is compared only as the shorter one.
+    halves = halves.where((F.col("n_words") >= least_words) | (F.col("place") >= 2)).drop("n_words")
     shared = halves.groupBy("half").agg(F.count("*").alias("n")).where("n > 1")
-    asked = halves.join(shared, "half", "left_semi").groupBy("doc_id").agg(F.collect_set("line").alias("lines"))
-    compared = written(texts.join(asked, "doc_id").mapInArrow(_fetch_words, "doc_id long, line long, words array<long>"), "line_words")
+    asked = halves.join(shared, "half", "left_semi").groupBy("doc_id").agg(F.collect_list(F.col("line") * 4 + F.col("place")).alias("asked"))
+    compared = written(texts.join(asked, "doc_id").mapInArrow(_fetch_words, "doc_id long, line long, shared int, words array<long>"), "line_words")
 
     variants = compared.mapInArrow(_variants, "variant long, doc_id long, line long")
-    earliest = variants.groupBy("variant").agg(F.min(own).alias("earlier"), F.max(own).alias("last")).where("earlier < last").drop("last")
+    earliest = variants.groupBy("variant").agg(F.min(own).alias("earlier"))
     pairs = variants.join(earliest, "variant").where(own > F.col("earlier")).select("doc_id", "line", "earlier.*").toDF("doc_id", "line", "earlier_doc", "earlier_line").distinct()
+    compared = compared.drop("shared")
     other = compared.toDF("earlier_doc", "earlier_line", "earlier_words")
-    near = pairs.join(compared, ["doc_id", "line"]).join(other, ["earlier_doc", "earlier_line"]).mapInArrow(_verify, "doc_id long, line long").distinct()
-    near = near.select(own.alias("first"), F.lit(True).alias("near"))
-    dropped = first.join(near, "first", "left")
+    near = pairs.join(compared.where(F.size("words") >= least_words), ["doc_id", "line"]).join(other, ["earlier_doc", "earlier_line"])
+    near = near.mapInArrow(_verify, "doc_id long, line long").distinct().select(own.alias("first"), F.lit(True).alias("near"))
+    dropped = first.select(*key, own.alias("first")).join(near, "first", "left")
     return lines.join(dropped, key).where(F.col("near") | (own != F.col("first"))).select("doc_id", "line")
 
 
-def without_repeated_lines(documents: DataFrame) -> DataFrame:
+def without_repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
     """Texts without their repeated lines: ``doc_id, text, n_lines, n_removed``, one row per document."""
-    gone = repeated_lines(documents).groupBy("doc_id").agg(F.collect_set("line").alias("gone"))
+    gone = repeated_lines(documents, least_words).groupBy("doc_id").agg(F.collect_set("line").alias("gone"))
     lines = F.split(F.coalesce("text", F.lit("")), "\n")
     joined = documents.select("doc_id", lines.alias("lines")).join(gone, "doc_id", "left")
-    kept = F.when(F.col("gone").isNull(), F.col("lines")).otherwise(F.filter("lines", lambda _, k: ~F.array_contains("gone", k.cast("long"))))
+    stay = F.array_except(F.sequence(F.lit(0).cast("long"), F.size("lines").cast("long") - 1), "gone")
+    kept = F.when(F.col("gone").isNull(), F.col("lines")).otherwise(F.transform(stay, lambda k: F.get("lines", k.cast("int"))))
     return joined.select(
         "doc_id",
         F.array_join(kept, "\n").alias("text"),

@@ -76,3 +76,42 @@ def test_empty_tables(spark):
     empty = documents(spark, [])
     for operator in (remove_repeated_substrings, near_duplicate_groups, repeated_passages, without_repeated_lines):
         assert operator(empty).count() == 0
+
+
+def one_word_apart(a: list[str], b: list[str]) -> bool:
+    """By trying every place at which a word may be left out of either line."""
+    if len(a) == len(b):
+        return any(a[:k] + a[k + 1 :] == b[:k] + b[k + 1 :] for k in range(len(a)))
+    short, long = sorted((a, b), key=len)
+    return any(long[:k] + long[k + 1 :] == short for k in range(len(long)))
+
+
+def test_lines_match_brute_force(spark):
+    rng = random.Random(5)
+    bases, texts = [sentence(rng, n).split(" ") for n in (2, 4, 5, 6, 7, 9, 9, 12)], []
+    for _ in range(120):
+        lines = []
+        for _ in range(rng.randrange(5)):
+            line = list(rng.choice(bases))
+            for _ in range(rng.randrange(3)):
+                at = rng.randrange(len(line) + 1)
+                line[at : at + rng.randrange(2)] = rng.choice([[], ["new"], ["kan"]])
+            lines.append(" ".join(line))
+        texts.append("\n".join(lines))
+    for least in (5, 8):
+        seen, expected = [], {}
+        for doc_id, text in enumerate(texts):
+            kept = []
+            for line in text.split("\n"):
+                own = line.split()
+                if not own or own not in seen and not (len(own) >= least and any(len(x) >= least - 1 and abs(len(x) - len(own)) < 2 and one_word_apart(own, x) for x in seen)):
+                    kept.append(line)
+                seen.append(own)
+            expected[doc_id] = "\n".join(kept)
+        found = without_repeated_lines(documents(spark, list(enumerate(texts))), least).collect()
+        assert {r.doc_id: r.text for r in found} == expected
+
+
+def test_a_document_of_very_many_repeated_lines(spark):
+    found = without_repeated_lines(documents(spark, [(1, "same words\n" * 100_000 + "end")])).first()
+    assert (found.text, found.n_lines, found.n_removed) == ("same words\nend", 100_001, 99_999)
