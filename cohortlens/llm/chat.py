@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Turns summed in one step; longer conversations are added up block by block.
@@ -53,14 +53,23 @@ def maximal_conversations(conversations: DataFrame) -> DataFrame:
     return whole.groupBy(*_SUMS).agg(F.min("conv_id").alias("conv_id")).join(begun, _SUMS, "left_anti").select("conv_id", "n_turns")
 
 
+def escaped(text: Column) -> Column:
+    """Text in which no mark can begin or end: each ``<|`` and ``|>`` gets a backslash between its two characters.
+
+    One with backslashes there already gets one more, so taking one out of each gives the text back.
+    """
+    return F.regexp_replace(F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|"), r"\|(\\*)>", r"|\\$1>")
+
+
 def rendered_conversations(conversations: DataFrame) -> DataFrame:
     """One training text per maximal conversation: ``conv_id, n_turns, text``.
 
     Every turn is rendered as its role in a header line, its text and an end
-    mark. A null role is ``user``, a null text is empty.
+    mark. A null role is ``user``, a null text is empty. Marks inside a role or
+    text are escaped, so no turn can pass for the end of one or for another role.
     """
     turns = conversations.select("conv_id", "turn", "role", "text").distinct().join(maximal_conversations(conversations), "conv_id")
-    ordered = F.array_sort(F.collect_list(F.struct("turn", F.coalesce("role", F.lit("user")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))))
+    ordered = F.array_sort(F.collect_list(F.struct("turn", escaped(F.coalesce("role", F.lit("user"))).alias("role"), escaped(F.coalesce("text", F.lit(""))).alias("text"))))
     def piece(turn):
         return F.concat(F.lit("<|"), turn["role"], F.lit("|>\n"), turn["text"], F.lit("<|end|>\n"))
 

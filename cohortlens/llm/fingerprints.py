@@ -61,6 +61,20 @@ def sketches(texts: DataFrame, keys: list[str]) -> DataFrame:
     return whole.select(*keys, F.concat("wide", rest).alias("lanes"))
 
 
+def _lanewise(a: Column, b: Column, combine) -> Column:
+    return F.transform(F.zip_with(a, b, combine), lambda x, k: F.pmod(x, F.when(k < WIDE, 1 << 32).otherwise(1 << 16)))
+
+
+def with_passages(lanes: Column, added: Column) -> Column:
+    """Lanes of a text after the passages of another sketch are added to it."""
+    return _lanewise(lanes, added, lambda x, y: x + y)
+
+
+def without_passages(lanes: Column, deleted: Column) -> Column:
+    """Lanes of a text after passages that it holds are deleted, given their sketch."""
+    return _lanewise(lanes, deleted, lambda x, y: x - y)
+
+
 def fingerprint(lanes: Column) -> Column:
     """Lanes as lower-case hexadecimal digits: eight for each wide lane, four for each other."""
     wide = F.transform(F.slice(lanes, 1, WIDE), lambda x: F.lpad(F.hex(x), 8, "0"))
