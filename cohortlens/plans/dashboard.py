@@ -21,6 +21,7 @@ from cohortlens.plans.survival_jobs import FindingsInputs, LifetimeResults
 from cohortlens.session import run_folder
 from cohortlens.sources.sinks import read_written, write_table
 from cohortlens.sources.tables import read_table
+from cohortlens.sources.versions import commit, current_folder, last_commit, new_run
 
 
 def dashboard_refresh(
@@ -37,6 +38,8 @@ def dashboard_refresh(
 ) -> DataFrame:
     """Run the whole analysis and write every dashboard table under ``output_dir/dashboard``.
 
+    A rerun into the same folder replaces all tables at once when it is complete;
+    ``dashboard_table`` reads those of the last complete run.
     ``values`` selects segment values of ``segment_col`` (all by default).
     The same inputs and seed give the same tables.
     """
@@ -49,7 +52,9 @@ def dashboard_refresh(
         customers = segments.filter_segments(customers, segment_col, values, check_activity=False)
     # Laid out by customer once, as most results below group or order by it.
     panel = panel.repartition("customer_id").persist(StorageLevel.MEMORY_AND_DISK)
-    out = _Writer(spark, posixpath.join(output_dir, "dashboard"))
+    dashboard = posixpath.join(output_dir, "dashboard")
+    before, run = last_commit(spark, dashboard), new_run()
+    out = _Writer(spark, posixpath.join(dashboard, run))
 
     out.write("cohort_retention", retention.cohort_retention(panel))
     out.write("revenue_retention_by_cohort", retention.revenue_retention(panel, "cohort_month"))
@@ -90,9 +95,15 @@ def dashboard_refresh(
     out.write("lagging_segments", findings.lagging_segments(ranking, curve, summary))
     out.write("unreached_spotlight", findings.unreached_spotlight(summary, interval, resilience))
     panel.unpersist()
+    commit(spark, dashboard, before, [run])
     return ranking
 
 
+def dashboard_table(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
+    """A result table of the last complete refresh into ``output_dir``."""
+    return read_written(spark, current_folder(spark, posixpath.join(output_dir, "dashboard")), name)
+
+
 class _Writer:
     """Writes each result table and hands back the written copy, so later results reuse it."""
 

@@ -68,7 +68,7 @@ def test_batches_are_added_once_despite_crashes_and_replays(spark, tmp_path, mon
 def test_dashboard_writes_tables_and_matches_ranking(spark, data_root, out_dir):
     folder = str(data_root / "sf0.001")
     ranking = dashboard.dashboard_refresh(spark, folder, out_dir, replicates=50)
-    written = set(os.listdir(os.path.join(out_dir, "dashboard")))
+    written = set(os.listdir(versions.current_folder(spark, os.path.join(out_dir, "dashboard"))))
     assert {"cohort_retention", "payback_summary", "payback_interval", "segment_ltv", "ltv_to_cac",
             "payback_sensitivity", "payback_histogram", "kaplan_meier", "kaplan_meier_band",
             "segment_ranking", "lagging_segments", "unreached_spotlight"} <= written
@@ -76,3 +76,6 @@ def test_dashboard_writes_tables_and_matches_ranking(spark, data_root, out_dir):
     cols = ["rank", "segment", "avg_cac", "payback_month", "fit_confidence"]
     assert ranking.select(*cols).exceptAll(standalone.select(*cols)).count() == 0
     assert ranking.filter(F.col("pct_bootstrap_reached_payback").isNull()).count() == 0
+    dashboard.dashboard_refresh(spark, folder, out_dir, replicates=5, values=["partner"])
+    assert [r.segment for r in dashboard.dashboard_table(spark, out_dir, "segment_ranking").collect()] == ["partner"]
+    assert ranking.count() > 1
