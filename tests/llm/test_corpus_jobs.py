@@ -5,6 +5,7 @@ import os
 import random
 import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,9 @@ from cohortlens.llm.chat import rendered_conversations
 from cohortlens.llm.decontamination import leaked_items, least_distance, without_leaks
 from cohortlens.llm.fingerprints import compare_with_edits
 from cohortlens.llm.mixing import mixed_documents, planned_copies
+from cohortlens.llm.near_duplicates import near_duplicate_groups
 from cohortlens.llm.quality import quality_report
+from cohortlens.llm.storage import written
 from cohortlens.llm.token_files import (
     WordEncoder,
     framed,
@@ -221,6 +224,35 @@ def test_leaks_within_the_budget_are_found(spark):
     assert [r.doc_id for r in without_leaks(table, benchmark).collect()] == [2, 3, 4]
 
 
+def test_leaks_match_brute_force(spark):
+    rng = random.Random(7)
+    items = {k: sentence(rng, rng.randrange(3, 32)).split(" ") for k in range(20)}
+    texts = [(-1, None), (-2, "")]
+    for doc_id in range(80):
+        copy = list(items[rng.randrange(20)])
+        for _ in range(rng.randrange(7)):
+            at = rng.randrange(len(copy) + 1)
+            copy[at : at + rng.randrange(2)] = rng.choice([[], ["New"], ["kan", "x"]])
+        texts.append((doc_id, " ".join([sentence(rng, rng.randrange(1, 30)), *copy, sentence(rng, rng.randrange(1, 9))])))
+    expected = set()
+    for doc_id, text in texts:
+        for item_id, item in items.items():
+            found = folded_words(text)
+            row = [0] * (len(found) + 1)
+            for k, x in enumerate(item, 1):
+                new = [k]
+                for j, y in enumerate(found, 1):
+                    new.append(min(row[j - 1] + (x != y), row[j] + 1, new[-1] + 1))
+                row = new
+            if min(row) <= len(item) // 5 - 1:
+                expected.add((doc_id, item_id, min(row)))
+    benchmark = spark.createDataFrame([(k, " ".join(x)) for k, x in items.items()], "item_id long, text string")
+    assert len(expected) > 20
+    assert {tuple(r)[:3] for r in leaked_items(documents(spark, texts), benchmark).collect()} == expected
+    assert {r.doc_id for r in without_leaks(documents(spark, texts), benchmark).collect()} == {i for i, _ in texts} - {i for i, *_ in expected}
+    assert leaked_items(documents(spark, []), benchmark).count() == leaked_items(documents(spark, texts), benchmark.limit(0)).count() == 0
+
+
 def test_quality_on_held_out_documents(spark, data_root):
     found = quality_report(spark, str(data_root / "sf0.01"))
     labels = spark.read.parquet(str(data_root / "sf0.01" / "labels.parquet"))
@@ -228,6 +260,28 @@ def test_quality_on_held_out_documents(spark, data_root):
     assert sum(r.predicted == r.quality for r in held) / len(held) > 0.95
 
 
+def test_each_pipeline_stage_takes_effect(spark, data_root):
+    folder = str(data_root / "odd")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    benchmark = spark.read.parquet(f"{folder}/benchmark.parquet")
+    ids = {}
+    for name, stage in corpus_pipeline.STAGES:
+        before, docs = docs, written(stage(spark, docs, folder), "stage")
+        ids[name] = [r.doc_id for r in docs.select("doc_id").collect()]
+        if name != "token_files":
+            assert docs.columns == before.columns and docs.select("doc_id", "text").distinct().exceptAll(before.select("doc_id", "text").distinct()).count() == 0
+        if name == "near_duplicates":
+            assert near_duplicate_groups(docs).where("not kept").count() == 0
+            assert set(ids[name]) == {r.doc_id for r in near_duplicate_groups(before).where("kept").collect()}
+        if name == "decontamination":
+            leaked = {r.doc_id for r in leaked_items(before, benchmark).collect()}
+            assert leaked and set(ids[name]) == set(ids["near_duplicates"]) - leaked
+        if name == "source_mix":
+            rows_before, copies = Counter(ids["decontamination"]), Counter(ids[name])
+            assert all(copies[k] <= 3 * rows_before[k] for k in copies)
+    assert sorted(ids["token_files"]) == sorted(ids["source_mix"])
+
+
 def test_pipeline_runs_on_odd_rows(spark, data_root):
     folder = str(data_root / "odd")
     found = corpus_pipeline.run(spark, folder)
