@@ -10,7 +10,9 @@ functions make a candidate, and its two passages are compared shingle by shingle
 
 A window is joined with one earlier document, which may share no more with it than
 a common phrase. Runs that are in no passage after that are compared with every
-earlier document that has the same least hashes under two functions at once.
+earlier document that has the same least hashes under two functions at once. A run
+copied word for word from an earlier document is left out there: the first document
+that holds it stands for all.
 """
 
 from __future__ import annotations
@@ -180,15 +182,35 @@ def alike_runs(a: np.ndarray, b: np.ndarray, percent: int, least: int) -> list[t
     return [(int(part[0]), int(part[-1]) + least - 1) for part in parts if len(part)]
 
 
+def equal_runs(a: np.ndarray, b: np.ndarray, least: int) -> list[tuple[int, int]]:
+    """First and last shingle of the parts of ``a``, ``least`` shingles or longer, that stand in ``b`` as they are.
+
+    A shingle that ``b`` repeats counts at its first place only, so a part may come back shorter than it is.
+    """
+    if min(len(a), len(b)) < least:
+        return []
+    order = np.argsort(b, kind="stable")
+    place = order[np.minimum(np.searchsorted(b, a, sorter=order), len(b) - 1)]
+    place = np.where((b[place] == a) & (a > 0), place, -2)
+    edges = np.concatenate([[0], np.flatnonzero(np.diff(place) != 1) + 1, [len(a)]])
+    long = np.flatnonzero(np.diff(edges) >= max(least, 2))
+    return [(int(edges[k]), int(edges[k + 1]) - 1) for k in long]
+
+
 def _verify(percent: int, least_words: int):
+    width = least_words - SHINGLE + 1
+
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Passages alike, and with ``copied`` set the parts of them that are equal word for word."""
         for batch in batches:
             rows = []
             for doc, first, other, a, b in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "first", "other_id", "shingles", "other_shingles"))):
                 a, b = np.frombuffer(a, dtype=np.uint64), np.frombuffer(b, dtype=np.uint64)
-                rows += [(doc, first + low, first + high + SHINGLE, other) for low, high in alike_runs(a, b, percent, least_words - SHINGLE + 1)]
-            columns = zip(*rows) if rows else [[]] * 4
-            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "start_word", "end_word", "other_id"])
+                for copied, runs in enumerate((alike_runs(a, b, percent, width), equal_runs(a, b, width))):
+                    rows += [(doc, first + low, first + high + SHINGLE, other, copied) for low, high in runs]
+            columns = zip(*rows) if rows else [[]] * 5
+            names = ["doc_id", "start_word", "end_word", "other_id", "copied"]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names)
 
     return verify
 
@@ -197,25 +219,28 @@ def _pairs_of_least(least_words: int, buckets: int):
     width = least_words - SHINGLE + 1
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Stretches of runs with the same least hashes under two functions, packed by bucket of these; the last bit tells runs outside of ``covered``."""
+        """Stretches of runs with the same least hashes under two functions, packed by bucket of these; the last bit tells runs outside of ``covered``. Copied runs are left out."""
         for batch in batches:
             ids, covered = batch.column("doc_id").to_numpy(zero_copy_only=False), batch.column("covered").to_pylist()
             found = [np.zeros((3, 0), dtype=np.int64)]
             for i, j, runs, first in _text_shingles(batch.column("text")):
                 if len(runs) < width:
                     continue
-                depth = np.zeros(len(runs) + 1, dtype=np.int64)
+                depth = np.zeros((2, len(runs) + 1), dtype=np.int64)
                 for t in range(i, j):
                     for x in covered[t] or ():
-                        depth[first[t - i] + x["start_word"]] += 1
-                        depth[first[t - i] + x["end_word"] - least_words + 1] -= 1
-                uncovered = np.append(0, np.cumsum(np.cumsum(depth) == 0))
+                        depth[x["copied"], first[t - i] + x["start_word"]] += 1
+                        depth[x["copied"], first[t - i] + x["end_word"] - least_words + 1] -= 1
+                depth = np.cumsum(depth, axis=1)
+                uncovered = np.append(0, np.cumsum(depth[0] == 0))
+                copied = depth[1, : len(runs) - width + 1] > 0
+                edge = np.append(True, copied[1:] != copied[:-1])
                 least = [sliding_minimum(_placed(_hashed(runs, k)), width) for k in range(HASHES)]
                 changed = [np.append(True, x[1:] != x[:-1]) for x in least]
                 for number, (k, m) in enumerate(combinations(range(HASHES), 2)):
-                    begins = np.flatnonzero(changed[k] | changed[m])
+                    begins = np.flatnonzero(changed[k] | changed[m] | edge)
                     ends = np.append(begins[1:], len(least[k]))
-                    whole = least[k][begins] > 0
+                    whole = (least[k][begins] > 0) & ~copied[begins]
                     begins, ends = begins[whole], ends[whole]
                     key = mix(mix((least[k][begins] | _POSITION) + np.uint64(number)) + (least[m][begins] | _POSITION))
                     text = np.searchsorted(first, begins, "right") - 1
@@ -326,7 +351,7 @@ def _missed_passages(texts: DataFrame, found: DataFrame, least_words: int, perce
     """Passages outside of those ``found``, by comparison with every earlier document that may have them."""
     width = least_words - SHINGLE + 1
     buckets = size * HASHES // (least_words * BUCKET_RECORDS) + 1
-    covered = found.groupBy("doc_id").agg(F.collect_set(F.struct("start_word", "end_word")).alias("covered"))
+    covered = found.groupBy("doc_id").agg(F.collect_set(F.struct("start_word", "end_word", "copied")).alias("covered"))
     pairs = texts.join(covered, "doc_id", "left").mapInArrow(_pairs_of_least(least_words, buckets), "bucket long, records binary")
     stretches = pairs.groupBy("bucket").applyInArrow(_open_keys(width), "key long, doc_id long, first long, last long, open boolean")
     stretches = written(stretches, "stretches")
@@ -365,11 +390,11 @@ def repeated_passages(documents: DataFrame, least_words: int = 50, percent: int
     found = (
         candidates.join(passages, ["doc_id", "first", "last"])
         .join(others, ["other_id", "other_first", "other_last"])
-        .mapInArrow(_verify(percent, least_words), "doc_id long, start_word long, end_word long, other_id long")
+        .mapInArrow(_verify(percent, least_words), "doc_id long, start_word long, end_word long, other_id long, copied long")
         .distinct()
     )
     found = written(found, "found")
-    return found.unionByName(_missed_passages(texts, found, least_words, percent, size))
+    return found.where("copied = 0").drop("copied").unionByName(_missed_passages(texts, found, least_words, percent, size))
 
 
 def repeated_passages_report(spark, data_dir: str) -> DataFrame:
