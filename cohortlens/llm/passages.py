@@ -37,6 +37,8 @@ DRIFT = 16
 #: Runs with their shingles that one task compares, about.
 COMPARED_RECORDS = 20_000
 _POSITION = np.uint64((1 << 24) - 1)
+#: Runs that one stretch holds at most; a longer stretch is continued by another.
+STRETCH_RUNS = 1 << 20
 
 
 def _placed(hashes: np.ndarray) -> np.ndarray:
@@ -160,11 +162,12 @@ def _overlap(table: pa.Table) -> pa.Table:
 
 
 def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Shingles of the asked passages."""
+    """Half of the bits of each shingle of the asked passages, enough to tell apart those of two passages."""
     names = ["doc_id", "first", "last", "shingles"]
     for batch in batches:
         ids, asked = batch.column("doc_id").to_pylist(), batch.column("asked")
         for i, j, runs, first in _text_shingles(batch.column("text")):
+            runs = (runs >> np.uint64(32)).astype(np.uint32)
             for t in range(i, j):
                 text = runs[first[t - i] : first[t - i + 1]]
                 rows = [(ids[t], x["first"], x["last"], text[x["first"] : x["last"] + 1].tobytes()) for x in asked[t].as_py()]
@@ -205,7 +208,7 @@ def _verify(percent: int, least_words: int):
         for batch in batches:
             rows = []
             for doc, first, other, a, b in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "first", "other_id", "shingles", "other_shingles"))):
-                a, b = np.frombuffer(a, dtype=np.uint64), np.frombuffer(b, dtype=np.uint64)
+                a, b = np.frombuffer(a, dtype=np.uint32), np.frombuffer(b, dtype=np.uint32)
                 for copied, runs in enumerate((alike_runs(a, b, percent, width), equal_runs(a, b, width))):
                     rows += [(doc, first + low, first + high + SHINGLE, other, copied) for low, high in runs]
             columns = zip(*rows) if rows else [[]] * 5
@@ -235,8 +238,10 @@ def _pairs_of_least(least_words: int, buckets: int):
                 uncovered = np.append(0, np.cumsum(depth[0] == 0))
                 copied = depth[1, : len(runs) - width + 1] > 0
                 edge = np.append(True, copied[1:] != copied[:-1])
+                edge[::STRETCH_RUNS] = True
                 least = [sliding_minimum(_placed(_hashed(runs, k)), width) for k in range(HASHES)]
-                changed = [np.append(True, x[1:] != x[:-1]) for x in least]
+                # Only the hash counts, not its place: a phrase said over and over is one stretch.
+                changed = [np.append(True, x[1:] | _POSITION != x[:-1] | _POSITION) for x in least]
                 for number, (k, m) in enumerate(combinations(range(HASHES), 2)):
                     begins = np.flatnonzero(changed[k] | changed[m] | edge)
                     ends = np.append(begins[1:], len(least[k]))
@@ -244,7 +249,7 @@ def _pairs_of_least(least_words: int, buckets: int):
                     begins, ends = begins[whole], ends[whole]
                     key = mix(mix((least[k][begins] | _POSITION) + np.uint64(number)) + (least[m][begins] | _POSITION))
                     text = np.searchsorted(first, begins, "right") - 1
-                    place = (begins - first[text]) * width + ends - begins - 1
+                    place = (begins - first[text]) * STRETCH_RUNS + ends - begins - 1
                     found.append(np.stack([key.view(np.int64), ids[i:j][text], 2 * place + (uncovered[ends] > uncovered[begins])]))
             yield _packed(np.concatenate(found, axis=1), buckets)
 
@@ -262,7 +267,7 @@ def _open_keys(width: int):
             last = np.where(last > doc[starts], last, np.iinfo(np.int64).min)
             wanted = (doc <= spread(last, starts, len(key))) & spread(last > doc[starts], starts, len(key))
             key, doc, place = key[wanted], doc[wanted], place[wanted]
-        first, more = place // 2 // width, place // 2 % width
+        first, more = place // 2 // STRETCH_RUNS, place // 2 % STRETCH_RUNS
         return pa.table({"key": key, "doc_id": doc, "first": first, "last": first + more + width - 1, "open": place % 2 == 1})
 
     return stretches

@@ -2,9 +2,11 @@
 
 import random
 
+import numpy as np
+
 from cohortlens.llm.line_dedup import without_repeated_lines
 from cohortlens.llm.near_duplicates import near_duplicate_groups
-from cohortlens.llm.passages import repeated_passages
+from cohortlens.llm.passages import equal_runs, repeated_passages
 from cohortlens.llm.substring_dedup import remove_repeated_substrings
 from tests.llm.corpus import documents, folded_words, rows, sentence
 
@@ -50,6 +52,32 @@ def test_repeated_passages_are_found_and_others_left(spark):
     assert all(r.other_id < r.doc_id and r.end_word - r.start_word >= 50 for r in found)
 
 
+def test_equal_runs_are_the_longest_parts_that_another_row_holds():
+    rng = random.Random(31)
+    for _ in range(300):
+        b = rng.sample(range(1, 60), 40)
+        a = [rng.randint(1, 60) for _ in range(8)] + b[rng.randint(0, 20) :][: rng.randint(0, 20)] + [0, 0] + b[:7]
+        expected = []
+        for low in range(len(a)):
+            for high in range(low + 4, len(a)):
+                part = a[low : high + 1]
+                if any(b[k : k + len(part)] == part for k in range(len(b))):
+                    expected.append((low, high))
+        longest = [x for x in expected if not any(y != x and y[0] <= x[0] and x[1] <= y[1] for y in expected)]
+        assert equal_runs(np.array(a, dtype=np.uint32), np.array(b, dtype=np.uint32), 5) == longest
+
+
+def test_a_phrase_said_over_and_over_is_a_passage_of_every_later_text(spark):
+    rng = random.Random(37)
+    texts = [f"{sentence(rng, 30 + k)} {'over and ' * (40 + 300 * (k % 2))}{sentence(rng, 30)}" for k in range(12)]
+    found = repeated_passages(documents(spark, list(enumerate(texts)))).collect()
+    assert {row.doc_id for row in found} == set(range(1, 12))
+    assert all(row.other_id < row.doc_id for row in found)
+    for k in range(1, 12):
+        words = {w for row in found if row.doc_id == k for w in range(row.start_word, row.end_word)}
+        assert words >= set(range(30 + k, 30 + k + 80))
+
+
 def test_passages_of_common_phrases_are_found(spark):
     rng = random.Random(8)
     passage = sentence(rng, 60).split(" ")
