@@ -7,8 +7,8 @@ have equal anchors wherever they stand. Consecutive windows with one anchor
 form one suffix record, so about one byte in seventeen has a record.
 
 1. ``suffix_records`` cuts the texts into records.
-2. Sampled splitters range-partition the records by their leading bytes; each
-   bucket is sorted key by key, where a further key orders only what is still
+2. Sampled splitters range-partition the records by a hash of their leading
+   bytes, so equal leads always share a bucket; each bucket is sorted key by key, where a further key orders only what is still
    tied. A record whose windows all stand in an earlier document is settled.
 3. The few records that share only their leading bytes with an earlier
    document lie where a repeated passage begins or ends. Their bytes are
