@@ -10,9 +10,12 @@ form one suffix record, so about one byte in seventeen has a record.
 2. Sampled splitters range-partition the records by a hash of their leading
    bytes, so equal leads always share a bucket; each bucket is sorted key by key, where a further key orders only what is still
    tied. A record whose windows all stand in an earlier document is settled.
+   Leading bytes so common that they alone would fill a bucket are dealt by
+   content instead, after each batch of texts has settled its own repeats.
 3. The few records that share only their leading bytes with an earlier
    document lie where a repeated passage begins or ends. Their bytes are
-   fetched and their windows are sorted and compared one by one.
+   fetched and their windows are sorted and compared one by one. Where very
+   many records share their leading bytes, each window is dealt by its own hash.
 4. The covered bytes are cut out of each document.
 """
 
@@ -20,6 +23,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +48,11 @@ _POSITION = np.uint64((1 << 24) - 1)
 _BLOCK = 1 << 18
 #: Suffix records in a bucket, about; a task holds one bucket in memory.
 BUCKET_RECORDS = 500_000
+#: Records with equal leading bytes that one task compares; the windows of larger groups are dealt over many tasks.
+GROUP_RECORDS = 20_000
+#: Bytes of text, and records, that a task works on at once.
+_PIECE = 1 << 23
+_FETCHED = 1 << 15
 #: Texts whose suffixes choose the splitters between buckets.
 SAMPLED_TEXTS = 2_000
 
@@ -77,18 +86,51 @@ def suffix_records(data: np.ndarray, offsets: np.ndarray, length: int):
     return text, starts - offsets[text], counts, mix(lead[at]), content
 
 
-def _cut(length: int, splitters: np.ndarray):
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Slices of the batches with a bounded size of text, or one longer text."""
+    for batch in batches:
+        for i, j in blocks(text_bytes(batch.column("text"))[1], _PIECE):
+            yield batch.slice(i, j - i)
+
+
+@dataclass(frozen=True)
+class Buckets:
+    """How suffix records are dealt: by ranges of their lead hash, and the most common leads by content."""
+
+    splitters: np.ndarray
+    common: np.ndarray
+    common_buckets: int
+
+    @property
+    def ranges(self) -> int:
+        return len(self.splitters) + 1
+
+    def of(self, records: np.ndarray) -> np.ndarray:
+        """Bucket of each record of a batch; negative if the batch itself holds its content in an earlier document."""
+        bucket = np.searchsorted(self.splitters, records[0], "right").astype(np.int32)
+        rows = np.flatnonzero(np.isin(records[0], self.common)) if len(self.common) else []
+        if len(rows):
+            lead, content, doc = records[:3, rows]
+            bucket[rows] = self.ranges + (content.view(np.uint64) % np.uint64(self.common_buckets)).astype(np.int32)
+            order = np.lexsort((doc, content, lead))
+            same = group_starts(lead[order], content[order])
+            later = doc[order] > spread(doc[order][same], same, len(order))
+            bucket[rows[order[later]]] = -1 - int(mix(doc[:1].view(np.uint64))[0] >> np.uint64(34))
+        return bucket
+
+
+def _cut(length: int, buckets: Buckets):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Suffix records by bucket, packed: a row holds the records of one bucket from one batch of texts."""
-        for batch in batches:
+        """Suffix records by bucket, packed: a row holds the records of one bucket from one piece of a batch."""
+        for batch in _pieces(batches):
             data, offsets = text_bytes(batch.column("text"))
             ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
             found = []
             for i, j in blocks(offsets, _BLOCK):
                 text, start, count, lead, content = suffix_records(data[offsets[i] : offsets[j]], offsets[i : j + 1] - offsets[i], length)
                 found.append(np.stack([lead.view(np.int64), content.view(np.int64), ids[i:j][text], start * 64 + count]))
-            records = np.concatenate(found, axis=1) if found else np.zeros((4, 0), dtype=np.int64)
-            bucket = np.searchsorted(splitters, records[0], "right").astype(np.int32)
+            records = np.concatenate(found, axis=1)
+            bucket = buckets.of(records)
             order = np.argsort(bucket, kind="stable")
             records, bucket = records[:, order], bucket[order]
             starts = group_starts(bucket)
@@ -98,8 +140,8 @@ def _cut(length: int, splitters: np.ndarray):
     return cut
 
 
-def _sampled_splitters(texts: DataFrame, length: int) -> np.ndarray:
-    """Leading hashes that divide the suffixes into buckets of about ``BUCKET_RECORDS``, from a sample of the texts."""
+def _sampled_buckets(texts: DataFrame, length: int) -> Buckets:
+    """Buckets of about ``BUCKET_RECORDS`` suffixes, from a sample of the texts."""
     size, count = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count("*")).first()
     buckets = max(1, round(size / (length - LEAD + 1) * 2 / BUCKET_RECORDS))
 
@@ -113,7 +155,9 @@ def _sampled_splitters(texts: DataFrame, length: int) -> np.ndarray:
     sample = texts.sample(min(1.0, SAMPLED_TEXTS / max(count, 1)), seed=7).mapInArrow(leads, "lead long")
     shares = [k / buckets for k in range(1, buckets)]
     found = sample.agg(F.percentile_approx("lead", F.array(*map(F.lit, shares)), F.lit(10_000))).first()[0] if shares else []
-    return np.unique(np.array(found or [], dtype=np.int64))
+    splitters, times = np.unique(np.array(found or [], dtype=np.int64), return_counts=True)
+    # A splitter that comes twice is a lead with at least a whole bucket of records.
+    return Buckets(splitters, splitters[times > 1], int(times[times > 1].sum()))
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
@@ -132,50 +176,79 @@ def _whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Ta
         yield pa.Table.from_batches(held)
 
 
-def _settle(table: pa.Table) -> pa.Table:
-    """Sort the suffixes of one bucket; tell covered ones from those to compare in full.
-
-    ``lead`` comes back null for a covered record. Of the others only the first
-    document with each content is returned, as it stands for the later ones.
-    """
-    parts = [np.frombuffer(x.as_buffer(), dtype=np.int64).reshape(4, -1) for x in table.column("records")]
-    lead, content, doc, windows = np.concatenate(parts, axis=1)
-    order = np.argsort(lead)
-    starts = group_starts(lead[order])
-    order = order[spread(np.diff(np.append(starts, len(order))) > 1, starts, len(order))]
-    lead, content, doc, windows = (x[order] for x in (lead, content, doc, windows))
-    order = multikey_order([lead, content, doc])
-    lead, content, doc, windows = (x[order] for x in (lead, content, doc, windows))
-    if len(doc):
+def _settle(ranges: int, group_records: int):
+    def settle(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        """Sort the suffixes of one bucket; tell covered ones from those to compare in full.
+
+        ``lead`` comes back null for a covered record. Of the others only the first
+        document with each content is returned, as it stands for the later ones;
+        ``common`` says that too many share their lead for one task.
+        """
+        bucket = key[0].as_py()
+        parts = [np.frombuffer(x.as_buffer(), dtype=np.int64).reshape(4, -1) for x in table.column("records")]
+        lead, content, doc, windows = np.concatenate(parts, axis=1)
+        if bucket < 0:
+            every = np.ones(len(doc), dtype=bool)
+            return _marks(doc, windows, lead, every, ~every)
+        if bucket < ranges:
+            order = np.argsort(lead)
+            starts = group_starts(lead[order])
+            order = order[spread(np.diff(np.append(starts, len(order))) > 1, starts, len(order))]
+            lead, content, doc, windows = (x[order] for x in (lead, content, doc, windows))
+        order = multikey_order([lead, content, doc])
+        lead, content, doc, windows = (x[order] for x in (lead, content, doc, windows))
+        if not len(doc):
+            none = np.zeros(0, dtype=bool)
+            return _marks(doc, windows, lead, none, none)
         same, group = group_starts(lead, content), group_starts(lead)
         covered = doc > spread(doc[same], same, len(doc))
-        differ = [np.minimum.reduceat(x, group) != np.maximum.reduceat(x, group) for x in (content, doc)]
-        kept = covered | spread(differ[0] & differ[1], group, len(doc))
-    else:
-        covered = kept = np.zeros(0, dtype=bool)
-    return pa.table({"doc_id": doc[kept], "windows": windows[kept], "lead": pa.array(lead[kept], mask=covered[kept])})
+        if bucket < ranges:
+            differ = [np.minimum.reduceat(x, group) != np.maximum.reduceat(x, group) for x in (content, doc)]
+            kept = covered | spread(differ[0] & differ[1], group, len(doc))
+            common = spread(np.add.reduceat(~covered, group, dtype=np.int64) > group_records, group, len(doc))
+        else:
+            # Other contents with this lead lie in other buckets.
+            kept = common = np.ones(len(doc), dtype=bool)
+        return _marks(*(x[kept] for x in (doc, windows, lead, covered, common)))
+
+    return settle
+
+
+def _marks(doc: np.ndarray, windows: np.ndarray, lead: np.ndarray, covered: np.ndarray, common: np.ndarray) -> pa.Table:
+    return pa.table({"doc_id": doc, "windows": windows, "lead": pa.array(lead, mask=covered), "common": common})
 
 
 def _fetch(length: int):
     def fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The bytes of the records to compare in full."""
-        for batch in batches:
+        """The bytes of the records to compare in full; a record with a common lead comes as single windows, led by their hash."""
+        for batch in _pieces(batches):
             data, offsets = text_bytes(batch.column("text"))
-            asked = batch.column("asked")
-            rows = np.repeat(np.arange(len(asked)), np.diff(asked.offsets.to_numpy()))
+            asked, ids = batch.column("asked"), batch.column("doc_id").to_numpy()
+            every = np.repeat(np.arange(len(asked)), np.diff(asked.offsets.to_numpy()))
             fields = asked.flatten()
-            windows, lead = fields.field("windows").to_numpy(), fields.field("lead")
-            starts = offsets[rows] + windows // 64
-            sizes = windows % 64 - 1 + length
-            ends = np.cumsum(sizes)
-            places = np.arange(ends[-1] if len(ends) else 0) + np.repeat(starts - (ends - sizes), sizes)
-            content = pa.Array.from_buffers(
-                pa.large_binary(), len(rows), [None, pa.py_buffer(np.append(0, ends).astype(np.int64)), pa.py_buffer(data[places])]
-            )
-            yield pa.RecordBatch.from_arrays(
-                [lead, batch.column("doc_id").take(pa.array(rows)), pa.array(windows), content.cast(pa.binary())],
-                ["lead", "doc_id", "windows", "content"],
-            )
+            columns = [every, *(fields.field(c).to_numpy(zero_copy_only=False) for c in ("windows", "lead", "common"))]
+            for at in range(0, len(every), _FETCHED):
+                rows, windows, lead, common = (x[at : at + _FETCHED] for x in columns)
+                if common.any():
+                    times = np.where(common, windows % 64, 1)
+                    number = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+                    rows, windows, lead, common = (np.repeat(x, times) for x in (rows, windows, lead, common))
+                    windows = np.where(common, (windows // 64 + number) * 64 + 1, windows)
+                    first = (offsets[rows] + windows // 64)[common]
+                    lead[common] = byte_span_hashes(data, first, first + length).view(np.int64)
+                for k in range(0, len(rows), _FETCHED):
+                    part = slice(k, k + _FETCHED)
+                    starts = offsets[rows[part]] + windows[part] // 64
+                    sizes = windows[part] % 64 - 1 + length
+                    ends = np.cumsum(sizes)
+                    places = np.arange(ends[-1]) + np.repeat(starts - (ends - sizes), sizes)
+                    content = pa.Array.from_buffers(
+                        pa.binary(), len(starts), [None, pa.py_buffer(np.append(0, ends).astype(np.int32)), pa.py_buffer(data[places])]
+                    )
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(lead[part]), pa.array(ids[rows[part]]), pa.array(windows[part]), content],
+                        ["lead", "doc_id", "windows", "content"],
+                    )
 
     return fetch
 
@@ -212,7 +285,7 @@ def _compare(length: int):
 
 def _remove(length: int):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _pieces(batches):
             data, offsets = text_bytes(batch.column("text"))
             found = [batch.column(c) for c in ("covered", "compared")]
             out = []
@@ -253,9 +326,12 @@ def remove_repeated_substrings(documents: DataFrame, length: int = 50) -> DataFr
     if not LEAD < length <= LEAD + 46:
         raise ValueError(f"length must be from {LEAD + 1} to {LEAD + 46} bytes")
     texts = documents.select("doc_id", "text")
-    records = texts.mapInArrow(_cut(length, _sampled_splitters(texts, length)), "bucket int, records binary")
-    marks = written(records.groupBy("bucket").applyInArrow(_settle, "doc_id long, windows long, lead long"), "suffixes")
-    asked = marks.where("lead is not null").groupBy("doc_id").agg(F.collect_list(F.struct("windows", "lead")).alias("asked"))
+    buckets = _sampled_buckets(texts, length)
+    records = texts.mapInArrow(_cut(length, buckets), "bucket int, records binary")
+    settle = _settle(buckets.ranges, GROUP_RECORDS)
+    settled = records.groupBy("bucket").applyInArrow(settle, "doc_id long, windows long, lead long, common boolean")
+    marks = written(settled, "suffixes")
+    asked = marks.where("lead is not null").groupBy("doc_id").agg(F.collect_list(F.struct("windows", "lead", "common")).alias("asked"))
     compared = (
         texts.join(asked, "doc_id")
         .mapInArrow(_fetch(length), "lead long, doc_id long, windows long, content binary")

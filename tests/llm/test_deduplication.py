@@ -3,7 +3,10 @@
 import random
 
 import numpy as np
+import pyarrow as pa
+import pytest
 
+from cohortlens.llm import substring_dedup
 from cohortlens.llm.line_dedup import without_repeated_lines
 from cohortlens.llm.near_duplicates import near_duplicate_groups
 from cohortlens.llm.passages import equal_runs, repeated_passages
@@ -24,6 +27,42 @@ def test_substrings_match_brute_force(spark):
     assert all(r.n_removed == sum(x.end - x.start for x in r.removed) == r.n_bytes - len(r.kept) for r in found)
 
 
+@pytest.mark.parametrize("group_records", [0, 20_000])
+def test_a_phrase_in_every_text_is_dealt_over_many_tasks(spark, monkeypatch, group_records):
+    """Made-up texts that all hold one phrase, with the same or other words around it."""
+    rng = random.Random(8)
+    phrase, texts = sentence(rng, 12), []
+    for k in range(300):
+        around = [sentence(rng, 3), sentence(rng, 4)] if k % 3 else ["before it", "after it"]
+        texts.append(f"{around[0]} {phrase} {around[1]}")
+    seen, expected = set(), {}
+    for doc_id, text in enumerate(texts):
+        data = text.encode()
+        gone = {k for p in range(len(data) - 49) if data[p : p + 50] in seen for k in range(p, p + 50)}
+        seen |= {data[p : p + 50] for p in range(len(data) - 49)}
+        expected[doc_id] = bytes(b for k, b in enumerate(data) if k not in gone)
+    monkeypatch.setattr(substring_dedup, "BUCKET_RECORDS", 100)
+    monkeypatch.setattr(substring_dedup, "GROUP_RECORDS", group_records)
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: bytes(r.kept) for r in remove_repeated_substrings(documents).collect()} == expected
+
+    buckets = substring_dedup._sampled_buckets(documents, 50)
+    assert len(buckets.common)
+    lead, content, doc = np.full(900, buckets.common[0]), np.arange(900) % 300, np.arange(900)
+    dealt = buckets.of(np.stack([lead, content, doc, doc]))
+    assert (dealt[:300] >= buckets.ranges).all() and (dealt[300:] < 0).all()
+
+
+def test_bytes_to_compare_are_fetched_in_bounded_pieces():
+    text = "".join(map(str, range(20_000)))
+    windows = [{"windows": k * 64 + 30, "lead": k, "common": False} for k in range(80_000)]
+    batch = pa.RecordBatch.from_pylist([{"doc_id": 1, "text": text, "asked": windows}])
+    fetched = list(substring_dedup._fetch(50)(iter([batch])))
+    assert max(x.num_rows for x in fetched) <= 1 << 15
+    found = [x for part in fetched for x in part.column("content").to_pylist()]
+    assert found == [text[k : k + 79].encode() for k in range(80_000)]
+
+
 def test_near_duplicates_match_brute_force(spark):
     sets = {}
     for doc_id, text in rows():
