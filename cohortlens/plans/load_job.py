@@ -7,7 +7,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens import defaults
-from cohortlens.operators.panel import check_revenue_model, customer_panel, latest_month
+from cohortlens.operators.panel import check_revenue_model, customer_panel, latest_month, panel_partitions
 from cohortlens.session import run_folder
 from cohortlens.sources import validation
 from cohortlens.sources.accounts import load_customers
@@ -58,7 +58,9 @@ def build_dataset(
     }
     customers = read_written(spark, root, "customers")
     events = read_written(spark, root, "events")
-    panel = customer_panel(customers, events, revenue_model, reactivation_window, latest_month(events))
+    panel = customer_panel(
+        customers, events, revenue_model, reactivation_window, latest_month(events), panel_partitions(customers)
+    )
     counts["panel"] = write_table(panel, root, "panel")
     commit(spark, dataset, before, [run])
     return counts_frame(spark, [(name, counts[name]) for name in TABLES])
