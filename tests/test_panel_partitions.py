@@ -8,6 +8,7 @@ from cohortlens.plans import analysis, inputs
 JOBS = [
     analysis.mrr_movements_job,
     analysis.revenue_retention_by_segment_job,
+    analysis.revenue_retention_observed_base_job,
 ]
 
 
