@@ -79,6 +79,10 @@ class BucketedTables:
     def bucket(self) -> Column:
         return F.pmod(F.xxhash64(F.col(self.key).cast("string")), F.lit(self.buckets)).cast("int")
 
+    def dealt(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their ``bucket``, each bucket in a task of its own."""
+        return rows.withColumn("bucket", self.bucket()).repartitionById(self.buckets, "bucket")
+
     def touched(self, *incoming: DataFrame) -> list[int]:
         """Buckets that hold a key of the given rows."""
         found = set()
@@ -105,13 +109,16 @@ class BucketedTables:
         return stored.parquet(*(posixpath.join(base, f"run={run}") for run in parts)).where(live).drop("run", "bucket")
 
     def replace(self, tables: dict[str, DataFrame], buckets: list[int], **info) -> None:
-        """Write the whole new content of the given buckets and commit it with ``info``."""
+        """Write the whole new content of the given buckets and commit it with ``info``.
+
+        Tables made from ``dealt`` rows keep their ``bucket`` and are written as they lie; others are dealt here.
+        """
         run = new_run()
         schemas = dict(self.last.info.get("schemas", {}))
         for name, table in tables.items():
-            schemas[name] = json.loads(table.schema.json())
+            schemas[name] = json.loads(table.drop("bucket").schema.json())
             # One file for each bucket.
-            rows = table.withColumn("bucket", self.bucket()).repartition("bucket")
+            rows = table if "bucket" in table.columns else self.dealt(table)
             rows.write.partitionBy("bucket").parquet(posixpath.join(self.root, name, f"run={run}"))
         runs = list(self.last.runs) or [None] * self.buckets
         for bucket in buckets:

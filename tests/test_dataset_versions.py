@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens.plans import analysis, load_job
 from cohortlens.sources.csv_tables import load_dataset
@@ -111,6 +112,13 @@ def test_only_touched_buckets_are_rewritten(spark, out_dir):
     assert last_commit(spark, f"{out_dir}/none").number == -1
 
 
+def test_a_task_holds_one_bucket(spark, out_dir):
+    rows = spark.createDataFrame([(str(k), k) for k in range(200)], "customer_id string, n int")
+    store = BucketedTables(spark, out_dir, buckets=16)
+    tasks = store.dealt(rows).select("bucket", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len(tasks) == len({r.bucket for r in tasks}) == len({r.task for r in tasks}) == 16
+
+
 def test_ranges_and_segment_columns_of_jobs(spark, data_root):
     folder = str(data_root / "sf0.001")
     with pytest.raises(ValueError):
