@@ -49,12 +49,13 @@ def _run(stream_writer, checkpoint: str, max_batches: int | None):
 
 
 def merge_batch(
-    batch: DataFrame, batch_id: int, table_dir: str, name: str, merge: Callable[[DataFrame], DataFrame], stream: str, buckets: int
+    batch: DataFrame, batch_id: int, table_dir: str, name: str, merge: Callable[..., DataFrame], stream: str, buckets: int
 ) -> None:
     """Merge one batch into the stored rows of the buckets it touches.
 
     ``merge`` reduces stored and new rows, which have the same columns, to one row
-    per key. ``stream`` names the stream by its checkpoint: batch numbers only count
+    per key. It is also given the column by which the rows are dealt over the tasks, to
+    group by and keep, so that the stored rows are shuffled and sorted only once. ``stream`` names the stream by its checkpoint: batch numbers only count
     within one, so a table refuses a second stream.
     """
     store = BucketedTables(batch.sparkSession, table_dir, buckets=buckets)
@@ -65,15 +66,20 @@ def merge_batch(
     incoming = merge(batch).persist()
     touched = store.touched(incoming)
     stored = store.read(name, touched)
-    merged = merge(stored.unionByName(incoming)) if stored is not None else incoming
+    merged = merge(store.dealt(stored.unionByName(incoming)), "bucket") if stored is not None else incoming
     store.replace({name: merged}, touched, stream=stream, batch=batch_id)
     incoming.unpersist()
 
 
-def _latest_arrival(rows: DataFrame) -> DataFrame:
+def _latest_arrival(rows: DataFrame, *dealt_by: str) -> DataFrame:
     """One row per customer and month: the latest arrival, then the larger amount, a null amount last."""
-    winner = F.max(F.struct("loaded_at", F.col("mrr").isNotNull().alias("known"), "mrr")).alias("_w")
-    return rows.groupBy("customer_id", "month").agg(winner).select("customer_id", "month", "_w.mrr", "_w.loaded_at")
+    key = [*dealt_by, "customer_id", "month"]
+    # Two steps over plain columns, which Spark aggregates by hash; the maximum of a struct needs two sorts.
+    largest = rows.groupBy(*key, "loaded_at").agg(F.max("mrr").alias("mrr"))
+    latest = F.max("loaded_at")
+    # An unknown arrival time counts as the earliest.
+    mrr = F.when(latest.isNull(), F.max("mrr")).otherwise(F.max_by("mrr", "loaded_at"))
+    return largest.groupBy(*key).agg(mrr.alias("mrr"), latest.alias("loaded_at"))
 
 
 def upsert_revenue_events(
@@ -137,9 +143,9 @@ def cleaned_lines(spark: SparkSession, lines_dir: str) -> DataFrame:
     return spark.read.parquet(lines_dir).drop("batch_id")
 
 
-def _net_revenue(rows: DataFrame) -> DataFrame:
+def _net_revenue(rows: DataFrame, *dealt_by: str) -> DataFrame:
     """Exact net amount per customer and month."""
-    return rows.groupBy("customer_id", "month").agg(F.sum("net").cast("decimal(38,6)").alias("net"))
+    return rows.groupBy(*dealt_by, "customer_id", "month").agg(F.sum("net").cast("decimal(38,6)").alias("net"))
 
 
 def running_monthly_revenue(

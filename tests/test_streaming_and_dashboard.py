@@ -43,6 +43,20 @@ def test_upsert_applies_latest_arrival_across_restart(spark, tmp_path):
         feeds.upsert_revenue_events(spark, files, table, str(tmp_path / "other"))
 
 
+def test_latest_arrivals_are_merged_without_sorting(spark):
+    # Amounts and arrival times made up for the test.
+    def ts(day):
+        return dt.datetime(2024, 1, day)
+
+    month = dt.date(2024, 1, 1)
+    rows = [("a", month, 5.0, ts(3)), ("a", month, None, ts(4)), ("b", month, 1.0, ts(2)), ("b", month, 2.0, ts(2)),
+            ("c", month, 7.0, None), ("d", month, 9.0, None), ("d", month, 3.0, ts(1))]
+    merged = feeds._latest_arrival(spark.createDataFrame(rows, "customer_id string, month date, mrr double, loaded_at timestamp_ntz"))
+    assert {tuple(r) for r in merged.collect()} == {
+        ("a", month, None, ts(4)), ("b", month, 2.0, ts(2)), ("c", month, 7.0, None), ("d", month, 3.0, ts(1))}
+    assert "Sort" not in merged._jdf.queryExecution().executedPlan().toString()
+
+
 def test_batches_are_added_once_despite_crashes_and_replays(spark, tmp_path, monkeypatch):
     # Amounts made up for the test.
     def rows(*found):
