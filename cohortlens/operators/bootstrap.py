@@ -111,23 +111,25 @@ def customer_margin_deltas(panel: DataFrame) -> DataFrame:
         F.col("mrr").cast("double").alias("mrr"),
         (F.col("mrr") - F.coalesce(F.lag("mrr").over(by_t), F.lit(0.0))).alias("_d"),
         F.sum("mrr").over(running).alias("_cum"),
-        F.max("tenure_month").over(Window.partitionBy("customer_id")).alias("_last"),
+        F.max("tenure_month").over(by_t.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_last"),
     )
-    changes = rows.filter((F.col("_d") != 0) | (F.col("tenure_month") == 0)).select(
-        "customer_id",
+    changed = (F.col("_d") != 0) | (F.col("tenure_month") == 0)
+    leaves = F.col("tenure_month") == F.col("_last")
+    change = F.struct(
         F.col("tenure_month").alias("t"),
         F.col("_d").alias("d_slope"),
         (F.col("_d") * (F.lit(1) - F.col("tenure_month"))).alias("d_intercept"),
         F.when(F.col("tenure_month") == 0, F.lit(1.0)).otherwise(F.lit(0.0)).alias("d_count"),
     )
-    exits = rows.filter(F.col("tenure_month") == F.col("_last")).select(
-        "customer_id",
+    exit_ = F.struct(
         (F.col("tenure_month") + 1).alias("t"),
         (-F.col("mrr")).alias("d_slope"),
         (-(F.col("_cum") - F.col("mrr") * F.col("tenure_month"))).alias("d_intercept"),
         F.lit(-1.0).alias("d_count"),
     )
-    return changes.unionByName(exits)
+    # Both kinds of points come from one pass over the panel, and only from the few rows that have any.
+    points = F.array_compact(F.array(F.when(changed, change), F.when(leaves, exit_)))
+    return rows.filter(changed | leaves).select("customer_id", F.inline(points))
 
 
 def replicate_curves(
@@ -162,28 +164,32 @@ def replicate_curves(
     points = customer_margin_deltas(panel).unionByName(cac_points)
     sums = resampled_sums(points, members.select("customer_id", "segment"), replicates, seed)
     sums = sums.withColumnsRenamed({"d_slope": "_s", "d_intercept": "_i", "d_count": "_c"})
-    # Per replicate: mean CAC from the t = -1 points; last observed tenure is one before the last exit.
+    # Per replicate: mean CAC from the t = -1 points; last observed tenure is one before the last exit. The other
+    # points are looked up in a map by tenure, so that the resample is computed once.
     per_rep = sums.groupBy("segment", "replicate").agg(
         F.try_divide(F.max(F.when(F.col("t") == -1, F.col("_s"))), F.max(F.when(F.col("t") == -1, F.col("_i")))).alias(
             "rep_cac"
         ),
         (F.max("t") - 1).alias("_top"),
+        F.map_from_entries(
+            F.collect_list(F.when(F.col("t") >= 0, F.struct("t", F.struct("_s", "_i", "_c").alias("sums"))))
+        ).alias("_at"),
     )
     spine = per_rep.filter(F.col("_top") >= 0).join(sizes, "segment").select(
-        "segment", "replicate", "rep_cac", "_n", F.explode(F.sequence(F.lit(0), F.col("_top"))).alias("t")
-    )
+        "segment", "replicate", "rep_cac", "_n", "_at", F.explode(F.sequence(F.lit(0), F.col("_top"))).alias("t")
+    ).withColumn("_at", F.try_element_at("_at", "t"))
     running = Window.partitionBy("segment", "replicate").orderBy("t").rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
-    dense = spine.join(sums.filter(F.col("t") >= 0), ["segment", "replicate", "t"], "left").select(
+    dense = spine.select(
         "segment",
         "replicate",
         "t",
         "rep_cac",
         "_n",
-        F.sum(F.coalesce("_s", F.lit(0.0))).over(running).alias("_slope"),
-        F.sum(F.coalesce("_i", F.lit(0.0))).over(running).alias("_icpt"),
-        F.sum(F.coalesce("_c", F.lit(0.0))).over(running).alias("_obs"),
+        F.sum(F.coalesce("_at._s", F.lit(0.0))).over(running).alias("_slope"),
+        F.sum(F.coalesce("_at._i", F.lit(0.0))).over(running).alias("_icpt"),
+        F.sum(F.coalesce("_at._c", F.lit(0.0))).over(running).alias("_obs"),
     )
     margin = F.lit(float(gross_margin)) * (F.col("_slope") * F.col("t") + F.col("_icpt")) / F.col("_obs")
     return dense.filter(F.col("_obs") > 0.5).select(

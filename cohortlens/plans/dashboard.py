@@ -15,7 +15,8 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens import defaults
-from cohortlens.operators import bootstrap, findings, retention, scenarios, segments, survival
+from cohortlens.operators import bootstrap, findings, lifetime, payback, retention, scenarios, segments, survival
+from cohortlens.operators.panel import panel_partitions
 from cohortlens.plans.load_job import build_dataset, dataset_tables
 from cohortlens.plans.survival_jobs import FindingsInputs, LifetimeResults
 from cohortlens.session import run_folder
@@ -50,37 +51,36 @@ def dashboard_refresh(
     if values is not None:
         panel = segments.filter_segments(panel, segment_col, values)
         customers = segments.filter_segments(customers, segment_col, values, check_activity=False)
-    # Laid out by customer once, as most results below group or order by it.
-    panel = panel.repartition("customer_id").persist(StorageLevel.MEMORY_AND_DISK)
+    panel = _by_customer(panel, segment_col, panel_partitions(tables["customers"])).persist(StorageLevel.MEMORY_AND_DISK)
     dashboard = posixpath.join(output_dir, "dashboard")
     before, run = last_commit(spark, dashboard), new_run()
     out = _Writer(spark, posixpath.join(dashboard, run))
 
     out.write("cohort_retention", retention.cohort_retention(panel))
-    out.write("revenue_retention_by_cohort", retention.revenue_retention(panel, "cohort_month"))
-    out.write("revenue_retention_by_segment", retention.revenue_retention(panel, segment_col))
-    out.write("revenue_retention_pooled", retention.revenue_retention(panel, None))
+    revenue = retention.revenue_sums(panel, *dict.fromkeys(["cohort_month", segment_col])).persist()
+    for name, group in (("by_cohort", "cohort_month"), ("by_segment", segment_col), ("pooled", None)):
+        out.write(f"revenue_retention_{name}", retention.revenue_retention(revenue, group, summed=True))
+    revenue.unpersist()
 
+    curve = out.write("payback_curve", payback.payback_curve(panel, customers, gross_margin, segment_col))
+    durations = survival.customer_durations(panel, segment_col).persist(StorageLevel.MEMORY_AND_DISK)
     f = FindingsInputs(customers, panel, read_table(spark, data_dir, "what_if_scenarios"), replicates, seed,
-                       segment_col, gross_margin)
+                       segment_col, gross_margin, curve, durations)
     curves = f.replicate_curves.persist(StorageLevel.MEMORY_AND_DISK)
     summary = out.write("payback_summary", f.summary)
-    curve = out.write("payback_curve", f.curve)
     interval = out.write("payback_interval", bootstrap.payback_interval(
         curves, replicates, segments=summary.select("segment")))
     out.write("payback_curve_band", bootstrap.payback_curve_band(curves))
     curves.unpersist()
 
-    life = LifetimeResults(customers, panel, segment_col, gross_margin)
-    out.write("segment_ltv", life.ltv)
-    out.write("ltv_to_cac", life.ltv_to_cac)
+    ltv = out.write("segment_ltv", LifetimeResults(customers, panel, segment_col, gross_margin, durations).ltv)
+    out.write("ltv_to_cac", lifetime.ltv_to_cac(ltv, payback.segment_cac(customers, segment_col)))
 
     runs = out.write("payback_scenarios", f.runs)
     sensitivity = out.write("payback_sensitivity", scenarios.payback_sensitivity(
         runs, customers, f.fit_confidence, segment_col))
     out.write("payback_histogram", scenarios.payback_histogram(runs))
 
-    durations = survival.customer_durations(panel, segment_col)
     out.write("censoring_summary", survival.censoring_summary(durations))
     km = survival.kaplan_meier(durations)
     on_grid = out.write("survival_on_grid", survival.survival_on_grid(km, durations))
@@ -94,11 +94,23 @@ def dashboard_refresh(
     out.write("top_two_comparison", findings.top_two_comparison(ranking))
     out.write("lagging_segments", findings.lagging_segments(ranking, curve, summary))
     out.write("unreached_spotlight", findings.unreached_spotlight(summary, interval, resilience))
+    durations.unpersist()
     panel.unpersist()
     commit(spark, dashboard, before, [run])
     return ranking
 
 
+def _by_customer(panel: DataFrame, segment_col: str, partitions: int | None) -> DataFrame:
+    """The panel columns that the results use, laid out by customer and in order of tenure.
+
+    Results that follow a customer's months then neither shuffle nor sort the panel again.
+    """
+    used = dict.fromkeys(["customer_id", "cohort_month", "month", "tenure_month", "mrr", "is_active", segment_col])
+    rows = panel.select(*used)
+    dealt = rows.repartition(partitions, "customer_id") if partitions else rows.repartition("customer_id")
+    return dealt.sortWithinPartitions("customer_id", "tenure_month")
+
+
 def dashboard_table(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """A result table of the last complete refresh into ``output_dir``."""
     return read_written(spark, current_folder(spark, posixpath.join(output_dir, "dashboard")), name)
