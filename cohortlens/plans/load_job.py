@@ -11,7 +11,7 @@ from cohortlens.operators.panel import check_revenue_model, customer_panel, late
 from cohortlens.session import run_folder
 from cohortlens.sources import validation
 from cohortlens.sources.accounts import load_customers
-from cohortlens.sources.billing import load_revenue_events
+from cohortlens.sources.billing import load_revenue_events, merge_partitions
 from cohortlens.sources.quarantine import quarantine_invalid_rows
 from cohortlens.sources.csv_tables import load_dataset
 from cohortlens.sources.sinks import counts_frame, read_written, stored, write_dataset, write_table
@@ -53,7 +53,7 @@ def build_dataset(
     write_table(report, root, "validation")
     counts = {
         "customers": write_table(load_customers(accounts), root, "customers"),
-        "events": write_table(load_revenue_events(billing), root, "events"),
+        "events": write_table(load_revenue_events(billing, merge_partitions(billing)), root, "events"),
         "quarantine": write_table(quarantine_invalid_rows(accounts, billing), root, "quarantine"),
     }
     customers = read_written(spark, root, "customers")
@@ -81,7 +81,8 @@ def write_dataset_job(spark: SparkSession, data_dir: str, output_dir: str | None
     export = posixpath.join(run_folder(spark, output_dir), "export")
     before, run = last_commit(spark, export), new_run()
     customers = load_customers(read_table(spark, data_dir, "accounts"))
-    events = load_revenue_events(read_table(spark, data_dir, "billing_months"))
+    billing = read_table(spark, data_dir, "billing_months")
+    events = load_revenue_events(billing, merge_partitions(billing))
     counts = write_dataset(customers, events, posixpath.join(export, run))
     commit(spark, export, before, [run])
     return counts

@@ -6,6 +6,7 @@ import pytest
 
 from cohortlens.operators import panel
 from cohortlens.plans import analysis, inputs
+from cohortlens.sources import billing as billing_source
 from cohortlens.sources.billing import load_revenue_events
 
 JOBS = [
@@ -37,3 +38,12 @@ def test_a_large_feed_is_merged_in_even_tasks(spark):
     expected = [("a", date(2024, 1, 1), 7.0, datetime(2024, 2, 1))]
     expected += [(f"c{i}", date(2024, 2, 1), float(i), None) for i in range(100)]
     assert sorted(map(tuple, events.collect())) == sorted(expected)
+
+
+def test_loading_a_large_feed_deals_its_rows(spark, data_root, monkeypatch, tmp_path):
+    data = str(data_root / "sf0.001")
+    expected = sorted(map(repr, analysis.load_revenue_events_job(spark, data).collect()))
+    monkeypatch.setattr(billing_source, "ROWS_PER_TASK", 200)
+    dealt = analysis.load_revenue_events_job(spark, data, str(tmp_path))
+    assert len(list((tmp_path / "events").glob("*.parquet"))) == -(-spark.read.parquet(f"{data}/billing_months.parquet").count() // 200)
+    assert sorted(map(repr, dealt.collect())) == expected
